@@ -313,3 +313,61 @@ def run_pixel_visit_resolution(spark: SparkSession, tables_dir: str, out_path: s
     visits = read_table(spark, tables_dir, "pixel_visits", ["cookie_sync_id", "url", "created_at", "path"])
     path = out_path or new_area(spark, "resolved_visits")
     return write_and_read(resolve_visits(partner, people, visits), path)
+
+
+# ---------------------------------------------------------------- retention and repair
+
+def expired_dates(run_date: dt.date, days: int) -> dt.date:
+    return run_date - dt.timedelta(days=days)
+
+
+def purge_expired(spark: SparkSession, table_path: str, run_date: dt.date, days: int, report_path: str) -> DataFrame:
+    """Remove date partitions older than ``run_date - days`` and record rows deleted per date.
+
+    Rows per expired date come from a scan pruned to those partitions; then the
+    folders are removed. A second run on the same date finds nothing to remove.
+    """
+    from wharf.sources.storage import drop_partitions, partition_values
+
+    cutoff = expired_dates(run_date, days)
+    table = spark.read.parquet(table_path)
+    deleted = (table.where(F.col("feed_date") < F.lit(cutoff)).groupBy("feed_date")
+               .agg(F.count(F.lit(1)).alias("rows_deleted"))
+               .withColumn("run_date", F.lit(run_date)))
+    deleted.write.mode("append").parquet(report_path)
+    old = [v for v in partition_values(spark, table_path, "feed_date") if v < cutoff.isoformat()]
+    drop_partitions(spark, table_path, "feed_date", old)
+    return spark.read.parquet(table_path).select(*SEGMENT_COLUMNS)
+
+
+def run_segment_retention_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_area(spark, "segments_retained")
+    run_segment_table_build(spark, tables_dir, path)
+    return purge_expired(spark, path, dt.date(2024, 3, 31), 7, path + "_purge_log")
+
+
+def backfill_dates(spark: SparkSession, feed: DataFrame, id_map: DataFrame, table_path: str,
+                   dates: Sequence[dt.date]) -> DataFrame:
+    """Rebuild only the given days from their own feed files and overwrite just those partitions.
+
+    Dynamic partition overwrite replaces the rebuilt days and leaves every other
+    partition folder untouched. Returns the rebuilt rows.
+    """
+    days = [F.lit(d) for d in dates]
+    day_files = feed.where(file_date("file_name").isin(*days))
+    rebuilt = build_segments(day_files, id_map).where(F.col("feed_date").isin(*days))
+    n = max(1, spark.sparkContext.defaultParallelism)
+    (rebuilt.repartitionByRange(n, *SEGMENT_COLUMNS).sortWithinPartitions(*SEGMENT_COLUMNS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_date").parquet(table_path))
+    return spark.read.parquet(table_path).where(F.col("feed_date").isin(*days)).select(*SEGMENT_COLUMNS)
+
+
+REPAIR_DATES = (dt.date(2024, 3, 10), dt.date(2024, 3, 11))
+
+
+def run_segment_backfill_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_area(spark, "segments_repaired")
+    run_segment_table_build(spark, tables_dir, path)
+    feed = read_table(spark, tables_dir, "intent_feed", ["file_name", "sha256_lc_hem", "topic"])
+    id_map = read_table(spark, tables_dir, "id_map")
+    return backfill_dates(spark, feed, id_map, path, REPAIR_DATES)

@@ -21,9 +21,20 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_CREATED: set[str] = set()
+
+
 def new_area(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job; nothing else writes there."""
-    return f"{shared_root(spark)}/wharf/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/wharf/{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """True when ``path`` lies inside a folder that this process created with :func:`new_area`."""
+    p = path.rstrip("/")
+    return any(p == a or p.startswith(a + "/") for a in _CREATED)
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
