@@ -25,10 +25,12 @@ CODE_CLASSES = {
 }
 ENTITLEMENTS = {"CLAIMS": ("green",), "ETL_DEV": ("green", "orange")}
 
-REGIONAL = RowPolicy(
-    predicates={"REGIONAL_ANALYST": F.col("state").isin("CA", "TX") & (F.col("pos") != 81)},
-    exempt_roles=("ADMIN",),
-)
+def regional_policy() -> RowPolicy:
+    """REGIONAL_ANALYST sees CA and TX rows outside place of service 81; ADMIN sees all."""
+    return RowPolicy(
+        predicates={"REGIONAL_ANALYST": F.col("state").isin("CA", "TX") & (F.col("pos") != 81)},
+        exempt_roles=("ADMIN",),
+    )
 
 
 def patients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def run_patient_date_shift(spark: SparkSession, tables_dir: str, salt: str = "wh
 
 def run_patient_row_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = patients(spark, tables_dir).select("patient_id", "state", "pos", "provider_name")
-    return REGIONAL.apply(df, "REGIONAL_ANALYST")
+    return regional_policy().apply(df, "REGIONAL_ANALYST")
 
 
 def entitlement_filter(df: DataFrame, role: str) -> DataFrame:
@@ -120,7 +122,7 @@ def run_policy_scoped_delete(spark: SparkSession, tables_dir: str, out_path: str
     cols = ["patient_id", "state", "pos", "service_start_date", "service_end_date"]
     df = patients(spark, tables_dir).select(*cols)
     cond = F.col("service_end_date") < F.col("service_start_date")
-    remaining, hit = scoped_delete(df, REGIONAL, "REGIONAL_ANALYST", cond)
+    remaining, hit = scoped_delete(df, regional_policy(), "REGIONAL_ANALYST", cond)
     path = out_path or new_area(spark, "patients_after_delete")
     out = write_and_read(remaining, path)
     df.agg(F.count_if(hit).alias("rows_deleted")).write.mode("overwrite").parquet(path + "_report")
@@ -132,7 +134,7 @@ def run_policy_scoped_update(spark: SparkSession, tables_dir: str, out_path: str
     cols = ["patient_id", "state", "pos", "service_start_date", "service_end_date"]
     df = patients(spark, tables_dir).select(*cols)
     cond = F.col("service_end_date") < F.col("service_start_date")
-    updated = scoped_update(df, REGIONAL, "REGIONAL_ANALYST", cond,
+    updated = scoped_update(df, regional_policy(), "REGIONAL_ANALYST", cond,
                             {"service_start_date": F.col("service_end_date"),
                              "service_end_date": F.col("service_start_date")}, flag="changed")
     path = out_path or new_area(spark, "patients_after_update")

@@ -110,12 +110,14 @@ class Router:
         return out.select("change_id", "customer_id", "target", "update_time")
 
 
-OP_ROUTES = {"new_contacts": F.col("op") == "INSERT", "changed_contacts": F.col("op") == "UPDATE",
-             "removed_contacts": F.col("op") == "DELETE"}
+def op_routes() -> dict[str, Column]:
+    """Inserts, updates and deletes, each to its own target."""
+    return {"new_contacts": F.col("op") == "INSERT", "changed_contacts": F.col("op") == "UPDATE",
+            "removed_contacts": F.col("op") == "DELETE"}
 
 
-def route_changes(spark: SparkSession, landing: str, root: str, routes: Mapping[str, Column] = OP_ROUTES,
+def route_changes(spark: SparkSession, landing: str, root: str, routes: Mapping[str, Column] | None = None,
                   files_per_batch: int | None = 1) -> DataFrame:
-    sink = Router(spark, root, routes)
+    sink = Router(spark, root, routes or op_routes())
     run_available(change_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), f"{root}/_checkpoint")
     return sink.table()
