@@ -58,3 +58,37 @@ def epoch_millis_ntz(ts: Column | str) -> Column:
     """Milliseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_to_timestamp(value: Column | str, scale: int = 0) -> Column:
+    """A zone-less timestamp from an epoch number (or its text) in units of 10^-scale seconds.
+
+    Text epochs must be given a scale explicitly: 3 for milliseconds, 6 for microseconds.
+    """
+    c = F.col(value) if isinstance(value, str) else value
+    n = c.try_cast("bigint")
+    micros = n * (10 ** (6 - scale)) if scale <= 6 else F.floor(n / (10 ** (scale - 6)))
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def boundaries_between(unit: str, start: Column | str, end: Column | str) -> Column:
+    """Number of unit boundaries crossed from start to end (both truncated to the unit first).
+
+    From 10:59 to 11:01 is one hour boundary although only two minutes pass.
+    """
+    a = F.col(start) if isinstance(start, str) else start
+    b = F.col(end) if isinstance(end, str) else end
+    trunc_a = F.date_trunc(unit, a).cast("timestamp_ntz")
+    trunc_b = F.date_trunc(unit, b).cast("timestamp_ntz")
+    return F.timestamp_diff(unit.upper(), trunc_a, trunc_b)
+
+
+def flexible_timestamp(text: Column | str, formats: tuple[str, ...] = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss",
+                                                                       "M/d/yyyy H:mm:ss", "M/d/yyyy H:mm")) -> Column:
+    """The first of several timestamp formats that parses, as a zone-less timestamp; NULL otherwise."""
+    c = F.col(text) if isinstance(text, str) else text
+    # the text is read as wall-clock time in the session zone and kept as that zone-less value
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in formats])

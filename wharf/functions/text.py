@@ -40,3 +40,26 @@ def list_tokens(c: Column) -> Column:
 
 def null_tokens_to_null(c: Column, tokens: tuple[str, ...] = ("NULL", "null", '"null"')) -> Column:
     return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+
+
+def clean_numeric(c: Column, target: str = "double") -> Column:
+    """Strip quotes, currency signs, thousands separators, percent signs and trailing units, then cast.
+
+    Text that still is not a number becomes NULL.
+    """
+    t = F.trim(F.regexp_replace(c, r'["\'$€£¥,%]', ""))
+    t = F.regexp_replace(t, r"\s*[A-Za-z/ ]+$", "")
+    return t.try_cast(target)
+
+
+def whole_match(c: Column, pattern: str) -> Column:
+    """RLIKE that must match the whole value, not a substring."""
+    p = pattern if pattern.startswith("^") else "^(?:" + pattern + ")"
+    p = p if p.endswith("$") else p + "$"
+    return c.rlike(p)
+
+
+def tokens(c: Column, delimiters: str) -> Column:
+    """Split on any of the delimiter characters and drop empty tokens."""
+    import re as _re
+    return F.filter(F.split(c, "[" + _re.escape(delimiters) + "]"), lambda t: t != "")

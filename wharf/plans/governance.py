@@ -176,3 +176,55 @@ def run_tag_based_masking(spark: SparkSession, tables_dir: str, report_path: str
     spark.createDataFrame(report, "column_name string, type_family string, tag string, policy string") \
         .write.mode("overwrite").parquet(report_path or new_area(spark, "tag_report"))
     return masked
+
+
+# Value patterns for column classification, matched against whole values.
+SEMANTIC_PATTERNS = {
+    "EMAIL": r"[^@\s,]+@[^@\s,]+\.[^@\s,]+(\s*,\s*[^@\s,]+@[^@\s,]+\.[^@\s,]+)*",
+    "PHONE_NUMBER": r"(\+1[-. ]?)?\(?\d{3}\)?[-. ]?\d{3}[-. ]?\d{4}",
+    "US_POSTAL_CODE": r"\d{4,5}(-\d{4})?",
+    "US_STATE_OR_PROVINCE": r"[A-Z]{2}",
+    "GENDER": r"(M|F|U|Male|Female|Unknown)",
+    "AGE_RANGE": r"\d{2}-\d{2}|\d{2}\+",
+    "HASHED_IDENTIFIER": r"[0-9a-f]{32}|[0-9a-f]{64}",
+}
+PRIVACY = {"EMAIL": "IDENTIFIER", "PHONE_NUMBER": "IDENTIFIER", "HASHED_IDENTIFIER": "IDENTIFIER",
+           "US_POSTAL_CODE": "QUASI_IDENTIFIER", "US_STATE_OR_PROVINCE": "QUASI_IDENTIFIER",
+           "GENDER": "QUASI_IDENTIFIER", "AGE_RANGE": "QUASI_IDENTIFIER"}
+
+
+def classify_columns(df: DataFrame, min_share: float = 0.8, certain: float = 0.95) -> DataFrame:
+    """Semantic and privacy category per text column from whole-value pattern match rates.
+
+    One aggregate counts matches of every pattern in every column; the best
+    category wins when at least ``min_share`` of non-NULL values match, other
+    categories above 0.2 are alternates, and ``is_certain`` marks columns to tag.
+    """
+    from wharf.functions.text import whole_match
+
+    text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    aggs = [F.count(F.col(c)).alias(f"{c}__n") for c in text_cols]
+    for c in text_cols:
+        for cat, pat in SEMANTIC_PATTERNS.items():
+            aggs.append(F.count_if(F.coalesce(whole_match(F.col(c), pat), F.lit(False))).alias(f"{c}__{cat}"))
+    wide = df.agg(*aggs)
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(cat).alias("category"),
+                 F.col(f"{c}__{cat}").alias("matches"), F.col(f"{c}__n").alias("non_null"))
+        for c in text_cols for cat in SEMANTIC_PATTERNS]))
+    long = wide.select(cells.alias("x")).select("x.*").withColumn(
+        "share", F.when(F.col("non_null") > 0, F.col("matches") / F.col("non_null")).otherwise(F.lit(0.0)))
+    privacy = F.create_map(*[F.lit(x) for kv in PRIVACY.items() for x in kv])
+    best = long.groupBy("column_name").agg(
+        F.max_by("category", F.struct("share", "category")).alias("best"), F.max("share").alias("probability"),
+        F.sort_array(F.collect_list(F.when(F.col("share") >= 0.2, F.struct((-F.col("share")).alias("s"), "category")))).alias("alts"))
+    sem = F.when(F.col("probability") >= min_share, F.col("best"))
+    return best.select(
+        "column_name", sem.alias("semantic_category"), F.element_at(privacy, sem).alias("privacy_category"),
+        F.round("probability", 4).alias("probability"),
+        F.filter(F.transform("alts", lambda a: a["category"]), lambda c: c != F.coalesce(sem, F.lit(""))).alias("alternates"),
+        (F.col("probability") >= certain).alias("is_certain"))
+
+
+def run_people_column_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify_columns(read_table(spark, tables_dir, "people"))
