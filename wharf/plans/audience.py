@@ -371,3 +371,113 @@ def run_segment_backfill_dates(spark: SparkSession, tables_dir: str) -> DataFram
     feed = read_table(spark, tables_dir, "intent_feed", ["file_name", "sha256_lc_hem", "topic"])
     id_map = read_table(spark, tables_dir, "id_map")
     return backfill_dates(spark, feed, id_map, path, REPAIR_DATES)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking
+
+SEGMENT_TABLE_SQL = """
+WITH lines AS (
+  SELECT DISTINCT CAST(try_strptime(substr(file_name, 10, 8), '%Y%m%d') AS DATE) AS feed_date,
+         topic AS segment, sha256_lc_hem
+  FROM intent_feed WHERE topic IS NOT NULL AND sha256_lc_hem IS NOT NULL),
+persons AS (
+  SELECT DISTINCT sha256_lc_hem, up_id
+  FROM (SELECT sha256_lc_hem, UNNEST(up_ids) AS up_id FROM id_map WHERE sha256_lc_hem IS NOT NULL)
+  WHERE up_id IS NOT NULL)
+SELECT DISTINCT feed_date, segment, up_id FROM lines JOIN persons USING (sha256_lc_hem)
+"""
+
+DAILY_SEGMENT_COUNTS_SQL = f"""
+SELECT segment, feed_date, COUNT(*) AS people FROM ({SEGMENT_TABLE_SQL}) GROUP BY segment, feed_date
+"""
+
+RETAINED_SEGMENTS_SQL = f"SELECT * FROM ({SEGMENT_TABLE_SQL}) WHERE feed_date >= DATE '2024-03-24'"
+
+REPAIRED_SEGMENTS_SQL = f"SELECT * FROM ({SEGMENT_TABLE_SQL}) WHERE feed_date IN (DATE '2024-03-10', DATE '2024-03-11')"
+
+PERSON_TOPIC_PROFILE_SQL = f"""
+SELECT up_id, list_sort(list(DISTINCT segment)) AS segments, CAST(COUNT(DISTINCT segment) AS INTEGER) AS segment_count,
+       MIN(feed_date) AS first_date, MAX(feed_date) AS last_date
+FROM ({SEGMENT_TABLE_SQL}) GROUP BY up_id
+"""
+
+_LATEST_PEOPLE_SQL = """
+SELECT * FROM people QUALIFY row_number() OVER (PARTITION BY up_id ORDER BY last_updated DESC) = 1
+"""
+
+LATEST_PROFILE_SQL = f"""
+SELECT l.up_id, first_name, last_name, personal_emails, sha256_personal_email, mobile_phone, personal_state,
+       l.last_updated, v.versions
+FROM ({_LATEST_PEOPLE_SQL}) l
+JOIN (SELECT up_id, COUNT(DISTINCT last_updated) AS versions FROM people GROUP BY up_id) v USING (up_id)
+"""
+
+AUDIENCE_SIZE_SQL = f"""
+WITH hits AS (
+  SELECT s.segment, s.up_id FROM ({SEGMENT_TABLE_SQL}) s
+  JOIN ({_LATEST_PEOPLE_SQL}) p USING (up_id)
+  WHERE s.feed_date BETWEEN DATE '2024-03-08' AND DATE '2024-03-14'
+    AND s.segment IN ('Insurance / Auto Shoppers', 'Travel / Planners', 'Pets / Renewals')
+    AND p.personal_state IN ('CA', 'TX') AND p.age_range = '25-34'),
+wanted AS (SELECT * FROM (VALUES ('Insurance / Auto Shoppers'), ('Travel / Planners'), ('Pets / Renewals')) t(segment))
+SELECT w.segment, COUNT(h.up_id) AS matched_rows, COUNT(DISTINCT h.up_id) AS distinct_people
+FROM wanted w LEFT JOIN hits h USING (segment) GROUP BY w.segment
+"""
+
+AUDIENCE_PAGE_SQL = f"""
+WITH aud AS (
+  SELECT DISTINCT up_id FROM ({SEGMENT_TABLE_SQL})
+  WHERE segment = 'Insurance / Auto Shoppers' AND feed_date BETWEEN DATE '2024-03-08' AND DATE '2024-03-14'),
+ranked AS (
+  SELECT p.up_id, first_name, last_name, personal_emails, personal_state, age_range,
+         row_number() OVER (ORDER BY p.up_id) AS page_position
+  FROM aud JOIN ({_LATEST_PEOPLE_SQL}) p USING (up_id))
+SELECT * FROM ranked WHERE page_position BETWEEN 1001 AND 1500
+"""
+
+EMAIL_MATCH_SQL = f"""
+WITH up AS (SELECT DISTINCT lower(trim(email_address_1)) AS email FROM partner_feed WHERE email_address_1 IS NOT NULL),
+latest AS ({_LATEST_PEOPLE_SQL}),
+toks AS (
+  SELECT up_id, lower(trim(UNNEST(string_split(personal_emails, ',')))) AS email, 1 AS is_personal FROM latest
+  UNION ALL
+  SELECT up_id, lower(trim(UNNEST(string_split(additional_personal_emails, ',')))) AS email, 0 FROM latest)
+SELECT up_id, email, CASE WHEN MAX(is_personal) = 1 THEN 'PERSONAL' ELSE 'ADDITIONAL' END AS source
+FROM toks JOIN up USING (email) WHERE email <> '' GROUP BY up_id, email
+"""
+
+IDENTITY_BRIDGE_SQL = """
+SELECT DISTINCT d.ip_address, d.sha256_lc_hem AS sha256, p.up_id
+FROM device_keys d JOIN people p ON p.sha256_personal_email = d.sha256_lc_hem
+WHERE d.distribution_percentage >= 0.5
+"""
+
+_ADDRESS_TOKENS_SQL = """
+SELECT ip_address, UNNEST(toks) AS token, generate_subscripts(toks, 1) - 1 AS position
+FROM (SELECT DISTINCT ip_address, hem_array,
+             list_filter(list_transform(string_split(hem_array, ','), lambda x: trim(x)), lambda x: x <> '') AS toks
+      FROM device_keys)
+"""
+
+ARRAY_HEAD_JOIN_SQL = f"""
+SELECT t.ip_address, p.up_id, CAST(MIN(t.position) AS INTEGER) AS hem_position
+FROM ({_ADDRESS_TOKENS_SQL}) t JOIN people p ON p.sha256_personal_email = t.token
+WHERE t.position < 4 GROUP BY t.ip_address, p.up_id
+"""
+
+LIST_MEMBERSHIP_JOIN_SQL = f"""
+SELECT l.ip_address, l.up_id, c.hem_count
+FROM (SELECT DISTINCT t.ip_address, p.up_id FROM ({_ADDRESS_TOKENS_SQL}) t
+      JOIN people p ON p.sha256_personal_email = t.token) l
+JOIN (SELECT ip_address, MAX(hem_count) AS hem_count FROM device_keys GROUP BY ip_address) c USING (ip_address)
+"""
+
+VISIT_RESOLUTION_SQL = """
+WITH cookies AS (
+  SELECT DISTINCT q.up_id, p.partner_uid
+  FROM partner_feed p JOIN people q
+    ON lower(trim(p.email_address_1)) = lower(trim(split_part(q.personal_emails, ',', 1)))
+    OR p.sha256 = q.sha256_personal_email)
+SELECT DISTINCT c.up_id, c.partner_uid, v.url, v.created_at AS visit_created_at, v.path
+FROM cookies c JOIN pixel_visits v ON v.cookie_sync_id = c.partner_uid
+"""

@@ -194,3 +194,47 @@ def expire_history(changes: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 def run_contact_history_expire(spark: SparkSession, tables_dir: str) -> DataFrame:
     return expire_history(read_changes(spark, tables_dir), dt.datetime(2024, 3, 15))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking
+
+_CHANGES_SQL = "SELECT DISTINCT * FROM contact_updates"
+
+
+def _state_sql(point: str | None) -> str:
+    where = f"WHERE update_time <= TIMESTAMP '{point}'" if point else ""
+    return f"""
+SELECT * FROM ({_CHANGES_SQL}) {where}
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY update_time DESC, change_id DESC) = 1
+"""
+
+
+CUSTOMER_TABLE_SQL = f"""
+SELECT customer_id, first_name, last_name, email, phone_number, full_address, update_time AS updated_at,
+       change_id AS last_change_id
+FROM ({_state_sql(None)}) WHERE op <> 'DELETE'
+"""
+
+SNAPSHOT_AS_OF_SQL = f"""
+SELECT customer_id, first_name, last_name, email, phone_number, full_address, update_time AS updated_at
+FROM ({_state_sql('2024-03-15 12:00:00')}) WHERE op <> 'DELETE'
+"""
+
+APPEND_ONLY_CHANGES_SQL = f"""
+SELECT change_id, customer_id, first_name, last_name, email, phone_number, full_address, update_time
+FROM ({_CHANGES_SQL})
+WHERE op = 'INSERT' AND update_time > TIMESTAMP '2024-03-10 00:00:00' AND update_time <= TIMESTAMP '2024-03-20 00:00:00'
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH a AS (SELECT * FROM ({_state_sql('2024-03-10 00:00:00')}) WHERE op <> 'DELETE'),
+     b AS (SELECT * FROM ({_state_sql('2024-03-20 00:00:00')}) WHERE op <> 'DELETE')
+SELECT COALESCE(a.customer_id, b.customer_id) AS customer_id,
+       CASE WHEN a.customer_id IS NULL THEN 'ADDED' WHEN b.customer_id IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change,
+       b.first_name, b.last_name, b.email, b.phone_number, b.full_address
+FROM a FULL OUTER JOIN b ON a.customer_id = b.customer_id
+WHERE a.customer_id IS NULL OR b.customer_id IS NULL
+   OR a.first_name IS DISTINCT FROM b.first_name OR a.last_name IS DISTINCT FROM b.last_name
+   OR a.email IS DISTINCT FROM b.email OR a.phone_number IS DISTINCT FROM b.phone_number
+   OR a.full_address IS DISTINCT FROM b.full_address
+"""

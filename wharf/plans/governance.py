@@ -228,3 +228,58 @@ def classify_columns(df: DataFrame, min_share: float = 0.8, certain: float = 0.9
 
 def run_people_column_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_columns(read_table(spark, tables_dir, "people"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking
+
+ROLE_MASK_SQL = """
+SELECT patient_id, CASE WHEN patient_name IS NOT NULL THEN '##-###-##' END AS patient_name,
+       substr(adr_line_1, 1, 2) AS adr_line_1, CASE WHEN adr_line_2 IS NOT NULL THEN '##-###-##' END AS adr_line_2,
+       city, state, diagnosis
+FROM patients
+"""
+
+CODE_LIST_MASK_SQL = """
+SELECT patient_id,
+       CASE WHEN diagnosis IN ('F20.9', 'B20', 'A53.9') THEN NULL
+            WHEN diagnosis IN ('F32.9', 'F41.1', 'F10.20') THEN substr(diagnosis, 1, 3)
+            WHEN diagnosis IN ('O80', 'Z34.90') THEN '00' ELSE diagnosis END AS diagnosis,
+       CASE WHEN state IN ('UT', 'CT') THEN NULL ELSE state END AS state,
+       CASE WHEN zip < 1000 THEN NULL ELSE zip END AS zip
+FROM patients
+"""
+
+CONDITIONAL_MASK_SQL = """
+SELECT patient_id,
+       CASE WHEN diagnosis IN ('F20.9', 'F32.9', 'F41.1', 'F10.20') THEN substr(patient_name, 1, 2) ELSE patient_name END AS patient_name,
+       diagnosis, state, CASE WHEN state IN ('UT', 'CT') THEN NULL ELSE zip END AS zip
+FROM patients
+"""
+
+ROW_POLICY_SQL = """
+SELECT patient_id, state, pos, provider_name FROM patients
+WHERE COALESCE(state IN ('CA', 'TX') AND pos <> 81, FALSE)
+"""
+
+ENTITLEMENT_SQL = """
+SELECT p.patient_id, p.diagnosis, c.code_class
+FROM patients p JOIN (VALUES
+  ('green', 'E11.9'), ('green', 'I10'), ('green', 'J45.909'), ('green', 'Z00.00'), ('green', 'M54.5'),
+  ('green', 'K21.9'), ('green', 'N39.0'), ('green', 'R51'), ('green', 'J06.9'), ('green', 'G43.909'),
+  ('green', 'E66.9'), ('green', 'C50.911'), ('orange', 'O80'), ('orange', 'Z34.90'), ('orange', 'B20'),
+  ('orange', 'A53.9')) c(code_class, code) ON p.diagnosis = c.code
+"""
+
+SCOPED_DELETE_SQL = """
+SELECT patient_id, state, pos, service_start_date, service_end_date FROM patients
+WHERE NOT COALESCE(state IN ('CA', 'TX') AND pos <> 81 AND service_end_date < service_start_date, FALSE)
+"""
+
+SCOPED_UPDATE_SQL = """
+SELECT patient_id, state, pos,
+       CASE WHEN hit THEN service_end_date ELSE service_start_date END AS service_start_date,
+       CASE WHEN hit THEN service_start_date ELSE service_end_date END AS service_end_date,
+       hit AS changed
+FROM (SELECT *, COALESCE(state IN ('CA', 'TX') AND pos <> 81 AND service_end_date < service_start_date, FALSE) AS hit
+      FROM patients)
+"""

@@ -209,3 +209,35 @@ def run_feed_external_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = external_feed(feed(spark, tables_dir, ["file_name", "sha256_lc_hem", "topic"]), dt.date(2024, 3, 15))
     return rows.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("sha256_lc_hem").alias("distinct_hashes"),
                                      F.count_distinct("file_name").alias("files"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking
+
+KEY_CARDINALITY_SQL = """
+WITH c AS (
+  SELECT 'database_name' AS column_name, COUNT(DISTINCT database_name) AS distinct_values, COUNT(*) AS total_rows FROM query_log
+  UNION ALL SELECT 'query_type', COUNT(DISTINCT query_type), COUNT(*) FROM query_log
+  UNION ALL SELECT 'user_name', COUNT(DISTINCT user_name), COUNT(*) FROM query_log
+  UNION ALL SELECT 'warehouse_name', COUNT(DISTINCT warehouse_name), COUNT(*) FROM query_log
+  UNION ALL SELECT 'warehouse_size', COUNT(DISTINCT warehouse_size), COUNT(*) FROM query_log
+  UNION ALL SELECT 'execution_status', COUNT(DISTINCT execution_status), COUNT(*) FROM query_log)
+SELECT column_name, distinct_values, total_rows, distinct_values / total_rows AS ratio,
+       CAST(row_number() OVER (ORDER BY distinct_values / total_rows, column_name) AS INTEGER) AS rank
+FROM c
+"""
+
+LOAD_HISTOGRAM_SQL = """
+SELECT CAST(loaded_at AS DATE) AS load_day, COUNT(*) AS rows, COUNT(DISTINCT file_name) AS files,
+       COUNT(*) FILTER (WHERE date_diff('day', CAST(try_strptime(substr(file_name, 10, 8), '%Y%m%d') AS DATE),
+                                        CAST(loaded_at AS DATE)) >= 2) AS late_rows
+FROM intent_feed GROUP BY 1
+"""
+
+EXTERNAL_VIEW_DAY_SQL = """
+SELECT topic, COUNT(*) AS rows, COUNT(DISTINCT sha256_lc_hem) AS distinct_hashes, COUNT(DISTINCT file_name) AS files
+FROM intent_feed WHERE substr(file_name, 10, 8) = '20240315' GROUP BY topic
+"""
+
+HASH_INDEX_SQL = """
+SELECT sha256_lc_hem, file_name, COUNT(*) AS rows FROM intent_feed WHERE sha256_lc_hem IS NOT NULL GROUP BY 1, 2
+"""

@@ -231,3 +231,34 @@ def latency_quantiles(queries: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def run_query_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latency_quantiles(read_table(spark, tables_dir, "query_log", ["query_type", "total_elapsed_time"]))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking
+
+RESTART_COUNT_SQL = """
+SELECT warehouse_name, CAST(timestamp AS DATE) AS day,
+       COUNT(*) FILTER (WHERE event_name = 'RESUME_WAREHOUSE' AND event_state = 'COMPLETED') AS resumes,
+       COUNT(*) FILTER (WHERE event_name = 'SUSPEND_WAREHOUSE' AND event_state = 'STARTED') AS suspends
+FROM (SELECT DISTINCT * FROM warehouse_events)
+WHERE (event_name = 'RESUME_WAREHOUSE' AND event_state = 'COMPLETED')
+   OR (event_name = 'SUSPEND_WAREHOUSE' AND event_state = 'STARTED')
+GROUP BY 1, 2
+"""
+
+IO_VOLUME_SQL = """
+SELECT warehouse_name, CAST(start_time AS DATE) AS day,
+       CASE WHEN query_type IN ('COPY', 'INSERT', 'MERGE', 'CREATE_TABLE_AS_SELECT') THEN 'LOADING' ELSE 'QUERYING' END AS workload,
+       COUNT(*) AS queries,
+       ROUND(SUM(bytes_scanned) / 1e9, 2) AS gb_scanned, ROUND(SUM(bytes_written) / 1e9, 2) AS gb_written,
+       ROUND(SUM(bytes_written_to_result) / 1e9, 2) AS gb_written_to_result,
+       ROUND(SUM(bytes_spilled_to_local_storage) / 1e9, 2) AS gb_spilled_local,
+       ROUND(SUM(bytes_spilled_to_remote_storage) / 1e9, 2) AS gb_spilled_remote
+FROM query_log WHERE warehouse_name IS NOT NULL AND warehouse_name <> ''
+GROUP BY 1, 2, 3
+"""
+
+ROLLUP_SQL = """
+SELECT database_name, query_type, CAST(GROUPING(database_name) + GROUPING(query_type) AS INTEGER) AS level,
+       COUNT(*) AS queries, SUM(execution_time) / 1000.0 AS execution_seconds
+FROM query_log GROUP BY ROLLUP (database_name, query_type)
+"""
