@@ -58,16 +58,20 @@ def _endpoint_depths(ranges: DataFrame) -> DataFrame:
             .withColumn("depth", F.col("lo_le") - F.col("hi_lt")))
 
 
-def _range_max(values: DataFrame, queries: DataFrame, levels: int) -> DataFrame:
-    """max(depth[i] for lo_idx <= i <= hi_idx) per query row, with a sparse table built by equi-joins."""
-    table = values.select(F.lit(0).alias("k"), "idx", F.col("depth").alias("m"))
-    level = table
-    for k in range(1, levels + 1):
-        half = 1 << (k - 1)
-        a = level.select("idx", F.col("m").alias("m1"))
-        b = level.select((F.col("idx") - half).alias("idx"), F.col("m").alias("m2"))
-        level = a.join(b, "idx").select(F.lit(k).alias("k"), "idx", F.greatest("m1", "m2").alias("m"))
-        table = table.unionByName(level)
+def _range_max(values: DataFrame, queries: DataFrame, levels: int, n_values: int) -> DataFrame:
+    """max(depth[i] for lo_idx <= i <= hi_idx) per query row, from a sparse table.
+
+    Level k holds the maximum over 2^k consecutive values. All levels come
+    from one window pass over the value table (same order, different frames);
+    a query then needs two equi-joins on (level, index).
+    """
+    w = Window.orderBy("idx")
+    wide = values.select("idx", *[F.max("depth").over(w.rowsBetween(0, (1 << k) - 1)).alias(f"m{k}")
+                                  for k in range(levels + 1)])
+    cells = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"m{k}").alias("m")) for k in range(levels + 1)]))
+    table = (wide.select("idx", cells.alias("t"))
+             .where(F.col("idx") + F.expr("shiftleft(1L, t.k)") - 1 <= n_values - 1)
+             .select(F.col("t.k").alias("k"), "idx", F.col("t.m").alias("m")))
     span = F.col("hi_idx") - F.col("lo_idx") + 1
     # floor(log2(span)), corrected for floating-point error at powers of two
     q = queries.withColumn("_span", span).withColumn("k", F.floor(F.log2("_span")).cast("int"))
@@ -85,7 +89,8 @@ def clustering_report(df: DataFrame, block: Sequence[Column], key: str, max_leve
     Blocks with the same range are counted once with a multiplicity, so the
     work grows with the number of distinct ranges and endpoint values.
     """
-    ranges = block_ranges(df, block, key).groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("n"))
+    # one row per distinct range; checkpointed so the scan runs once for the count and the report
+    ranges = block_ranges(df, block, key).groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     vals = _endpoint_depths(ranges)
     total = ranges.agg(F.sum("n").alias("total_n"))
     lo_side = vals.select(F.col("v").alias("lo"), F.col("idx").alias("lo_idx"), F.col("hi_lt").alias("ends_before"))
@@ -95,14 +100,9 @@ def clustering_report(df: DataFrame, block: Sequence[Column], key: str, max_leve
     # other blocks overlapping [lo, hi] = N - (ending before lo) - (starting after hi) - itself
     overlaps = F.col("total_n") - F.col("ends_before") - (F.col("total_n") - F.col("starts_upto")) - 1
     r = r.withColumn("overlaps", overlaps)
-    r = _range_max(vals, r, max_levels_for(vals, max_levels))
+    n_values = vals.count()
+    r = _range_max(vals, r, max(0, min(max_levels, int(n_values).bit_length() - 1)), n_values)
     return r.agg(F.sum("n").alias("total_blocks"),
                  F.sum(F.when(F.col("lo") == F.col("hi"), F.col("n")).otherwise(0)).alias("constant_blocks"),
                  (F.sum(F.col("overlaps") * F.col("n")) / F.sum("n")).alias("average_overlaps"),
                  (F.sum(F.col("max_depth") * F.col("n")) / F.sum("n")).alias("average_depth"))
-
-
-def max_levels_for(vals: DataFrame, cap: int) -> int:
-    """Sparse-table levels needed for the number of distinct endpoint values (one small count)."""
-    d = vals.count()
-    return max(0, min(cap, int(d).bit_length() - 1))

@@ -150,13 +150,18 @@ class SegmentCountChain:
         self.refreshes: list[str] = []
 
     @staticmethod
-    def _mark(id_map: DataFrame) -> DataFrame:
+    def _mark(id_map: DataFrame) -> str:
+        """Identity of the map's content: its file list when it is read from files, else a content hash."""
+        files = id_map.inputFiles()
+        if files:
+            import hashlib
+            return "files:" + hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
         fp = F.sum(F.xxhash64("sha256_lc_hem", F.array_join(F.coalesce("up_ids", F.array()), "\u0001")).cast("decimal(38,0)"))
-        return id_map.agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), fp.cast("string")).alias("mark"))
+        return "rows:" + str(id_map.agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), fp.cast("string"))).first()[0])
 
     def refresh(self, version: int, raw_topics: DataFrame, new_raw: DataFrame | None, id_map: DataFrame) -> str:
         """Returns 'none', 'incremental' or 'full' for what was done."""
-        mark = self._mark(id_map).first()["mark"]
+        mark = self._mark(id_map)
         prev_marks = self.map_marks.read_before(version).collect()
         map_changed = bool(prev_marks) and prev_marks[0]["mark"] != mark
         first_run = not self.counts.versions()

@@ -47,14 +47,18 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
+        self._known: list[int] | None = None
 
     def versions(self) -> list[int]:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return []
-        # partition values come from folder names; this reads no data files
-        return sorted(int(r[0]) for r in df.select("v").distinct().collect())
+        """Versions on storage; listed once, then kept up to date by this object's own writes."""
+        if self._known is None:
+            try:
+                df = self.spark.read.parquet(self.path)
+                # partition values come from folder names; this reads no data files
+                self._known = sorted(int(r[0]) for r in df.select("v").distinct().collect())
+            except AnalysisException:
+                self._known = []
+        return list(self._known)
 
     def read_before(self, batch_id: int) -> DataFrame:
         prior = [v for v in self.versions() if v < batch_id]
@@ -69,6 +73,9 @@ class VersionedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn("v", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(self.path))
+        known = self.versions()
+        if batch_id not in known:
+            self._known = sorted(known + [batch_id])
 
 
 def run_available(query_builder, checkpoint: str) -> None:
