@@ -63,3 +63,8 @@ def tokens(c: Column, delimiters: str) -> Column:
     """Split on any of the delimiter characters and drop empty tokens."""
     import re as _re
     return F.filter(F.split(c, "[" + _re.escape(delimiters) + "]"), lambda t: t != "")
+
+
+def object_construct(cols: list[str], keep_nulls: bool = False) -> Column:
+    """A JSON object text from columns; NULL fields are left out unless ``keep_nulls``."""
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": str(not keep_nulls).lower()})

@@ -106,3 +106,9 @@ def clustering_report(df: DataFrame, block: Sequence[Column], key: str, max_leve
                  F.sum(F.when(F.col("lo") == F.col("hi"), F.col("n")).otherwise(0)).alias("constant_blocks"),
                  (F.sum(F.col("overlaps") * F.col("n")) / F.sum("n")).alias("average_overlaps"),
                  (F.sum(F.col("max_depth") * F.col("n")) / F.sum("n")).alias("average_depth"))
+
+
+def histogram(df: DataFrame, col: str, date_unit: str | None = None) -> DataFrame:
+    """Rows per value, or per date bucket (``day``, ``week``, ``month``...) of a date or timestamp column."""
+    key = F.date_trunc(date_unit, F.col(col)).alias("bucket") if date_unit else F.col(col).alias("bucket")
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
