@@ -33,6 +33,9 @@ CASES = [
     (C.run_contact_snapshot_as_of, C.SNAPSHOT_AS_OF_SQL),
     (C.run_contact_changes_append_only, C.APPEND_ONLY_CHANGES_SQL),
     (C.run_contact_snapshot_diff, C.SNAPSHOT_DIFF_SQL),
+    (C.run_contact_scd2_history, C.SCD2_HISTORY_SQL),
+    (C.run_contact_versioned_merge, C.VERSIONED_ROWS_SQL),
+    (U.run_warehouse_uptime_hours, U.UPTIME_HOURS_SQL),
     (G.run_patient_role_mask, G.ROLE_MASK_SQL),
     (G.run_diagnosis_code_mask, G.CODE_LIST_MASK_SQL),
     (G.run_patient_conditional_mask, G.CONDITIONAL_MASK_SQL),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wharf.functions.dates import epoch_millis_ntz
 from wharf.operators.changes import MergeClause, compare_states, dedupe_changes, last_change, merge, state_as_of
+from wharf.operators.sequence import keyed_rank, next_in_sequence
 from wharf.sources.tables import read_table
 from wharf.sources.workspace import new_area, write_and_read
 
@@ -74,9 +75,13 @@ def run_contact_upsert_merge(spark: SparkSession, tables_dir: str, table_path: s
 
 
 def scd2_history(changes: DataFrame) -> DataFrame:
-    """Type 2 history: one row per INSERT or UPDATE with its validity interval and surrogate key."""
-    w = Window.partitionBy("customer_id").orderBy(*ORDER)
-    h = changes.withColumn("record_end_time", F.lead("update_time").over(w)).where(F.col("op") != "DELETE")
+    """Type 2 history: one row per INSERT or UPDATE with its validity interval and surrogate key.
+
+    A version ends at the customer's next change of any op, found by rank + 1
+    rather than a window over all of a customer's changes.
+    """
+    ranked = keyed_rank(changes, "customer_id", ORDER, F.to_date("update_time"), name="_seq")
+    h = next_in_sequence(ranked, "customer_id", "_seq", {"record_end_time": "update_time"}).where(F.col("op") != "DELETE")
     postal = F.when(F.col("full_address").isNotNull(), F.element_at(F.split("full_address", " "), -1))
     return h.select(
         "customer_id", "change_id", *ATTRS, postal.alias("postal_code"),
@@ -91,15 +96,22 @@ def run_contact_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def versioned_rows(changes: DataFrame) -> DataFrame:
-    """Versioned table: newest version 0, older ones -1, -2, ...; versions followed by a delete get 9999."""
-    after = Window.partitionBy("customer_id").orderBy(*ORDER).rowsBetween(1, Window.unboundedFollowing)
-    is_del = (F.col("op") == "DELETE").cast("int")
-    v = (changes.withColumn("later_deletes", F.sum(is_del).over(after))
-         .withColumn("later_versions", F.sum(1 - is_del).over(after))
-         .where(F.col("op") != "DELETE"))
-    deleted = F.coalesce(F.col("later_deletes"), F.lit(0)) > 0
+    """Versioned table: newest version 0, older ones -1, -2, ...; versions followed by a delete get 9999.
+
+    Per customer, two aggregates (number of versions, position of the last
+    delete) and a skew-safe running count of versions replace windows over all
+    of a customer's changes.
+    """
+    is_upsert = (F.col("op") != "DELETE").cast("int")
+    ranked = keyed_rank(changes, "customer_id", ORDER, F.to_date("update_time"), name="_upserts_so_far", weight=is_upsert)
+    per_customer = changes.groupBy("customer_id").agg(
+        F.sum(is_upsert).alias("_versions"),
+        F.max(F.when(F.col("op") == "DELETE", F.struct(*[F.col(c) for c in ORDER]))).alias("_last_delete"))
+    v = ranked.where(F.col("op") != "DELETE").join(per_customer, "customer_id")
+    deleted = F.coalesce(F.col("_last_delete") > F.struct(*[F.col(c) for c in ORDER]), F.lit(False))
+    later = F.col("_versions") - F.col("_upserts_so_far")
     return v.select("customer_id", "change_id", "first_name", "email",
-                    F.when(deleted, F.lit(9999)).otherwise(-F.coalesce(F.col("later_versions"), F.lit(0))).cast("int").alias("rec_version"),
+                    F.when(deleted, F.lit(9999)).otherwise(-later).cast("int").alias("rec_version"),
                     F.when(deleted, "DELETE").otherwise("INSERT").alias("stream_type"),
                     F.col("update_time").alias("rec_date"))
 
@@ -238,3 +250,27 @@ WHERE a.customer_id IS NULL OR b.customer_id IS NULL
    OR a.email IS DISTINCT FROM b.email OR a.phone_number IS DISTINCT FROM b.phone_number
    OR a.full_address IS DISTINCT FROM b.full_address
 """
+
+SCD2_HISTORY_SQL = f"""
+SELECT customer_id, change_id, first_name, last_name, email, phone_number, full_address,
+       CASE WHEN full_address IS NOT NULL THEN string_split(full_address, ' ')[-1] END AS postal_code,
+       update_time AS record_start_time, record_end_time,
+       CAST(customer_id AS VARCHAR) || '-' || CAST(epoch_ms(update_time) AS VARCHAR) AS history_sk,
+       record_end_time IS NULL AS is_current
+FROM (SELECT *, lead(update_time) OVER (PARTITION BY customer_id ORDER BY update_time, change_id) AS record_end_time
+      FROM ({_CHANGES_SQL}))
+WHERE op <> 'DELETE'
+"""
+
+VERSIONED_ROWS_SQL = f"""
+SELECT customer_id, change_id, first_name, email,
+       CAST(CASE WHEN later_deletes > 0 THEN 9999 ELSE -later_versions END AS INTEGER) AS rec_version,
+       CASE WHEN later_deletes > 0 THEN 'DELETE' ELSE 'INSERT' END AS stream_type, update_time AS rec_date
+FROM (SELECT *,
+        COALESCE(SUM(CASE WHEN op = 'DELETE' THEN 1 ELSE 0 END) OVER w, 0) AS later_deletes,
+        COALESCE(SUM(CASE WHEN op <> 'DELETE' THEN 1 ELSE 0 END) OVER w, 0) AS later_versions
+      FROM ({_CHANGES_SQL})
+      WINDOW w AS (PARTITION BY customer_id ORDER BY update_time, change_id
+                   ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+WHERE op <> 'DELETE'
+"""

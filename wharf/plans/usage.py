@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wharf.operators.sequence import keyed_rank, next_in_sequence
 from wharf.sources.tables import read_table
 
 # Credits per hour of one cluster, by warehouse size, from X-Small to 4X-Large.
@@ -94,6 +95,8 @@ def uptime_spans(events: DataFrame, span_end: dt.datetime) -> DataFrame:
 
     With no suspend in between the span ends at the next completed resume, or
     at ``span_end`` for the last one. A span belongs wholly to its start date.
+    Span numbers are a running count of resumes per warehouse, computed in
+    per-day chunks so one busy warehouse does not become one task.
     """
     ev = (events.distinct()
           .where(((F.col("event_name") == "RESUME_WAREHOUSE") & (F.col("event_state") == "COMPLETED"))
@@ -102,14 +105,14 @@ def uptime_spans(events: DataFrame, span_end: dt.datetime) -> DataFrame:
                   (F.col("event_name") == "RESUME_WAREHOUSE").cast("int").alias("is_resume")))
     # Resumes sort after suspends at the same instant, so a suspend stamped with
     # the next resume's time still closes the earlier span.
-    order = Window.partitionBy("warehouse_name").orderBy("timestamp", "is_resume")
-    ev = ev.withColumn("span_no", F.sum("is_resume").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    ev = keyed_rank(ev, "warehouse_name", ["timestamp", "is_resume"], F.to_date("timestamp"),
+                    name="span_no", weight=F.col("is_resume"))
     spans = (ev.where(F.col("span_no") > 0)
              .groupBy("warehouse_name", "span_no")
              .agg(F.min(F.when(F.col("is_resume") == 1, F.col("timestamp"))).alias("start"),
                   F.max(F.when(F.col("is_resume") == 0, F.col("timestamp"))).alias("last_suspend")))
-    nxt = F.lead("start").over(Window.partitionBy("warehouse_name").orderBy("span_no"))
-    end = F.coalesce(F.col("last_suspend"), nxt, F.lit(span_end).cast("timestamp_ntz"))
+    spans = next_in_sequence(spans, "warehouse_name", "span_no", {"next_start": "start"})
+    end = F.coalesce(F.col("last_suspend"), F.col("next_start"), F.lit(span_end).cast("timestamp_ntz"))
     return spans.select("warehouse_name", "start", end.alias("end"))
 
 
@@ -262,3 +265,26 @@ SELECT database_name, query_type, CAST(GROUPING(database_name) + GROUPING(query_
        COUNT(*) AS queries, SUM(execution_time) / 1000.0 AS execution_seconds
 FROM query_log GROUP BY ROLLUP (database_name, query_type)
 """
+
+UPTIME_HOURS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT warehouse_name, timestamp, CASE WHEN event_name = 'RESUME_WAREHOUSE' THEN 1 ELSE 0 END AS is_resume
+  FROM (SELECT DISTINCT * FROM warehouse_events)
+  WHERE (event_name = 'RESUME_WAREHOUSE' AND event_state = 'COMPLETED') OR event_name = 'SUSPEND_WAREHOUSE'),
+numbered AS (
+  SELECT *, SUM(is_resume) OVER (PARTITION BY warehouse_name ORDER BY timestamp, is_resume
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS span_no
+  FROM ev),
+spans AS (
+  SELECT warehouse_name, span_no, MIN(CASE WHEN is_resume = 1 THEN timestamp END) AS start,
+         MAX(CASE WHEN is_resume = 0 THEN timestamp END) AS last_suspend
+  FROM numbered WHERE span_no > 0 GROUP BY 1, 2),
+ended AS (
+  SELECT warehouse_name, start,
+         COALESCE(last_suspend, lead(start) OVER (PARTITION BY warehouse_name ORDER BY span_no),
+                  TIMESTAMP '2024-03-31 00:00:00') AS "end"
+  FROM spans)
+SELECT warehouse_name, CAST(start AS DATE) AS day, COUNT(*) AS spans,
+       SUM(epoch_us("end") - epoch_us(start)) / 1e6 / 3600.0 AS hours
+FROM ended GROUP BY 1, 2
+"""

@@ -118,6 +118,8 @@ class AudienceProfileJoin:
         else:
             profs_new = profs
             changed = spark.createDataFrame([], "up_id string")
+        # each is used by more than one of the three writes below
+        added, changed, profs_new = added.cache(), changed.cache(), profs_new.cache()
         keep = joined.join(removed, SEGMENT_COLUMNS, "left_anti").join(changed, "up_id", "left_anti")
         rejoin = segs_new.join(changed, "up_id", "left_semi")
         fresh = added.join(changed, "up_id", "left_anti")
@@ -126,6 +128,8 @@ class AudienceProfileJoin:
         self.segments.write(segs_new, version)
         self.profiles.write(profs_new, version)
         self.joined.write(keep.unionByName(redo), version)
+        for df in (added, changed, profs_new):
+            df.unpersist()
 
     def table(self) -> DataFrame:
         return self.joined.latest()
