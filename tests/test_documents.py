@@ -11,6 +11,7 @@ def docs(spark, lines):
     return st.selectExpr("file_name", "line_no", "line", "try_parse_json(line) AS doc")
 
 
+# made-up book documents; the fourth is deliberately truncated JSON
 BOOKS = [
     '{"_id": {"$oid": "o1"}, "author": ["A", "B"], "title": "T1", "booktitle": "BT", "year": "2004", "type": "article"}',
     '{"_id": {"$oid": "o2"}, "author": ["C"], "title": "T2", "year": ["1999", "2000"], "type": "book"}',
@@ -46,6 +47,7 @@ def test_shred_rejects(spark):
     assert rows(bad, "line_no", "reason") == [(2, "BAD_YEAR"), (3, "BAD_YEAR"), (4, "INVALID_JSON"), (5, "BAD_YEAR")]
 
 
+# made-up auction notices; the second is deliberately malformed XML
 XML = [
     '<ns:a xmlns:ns="urn:x"><ns:notice id="7"><Title0>t</Title0><Amount1>12</Amount1><Empty/><Currency2>EUR</Currency2></ns:notice></ns:a>',
     '<ns:a xmlns:ns="urn:x"><ns:notice id="8"><Title0>broken',

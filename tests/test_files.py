@@ -26,6 +26,7 @@ def write(path, name, text, gz=False):
 
 
 def test_csv_scan_tokens_and_gzip(spark, scratch):
+    # made-up staged files
     stage = os.path.join(scratch, "stage")
     write(stage, "a.csv", 'x,1,NULL\n"q, r",2,\\N\n')
     write(stage, "b.csv.gz", "y,3,ok\n", gz=True)
