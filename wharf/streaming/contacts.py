@@ -55,6 +55,19 @@ def merge_change_stream(spark: SparkSession, landing: str, root: str, files_per_
     return sink.table()
 
 
+def prior_ids(table: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """change_ids already written by earlier batches, read only within this batch's id range.
+
+    The range becomes a pushed-down filter, so Parquet statistics skip row
+    groups of earlier batches that cannot hold a repeat of these changes.
+    """
+    lo, hi = batch.agg(F.min("change_id"), F.max("change_id")).first()
+    prior = table.before(batch_id).select("change_id")
+    if lo is None:
+        return prior.limit(0)
+    return prior.where(F.col("change_id").between(lo, hi))
+
+
 class FilteredConsumer:
     """A consumer that keeps the changes passing ``condition`` with chosen columns, each change_id once."""
 
@@ -64,7 +77,7 @@ class FilteredConsumer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(self.condition).dropDuplicates(["change_id"]).select(*self.columns)
-        rows = rows.join(self.target.before(batch_id).select("change_id"), "change_id", "left_anti")
+        rows = rows.join(prior_ids(self.target, rows, batch_id), "change_id", "left_anti")
         self.target.write(rows, batch_id)
 
     def table(self) -> DataFrame:
@@ -95,7 +108,7 @@ class Router:
         fresh = batch.dropDuplicates(["change_id"])
         seen = None
         for t in self.targets.values():
-            ids = t.before(batch_id).select("change_id")
+            ids = prior_ids(t, fresh, batch_id)
             seen = ids if seen is None else seen.unionByName(ids)
         fresh = fresh.join(seen, "change_id", "left_anti").cache()
         for name, cond in self.routes.items():
