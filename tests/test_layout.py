@@ -89,6 +89,16 @@ def test_block_sample_keeps_whole_files(spark):
     assert rows(Y.block_sample(df, "file_name", 0.1, 42)) == rows(s)
 
 
+def test_block_sample_prunes_partitioned_files(spark, scratch):
+    df = spark.createDataFrame([(f"f{i}", j) for i in range(60) for j in range(2)], "file_name string, line_no bigint")
+    df.write.partitionBy("file_name").parquet(scratch + "/t")
+    table = spark.read.parquet(scratch + "/t")
+    s = Y.block_sample(table, "file_name", 0.5, 7)
+    plan = s._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "xxhash64" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert rows(s.select("file_name", "line_no")) == rows(Y.block_sample(df, "file_name", 0.5, 7))
+
+
 def test_lookup_index_serves_all_rows(spark):
     df = spark.createDataFrame([("f1", "h1"), ("f1", "h1"), ("f2", "h2"), ("f3", "h1"), ("f3", None)],
                                "file_name string, sha256_lc_hem string")

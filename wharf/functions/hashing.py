@@ -17,6 +17,22 @@ def row_fingerprint(*cols: str) -> Column:
 
 
 def uniform_from_key(seed: int | str, *keys: Column) -> Column:
-    """A repeatable number in [0, 1) from a seed and key columns."""
+    """A repeatable number in [0, 1) from a seed and key columns.
+
+    Built on SHA-256, so with a secret seed (a salt) the number cannot be
+    worked out from the key alone; use it where that matters, such as
+    de-identifying shifts.
+    """
     h = F.sha2(F.concat_ws("\u0001", F.lit(str(seed)), *[k.cast("string") for k in keys]), 256)
     return F.conv(F.substring(h, 1, 13), 16, 10).cast("double") / float(16 ** 13)
+
+
+def sample_uniform(seed: int, *keys: Column) -> Column:
+    """A repeatable number in [0, 1) from a seed and non-NULL key columns, cheaply.
+
+    The top 53 bits of a seeded ``xxhash64``: a code-generated expression with
+    no string building. Over partition columns alone it is evaluated when
+    files are listed, so a filter on it skips whole files.
+    """
+    h = F.xxhash64(F.lit(int(seed)).cast("bigint"), *keys)
+    return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.dates import file_date
-from wharf.functions.hashing import uniform_from_key
+from wharf.functions.hashing import sample_uniform
 from wharf.operators.profiling import approx_cardinality, block_ranges, clustering_report, fill_rate, key_cardinality
 from wharf.sources.tables import read_table
 from wharf.sources.workspace import new_area, write_and_read
@@ -147,8 +147,13 @@ def run_people_row_sample(spark: SparkSession, tables_dir: str, seed: int = 42)
 
 
 def block_sample(df: DataFrame, unit: str, fraction: float, seed: int) -> DataFrame:
-    """Keep or drop whole files: a seeded hash of the file name decides, before any row is read further."""
-    return df.where(uniform_from_key(seed, F.col(unit)) < fraction)
+    """Keep or drop whole files: a seeded hash of the file name decides.
+
+    The test depends on the file name only, so when the table is partitioned
+    by it the filter prunes at listing time and dropped files are never read;
+    otherwise it is one cheap expression per row with no shuffle.
+    """
+    return df.where(sample_uniform(seed, F.col(unit)) < fraction)
 
 
 def run_feed_block_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
