@@ -12,6 +12,7 @@ from wharf.plans import contacts as C
 from wharf.plans import exports as E
 from wharf.plans import governance as G
 from wharf.plans import layout as Y
+from wharf.plans import loading as D
 from wharf.plans import usage as U
 
 CASES = [
@@ -50,6 +51,7 @@ CASES = [
     (Y.run_feed_load_histogram, Y.LOAD_HISTOGRAM_SQL),
     (Y.run_feed_external_view, Y.EXTERNAL_VIEW_DAY_SQL),
     (Y.run_hash_lookup_index, Y.HASH_INDEX_SQL),
+    (D.run_stage_file_manifest, D.STAGE_MANIFEST_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.functions.dates import flexible_date
+from wharf.functions.digest import MANIFEST_SCHEMA, digest_runs
 from wharf.functions.text import csv_fields
 
 
@@ -25,16 +26,14 @@ def file_manifest(stage: DataFrame) -> DataFrame:
     """One row per file: line count, byte size, MD5 and modification time.
 
     A file's content is its lines in order, each ending in a newline, as UTF-8.
-    MD5 cannot be split, so each file's lines meet in one group; a file is the
-    unit of staging and is bounded by what one writer produced.
+    MD5 is sequential, so each file is read by one task, but streamed: lines
+    are hash-partitioned by file, sorted by line number (spilling if needed)
+    and fed to a running digest in Arrow batches, so no file is ever held
+    whole and files beyond Spark's 2 GB value limit still hash.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    content = F.concat(F.array_join(F.transform(ordered, lambda x: x["line"]), "\n"), F.lit("\n"))
-    return (stage.groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("line_count"),
-                 F.sum(F.octet_length("line") + 1).alias("size_bytes"),
-                 F.md5(content).alias("md5"),
-                 F.max("last_modified").alias("last_modified")))
+    rows = (stage.select("file_name", "line_no", "line", "last_modified")
+            .repartition("file_name").sortWithinPartitions("file_name", "line_no"))
+    return rows.mapInPandas(digest_runs, MANIFEST_SCHEMA)
 
 
 def parse_delimited(lines: DataFrame, names: Sequence[str], date_field: str | None = None) -> DataFrame:
