@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wharf.operators.changes import last_change
 from wharf.plans.audience import SEGMENT_COLUMNS, build_segments, daily_counts, latest_profiles
-from wharf.streaming.tables import VersionedTable
+from wharf.streaming.tables import GrowingTable, VersionedTable
 
 CUSTOMER_DOMAIN_SCHEMA = ("customer_id bigint, domain string, present boolean, update_time timestamp_ntz, "
                           "change_id bigint")
@@ -89,13 +89,15 @@ class AudienceProfileJoin:
     """Segment rows joined to each person's current profile, kept current as both inputs grow.
 
     A refresh rejoins only up_ids touched by new segment rows or by a newer
-    profile; rows of removed segment keys are dropped.
+    profile; rows of removed segment keys are dropped. Without removals the
+    segment table only grows, so new segment rows are appended; likewise the
+    joined table takes only the new rows when no profile changed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.segments = VersionedTable(spark, f"{root}/segments", SEGMENT_SCHEMA)
+        self.segments = GrowingTable(spark, f"{root}/segments", SEGMENT_SCHEMA)
         self.profiles = VersionedTable(spark, f"{root}/profiles", PROFILE_SCHEMA)
-        self.joined = VersionedTable(spark, f"{root}/joined", JOIN_SCHEMA)
+        self.joined = GrowingTable(spark, f"{root}/joined", JOIN_SCHEMA)
 
     def refresh(self, version: int, new_segments: DataFrame | None = None, new_people: DataFrame | None = None,
                 removed_segments: DataFrame | None = None) -> None:
@@ -107,7 +109,9 @@ class AudienceProfileJoin:
         added = (new_segments if new_segments is not None else empty_seg).select(*SEGMENT_COLUMNS).distinct()
         added = added.join(segs, SEGMENT_COLUMNS, "left_anti")
         removed = (removed_segments if removed_segments is not None else empty_seg).select(*SEGMENT_COLUMNS)
-        segs_new = segs.join(removed, SEGMENT_COLUMNS, "left_anti").unionByName(added)
+        grows = removed_segments is None
+        segs_new = segs if grows else segs.join(removed, SEGMENT_COLUMNS, "left_anti")
+        segs_new = segs_new.unionByName(added)
         if new_people is not None:
             incoming = latest_profiles(new_people.select("up_id", "personal_state", "age_range", "last_updated"))
             cand = profs.unionByName(incoming)
@@ -125,9 +129,16 @@ class AudienceProfileJoin:
         fresh = added.join(changed, "up_id", "left_anti")
         redo = rejoin.unionByName(fresh).join(profs_new.drop("last_updated"), "up_id").select(
             "feed_date", "segment", "up_id", "personal_state", "age_range")
-        self.segments.write(segs_new, version)
-        self.profiles.write(profs_new, version)
-        self.joined.write(keep.unionByName(redo), version)
+        if grows:
+            self.segments.append(added, version)
+        else:
+            self.segments.write_base(segs_new, version)
+        if new_people is not None:
+            self.profiles.write(profs_new, version)
+        if grows and new_people is None:
+            self.joined.append(redo, version)
+        else:
+            self.joined.write_base(keep.unionByName(redo), version)
         for df in (added, changed, profs_new):
             df.unpersist()
 
@@ -141,14 +152,14 @@ COUNT_SCHEMA = "segment string, feed_date date, people bigint"
 class SegmentCountChain:
     """raw topics -> segment table -> daily counts, refreshed downstream only when upstream changed.
 
-    New feed rows add segment rows (the table only grows, so counts grow by
-    the new distinct rows). A changed identity map has no incremental rule and
+    New feed rows add segment rows (the table only grows, so only the new
+    distinct rows are written and counts grow by them). A changed identity map has no incremental rule and
     triggers a full refresh of both derived tables.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.segments = VersionedTable(spark, f"{root}/segments", SEGMENT_SCHEMA)
+        self.segments = GrowingTable(spark, f"{root}/segments", SEGMENT_SCHEMA)
         self.counts = VersionedTable(spark, f"{root}/daily_counts", COUNT_SCHEMA)
         self.map_marks = VersionedTable(spark, f"{root}/id_map_mark", "mark string")
         self.refreshes: list[str] = []
@@ -171,7 +182,7 @@ class SegmentCountChain:
         first_run = not self.counts.versions()
         if map_changed or first_run:
             segs = build_segments(raw_topics, id_map)
-            self.segments.write(segs, version)
+            self.segments.write_base(segs, version)
             self.counts.write(daily_counts(self.segments.read_before(version + 1)), version)
             kind = "full"
         elif new_raw is None or new_raw.isEmpty():
@@ -179,7 +190,7 @@ class SegmentCountChain:
         else:
             old = self.segments.read_before(version)
             added = build_segments(new_raw, id_map).join(old, SEGMENT_COLUMNS, "left_anti").cache()
-            self.segments.write(old.unionByName(added), version)
+            self.segments.append(added, version)
             inc = daily_counts(added)
             c = self.counts.read_before(version).alias("c")
             merged = c.join(inc.alias("x"), ["segment", "feed_date"], "full").select(

@@ -78,6 +78,39 @@ class VersionedTable:
             self._known = sorted(known + [batch_id])
 
 
+class GrowingTable:
+    """A table that mostly grows: a base version plus increments appended after it.
+
+    ``write_base`` replaces the whole table as of a version; ``append`` adds
+    rows as of a version. A reader at version n takes the latest base before n
+    and the increments written after that base and before n. A refresh that
+    only adds rows therefore writes just those rows, not the table again.
+    Each write replaces its own version's folder, so a retried batch with the
+    same decision replaces its earlier attempt.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.schema = spark, schema
+        self.base = VersionedTable(spark, f"{path}/base", schema)
+        self.increments = BatchTable(spark, f"{path}/increments", schema)
+
+    def read_before(self, version: int) -> DataFrame:
+        prior = [v for v in self.base.versions() if v < version]
+        since = prior[-1] if prior else -1
+        added = (self.increments._read()
+                 .where((F.col("batch_id") > since) & (F.col("batch_id") < version)).drop("batch_id"))
+        return self.base.read_before(version).unionByName(added)
+
+    def latest(self) -> DataFrame:
+        return self.read_before(1 << 62)
+
+    def write_base(self, df: DataFrame, version: int) -> None:
+        self.base.write(df, version)
+
+    def append(self, df: DataFrame, version: int) -> None:
+        self.increments.write(df, version)
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Process everything available now from the checkpoint's offsets, then stop."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
