@@ -38,10 +38,10 @@ def test_topic_ingest_restart_equals_one_run(spark):
     two = new_area(spark, "ingest_two")
     for day in days[:2]:
         land(spark, [r for r in data if r[5] == day], f"{two}/landing")
-    sf.ingest_topic_files(spark, f"{two}/landing", two)
+    sf.ingest_topic_files(spark, f"{two}/landing", two, files_per_batch=1)
     for day in days[2:]:
         land(spark, [r for r in data if r[5] == day], f"{two}/landing")
-    parts = rows(sf.ingest_topic_files(spark, f"{two}/landing", two))
+    parts = rows(sf.ingest_topic_files(spark, f"{two}/landing", two, files_per_batch=1))
     assert parts == full
     assert [(r[0], r[1], r[3]) for r in full] == [
         ("topics/d_20240301-a.csv", 1, "T1"), ("topics/d_20240301-a.csv", 2, "T1"),
@@ -55,7 +55,7 @@ def test_segment_enrich_stream(spark):
     root = new_area(spark, "enrich")
     for day in sorted({r[5] for r in data}):
         land(spark, [r for r in data if r[5] == day], f"{root}/landing")
-    got = rows(sf.enrich_segment_stream(spark, f"{root}/landing", idmap, root), "file_name", "line_no", "segment", "up_id")
+    got = rows(sf.enrich_segment_stream(spark, f"{root}/landing", idmap, root, files_per_batch=1), "file_name", "line_no", "segment", "up_id")
     assert got == [("topics/d_20240301-a.csv", 1, "T1", "p1"), ("topics/d_20240301-a.csv", 2, "T1", "p2"),
                    ("topics/d_20240301-a.csv", 2, "T1", "p3"), ("topics/d_20240301-a.csv", 3, "T9", "p3"),
                    ("topics/d_20240302-b.csv", 1, "T2", "p1"), ("topics/d_20240303-c.csv", 1, "T3", "p3"),
@@ -78,9 +78,9 @@ def test_stream_merge_equals_batch_merge(spark):
     data = change_feed()
     root = new_area(spark, "merge_stream")
     land_changes(spark, data, f"{root}/landing", [0, 50, 120])
-    sc.merge_change_stream(spark, f"{root}/landing", root)
+    sc.merge_change_stream(spark, f"{root}/landing", root, files_per_batch=1)
     land_changes(spark, data, f"{root}/landing", [120, 200, 10_000])
-    got = rows(sc.merge_change_stream(spark, f"{root}/landing", root))
+    got = rows(sc.merge_change_stream(spark, f"{root}/landing", root, files_per_batch=1))
     batch = C.visible(C.upsert_merge(C.empty_customer_table(spark), spark.createDataFrame(data, sc.CHANGE_SCHEMA)))
     assert got == rows(batch)
 
@@ -92,13 +92,13 @@ def test_consumers_are_independent_and_route_once(spark):
     cols = ["change_id", "customer_id", "email", "update_time"]
     schema = "change_id bigint, customer_id bigint, email string, update_time timestamp_ntz"
     spark.read.parquet(f"{root}/landing").count()
-    sc.consume(spark, f"{root}/landing", f"{root}/u", F.col("op") == "UPDATE", cols, schema)
+    sc.consume(spark, f"{root}/landing", f"{root}/u", F.col("op") == "UPDATE", cols, schema, files_per_batch=1)
     land_changes(spark, data, f"{root}/landing", [100, 10_000])
-    sc.consume(spark, f"{root}/landing", f"{root}/d", F.col("op") == "DELETE", cols, schema)
-    got = rows(sc.consume(spark, f"{root}/landing", f"{root}/u", F.col("op") == "UPDATE", cols, schema))
+    sc.consume(spark, f"{root}/landing", f"{root}/d", F.col("op") == "DELETE", cols, schema, files_per_batch=1)
+    got = rows(sc.consume(spark, f"{root}/landing", f"{root}/u", F.col("op") == "UPDATE", cols, schema, files_per_batch=1))
     uniq = {r[0]: r for r in data}
     assert got == srt((r[0], r[1], r[5], r[8]) for r in uniq.values() if r[2] == "UPDATE")
-    routed = rows(sc.route_changes(spark, f"{root}/landing", f"{root}/route"), "change_id", "target")
+    routed = rows(sc.route_changes(spark, f"{root}/landing", f"{root}/route", files_per_batch=1), "change_id", "target")
     names = {"INSERT": "new_contacts", "UPDATE": "changed_contacts", "DELETE": "removed_contacts"}
     assert routed == srt((r[0], names[r[2]]) for r in uniq.values())
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.plans.contacts import upsert_merge, visible
-from wharf.streaming.tables import BatchTable, VersionedTable, run_available
+from wharf.streaming.tables import FILES_PER_TRIGGER, BatchTable, VersionedTable, run_available
 
 CHANGE_SCHEMA = ("change_id bigint, customer_id bigint, op string, first_name string, last_name string, "
                  "email string, phone_number string, full_address string, update_time timestamp_ntz")
@@ -49,7 +49,7 @@ class StreamMerge:
         return visible(self.state.latest())
 
 
-def merge_change_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def merge_change_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = FILES_PER_TRIGGER) -> DataFrame:
     sink = StreamMerge(spark, root)
     run_available(change_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), f"{root}/_checkpoint")
     return sink.table()
@@ -85,7 +85,7 @@ class FilteredConsumer:
 
 
 def consume(spark: SparkSession, landing: str, root: str, condition: Column, columns: list[str], schema: str,
-            files_per_batch: int | None = 1) -> DataFrame:
+            files_per_batch: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Advance one consumer over everything new; its checkpoint lives under ``root``."""
     sink = FilteredConsumer(spark, root, condition, columns, schema)
     run_available(change_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), f"{root}/_checkpoint")
@@ -130,7 +130,7 @@ def op_routes() -> dict[str, Column]:
 
 
 def route_changes(spark: SparkSession, landing: str, root: str, routes: Mapping[str, Column] | None = None,
-                  files_per_batch: int | None = 1) -> DataFrame:
+                  files_per_batch: int | None = FILES_PER_TRIGGER) -> DataFrame:
     sink = Router(spark, root, routes or op_routes())
     run_available(change_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), f"{root}/_checkpoint")
     return sink.table()

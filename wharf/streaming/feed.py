@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wharf.functions.dates import file_date
 from wharf.plans.audience import hash_persons
-from wharf.streaming.tables import BatchTable, run_available
+from wharf.streaming.tables import FILES_PER_TRIGGER, BatchTable, run_available
 
 FEED_SCHEMA = ("file_name string, line_no bigint, sha256_lc_hem string, topic_id bigint, topic string, "
                "loaded_at timestamp_ntz")
@@ -67,7 +67,7 @@ class TopicIngest:
         return self.raw.all()
 
 
-def ingest_topic_files(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def ingest_topic_files(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Run the ingest stream over whatever is new in ``landing``; returns the raw topics table."""
     sink = TopicIngest(spark, root)
     run_available(feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), f"{root}/_checkpoint")
@@ -109,7 +109,7 @@ class SegmentEnrich:
 
 
 def enrich_segment_stream(spark: SparkSession, landing: str, id_map: DataFrame, root: str,
-                          files_per_batch: int | None = 1) -> DataFrame:
+                          files_per_batch: int | None = FILES_PER_TRIGGER) -> DataFrame:
     sink = SegmentEnrich(spark, root, id_map)
     run_available(feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), f"{root}/_checkpoint")
     return sink.table()

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Files a stream takes per micro-batch: a backlog after downtime is worked off
+# in bounded batches, and a day of many small files is not one batch per file.
+FILES_PER_TRIGGER = 1000
+
+
 class BatchTable:
     """Append-only table of per-batch outputs, partitioned by ``batch_id``."""
 
