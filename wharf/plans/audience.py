@@ -54,11 +54,12 @@ def build_segments(feed: DataFrame, id_map: DataFrame) -> DataFrame:
 def write_segments(segments: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the table partitioned by day.
 
-    Range partitioning on all three columns gives evenly sized files and keeps a
-    day that holds a third of the rows spread over many tasks.
+    Range partitioning on all three columns gives evenly sized, sorted files
+    and keeps a day that holds a third of the rows spread over many tasks. No
+    partition count is fixed, so adaptive execution merges small ranges up to
+    its advisory size and file count follows the data, not the cluster.
     """
-    n = max(1, segments.sparkSession.sparkContext.defaultParallelism)
-    (segments.repartitionByRange(n, *SEGMENT_COLUMNS).sortWithinPartitions(*SEGMENT_COLUMNS)
+    (segments.repartitionByRange(*SEGMENT_COLUMNS).sortWithinPartitions(*SEGMENT_COLUMNS)
      .write.mode(mode).partitionBy("feed_date").parquet(path))
 
 
@@ -356,8 +357,7 @@ def backfill_dates(spark: SparkSession, feed: DataFrame, id_map: DataFrame, tabl
     days = [F.lit(d) for d in dates]
     day_files = feed.where(file_date("file_name").isin(*days))
     rebuilt = build_segments(day_files, id_map).where(F.col("feed_date").isin(*days))
-    n = max(1, spark.sparkContext.defaultParallelism)
-    (rebuilt.repartitionByRange(n, *SEGMENT_COLUMNS).sortWithinPartitions(*SEGMENT_COLUMNS)
+    (rebuilt.repartitionByRange(*SEGMENT_COLUMNS).sortWithinPartitions(*SEGMENT_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_date").parquet(table_path))
     return spark.read.parquet(table_path).where(F.col("feed_date").isin(*days)).select(*SEGMENT_COLUMNS)
 

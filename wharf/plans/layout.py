@@ -55,10 +55,11 @@ def cluster_write(df: DataFrame, keys: list[str], path: str, files: int | None =
 
     Files then cover disjoint key ranges (touching only at shared boundary
     values) and Parquet keeps min and max statistics per row group, so filters
-    on the keys skip files and row groups.
+    on the keys skip files and row groups. Without ``files`` adaptive
+    execution sizes the ranges from the data.
     """
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+    (ranged.sortWithinPartitions(*keys)
      .write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).parquet(path))
     return df.sparkSession.read.parquet(path)
 
@@ -114,9 +115,8 @@ def build_lookup_index(rows: DataFrame, value: str, unit: str = "file_name") ->
 
 
 def write_lookup_index(index: DataFrame, value: str, path: str) -> DataFrame:
-    """Written sorted by value, so a point lookup reads one row group of the index."""
-    n = max(1, index.sparkSession.sparkContext.defaultParallelism)
-    return write_and_read(index.repartitionByRange(n, value).sortWithinPartitions(value), path)
+    """Written sorted by value in data-sized ranges, so a point lookup reads one row group of the index."""
+    return write_and_read(index.repartitionByRange(value).sortWithinPartitions(value), path)
 
 
 def lookup(index: DataFrame, table: DataFrame, value: str, wanted: str, unit: str = "file_name") -> DataFrame:
