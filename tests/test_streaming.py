@@ -153,3 +153,20 @@ def test_chain_refresh_equals_full_and_skips_when_idle(spark):
     changed_map = spark.createDataFrame([("h1", ["p1", "p7"])], "sha256_lc_hem string, up_ids array<string>")
     assert chain.refresh(len(days) + 1, ingest.table(), None, changed_map) == "full"
     assert rows(chain.table()) == rows(A.daily_counts(A.build_segments(ingest.table(), changed_map)))
+
+
+def test_growing_table_reads_base_and_later_increments(spark):
+    from wharf.streaming.tables import GrowingTable
+    schema = "k string, n int"
+    t = GrowingTable(spark, new_area(spark, "growing"), schema)
+    assert rows(t.latest()) == []
+    t.write_base(spark.createDataFrame([("a", 1)], schema), 0)
+    t.append(spark.createDataFrame([("b", 2)], schema), 1)
+    t.append(spark.createDataFrame([("x", 9)], schema), 2)
+    t.append(spark.createDataFrame([("c", 3)], schema), 2)  # a retried version replaces its first attempt
+    assert rows(t.read_before(2)) == [("a", 1), ("b", 2)]
+    assert rows(t.latest()) == [("a", 1), ("b", 2), ("c", 3)]
+    t.write_base(spark.createDataFrame([("z", 0)], schema), 3)  # a new base hides all earlier rows
+    t.append(spark.createDataFrame([("d", 4)], schema), 4)
+    assert rows(t.latest()) == [("d", 4), ("z", 0)]
+    assert rows(t.read_before(3)) == [("a", 1), ("b", 2), ("c", 3)]
