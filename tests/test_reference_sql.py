@@ -51,6 +51,7 @@ CASES = [
     (Y.run_feed_load_histogram, Y.LOAD_HISTOGRAM_SQL),
     (Y.run_feed_external_view, Y.EXTERNAL_VIEW_DAY_SQL),
     (Y.run_hash_lookup_index, Y.HASH_INDEX_SQL),
+    (Y.run_customer_segment_clustering_depth, Y.CUSTOMER_SEGMENT_DEPTH_SQL),
     (D.run_stage_file_manifest, D.STAGE_MANIFEST_SQL),
 ]
 

@@ -77,6 +77,22 @@ def run_clustering_depth_report(spark: SparkSession, tables_dir: str) -> DataFra
     return clustering_report(feed(spark, tables_dir, ["file_name", "line_no", "topic_id"]), delivered_blocks(), "topic_id")
 
 
+def key_blocks(key: str, rows_per_block: int = 1000):
+    """Blocks of consecutive key values, as a table loaded in key order is stored."""
+    return [F.floor((F.col(key) - 1) / rows_per_block).alias("block")]
+
+
+def run_customer_segment_clustering_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well customer blocks (1,000 keys each, in load order) are clustered on market segment.
+
+    A low-cardinality column spread over every block gives depth close to
+    the block count: such a column is a poor clustering key on its own.
+    """
+    rows = read_table(spark, tables_dir, "customer", ["c_custkey", "c_mktsegment"]).where(
+        F.col("c_mktsegment").isNotNull())
+    return clustering_report(rows, key_blocks("c_custkey"), "c_mktsegment")
+
+
 def pruning(rows: DataFrame, key: str, lo: int, hi: int, block_rows: int = 1000) -> DataFrame:
     """Blocks a range filter must scan, for the delivered layout and for rows sorted by the key.
 
@@ -246,3 +262,22 @@ FROM intent_feed WHERE substr(file_name, 10, 8) = '20240315' GROUP BY topic
 HASH_INDEX_SQL = """
 SELECT sha256_lc_hem, file_name, COUNT(*) AS rows FROM intent_feed WHERE sha256_lc_hem IS NOT NULL GROUP BY 1, 2
 """
+
+# clustering of customer blocks on market segment, by brute force over block ranges:
+# overlaps count the other blocks whose range meets a block's range; depth is the
+# most blocks covering one value inside the range
+CUSTOMER_SEGMENT_DEPTH_SQL = """
+WITH b AS (
+    SELECT floor((c_custkey - 1) / 1000) AS blk, min(c_mktsegment) AS lo, max(c_mktsegment) AS hi
+    FROM customer WHERE c_mktsegment IS NOT NULL GROUP BY 1),
+v AS (SELECT lo AS v FROM b UNION SELECT hi FROM b),
+d AS (SELECT v.v, count(*) AS depth FROM v JOIN b ON b.lo <= v.v AND v.v <= b.hi GROUP BY v.v),
+per AS (
+    SELECT b.blk, b.lo, b.hi,
+           (SELECT count(*) FROM b b2 WHERE b2.blk <> b.blk AND b2.lo <= b.hi AND b2.hi >= b.lo) AS met,
+           (SELECT max(depth) FROM d WHERE d.v BETWEEN b.lo AND b.hi) AS depth
+    FROM b)
+SELECT count(*) AS total_blocks, count(*) FILTER (WHERE lo = hi) AS constant_blocks,
+       avg(met) AS average_overlaps, avg(depth) AS average_depth
+FROM per
+"""
