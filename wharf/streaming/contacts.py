@@ -49,7 +49,8 @@ class StreamMerge:
         return visible(self.state.latest())
 
 
-def merge_change_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = FILES_PER_TRIGGER) -> DataFrame:
+def merge_change_stream(spark: SparkSession, landing: str, root: str,
+                        files_per_batch: int | None = FILES_PER_TRIGGER) -> DataFrame:
     sink = StreamMerge(spark, root)
     run_available(change_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), f"{root}/_checkpoint")
     return sink.table()

@@ -67,7 +67,8 @@ class TopicIngest:
         return self.raw.all()
 
 
-def ingest_topic_files(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = FILES_PER_TRIGGER) -> DataFrame:
+def ingest_topic_files(spark: SparkSession, landing: str, root: str,
+                       files_per_batch: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Run the ingest stream over whatever is new in ``landing``; returns the raw topics table."""
     sink = TopicIngest(spark, root)
     run_available(feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(sink), f"{root}/_checkpoint")
