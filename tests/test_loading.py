@@ -101,6 +101,29 @@ def test_manifest_hash_is_of_content(spark):
     assert man["stage/employees/a.csv"]["md5"] == man["stage/employees/copy_a.csv"]["md5"]
 
 
+def test_manifest_digest_spans_batches_and_shuffled_input(spark):
+    import datetime as dt
+    import hashlib
+    import random
+    # made-up files: 3 files of 25 lines with non-ASCII text and an empty line, handed over out of order
+    mod = dt.datetime(2024, 1, 1)
+    data = [(f"stage/x/f{f}.csv", i, "" if i == 7 else f"r{i},\u00e9t\u00e9,{f}", mod + dt.timedelta(minutes=i))
+            for f in range(3) for i in range(1, 26)]
+    random.Random(3).shuffle(data)
+    st = spark.createDataFrame(data, STAGE).repartition(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        man = {r["file_name"]: r for r in file_manifest(st).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for f in range(3):
+        text = "".join(r[2] + "\n" for r in sorted(r for r in data if r[0] == f"stage/x/f{f}.csv"))
+        got = man[f"stage/x/f{f}.csv"]
+        assert got["md5"] == hashlib.md5(text.encode("utf-8")).hexdigest()
+        assert (got["line_count"], got["size_bytes"]) == (25, len(text.encode("utf-8")))
+        assert got["last_modified"] == mod + dt.timedelta(minutes=25)
+
+
 def test_city_summary(spark, lines):
     out = rows(L.city_summary(L.parse_employees(lines)))
     assert out == [("Fairview", 2, 2, d("2016-02-29"), d("2016-02-29")), ("Glen", 1, 1, d("2021-01-02"), d("2021-01-02")),
