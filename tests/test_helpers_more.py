@@ -2,7 +2,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from helpers import d, rows
-from wharf.functions.hashing import row_fingerprint
+from wharf.functions.hashing import row_fingerprint, sample_uniform
 from wharf.functions.text import object_construct
 from wharf.functions.udf import table_function, vectorized
 from wharf.operators.profiling import histogram
@@ -55,3 +55,14 @@ def test_histogram_and_validate_rows(spark):
     parsed = parse_employees(lines)
     assert rows(validate(parsed, "rows", 5), "line_no") == [(2,)]
     assert rows(validate(parsed, "errors"), "line_no", "reason") == [(1, "BAD_DATE")]
+
+
+def test_sample_uniform_is_repeatable_and_uniform(spark):
+    df = spark.range(4000).select(F.concat(F.lit("file-"), F.col("id").cast("string")).alias("k"))
+    a = [r[0] for r in df.select(sample_uniform(42, F.col("k"))).collect()]
+    b = [r[0] for r in df.select(sample_uniform(42, F.col("k"))).collect()]
+    c = [r[0] for r in df.select(sample_uniform(7, F.col("k"))).collect()]
+    assert a == b and a != c
+    assert all(0.0 <= x < 1.0 for x in a)
+    assert abs(sum(a) / len(a) - 0.5) < 0.02
+    assert abs(sum(x < 0.1 for x in a) - 400) <= 4 * (0.09 * 4000) ** 0.5
