@@ -2,8 +2,8 @@
 
 Windows of LENGTH bytes with equal content share their smallest 32-byte gram, so
 each document's windows are grouped by that gram and only grams that occur again are
-looked at. A stretch of windows that is found again whole is repeated. The
-remaining stretches of a gram are indexed together: their suffixes are sorted,
+looked at. A stretch of windows that is found again whole is repeated. Of the
+others, those that also agree next to the gram are indexed together: their suffixes are sorted,
 the Burrows-Wheeler transform is cut into runs, and only the ends of runs keep
 a sample, the length of the match with the neighbouring suffix. Streaming through
 the text, the matching statistics of every other position follow from the last sample,
@@ -19,6 +19,7 @@ copy; texts shorter than LENGTH keep all bytes; an empty table gives an empty re
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ from wharf.sources.workspace import new_area, write_and_read
 LENGTH, GRAM = 200, 32
 #: Grams with more different stretches are counted by window.
 INDEXED = 4096
-#: Bytes that are indexed together at most, unless a gram has more, and bytes that are hashed at once.
+#: An index is made once this many bytes are at hand; so many bytes are hashed at once.
 CHUNK, SEGMENT = 1 << 20, 1 << 20
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 PLACE = np.uint64(SEGMENT - 1)
@@ -43,13 +44,13 @@ INVERSE = np.multiply.accumulate(np.full(SEGMENT + 1, np.uint64(pow(int(FACTORS[
 
 
 def stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Stretches of windows that share their smallest gram: first byte, size in bytes, hash of the gram and of all bytes.
+    """Stretches of windows that share their smallest gram: first byte, size in bytes, place and hash of the gram, hash of all bytes.
 
     ``data`` holds several texts one after the other, from ``starts`` to ``ends``.
     """
     n, width = len(data), LENGTH - GRAM + 1
     if n < LENGTH:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 5
     b = data.astype(np.uint64)
     b = b[:-1] | b[1:] << np.uint64(8)
     b = b[:-2] | b[2:] << np.uint64(16)
@@ -81,7 +82,7 @@ def stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     np.cumsum(BYTES[data] * POWERS[:n], out=sums[1:])
     size = last + LENGTH - first
     content = (sums[first + size] - sums[first]) * INVERSE[first] + size.astype(np.uint64) * FACTORS[2]
-    return first, size, h[least[first]].view(np.int64), content.view(np.int64)
+    return first, size, least[first] - first, h[least[first]].view(np.int64), content.view(np.int64)
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
@@ -89,7 +90,7 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def find_stretches(rows: DataFrame) -> DataFrame:
-    """Stretches (row, gram, content, start, size) of all texts."""
+    """Stretches (row, gram, content, start, size, place of the gram) of all texts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,14 +105,14 @@ def find_stretches(rows: DataFrame) -> DataFrame:
                     n += 1
                 ends = np.cumsum([len(p[2]) for p in parts[:n]])
                 starts = ends - [len(p[2]) for p in parts[:n]]
-                first, size, gram, content = stretches(np.frombuffer(b"".join([p[2] for p in parts[:n]]), np.uint8), starts, ends)
+                first, size, place, gram, content = stretches(np.frombuffer(b"".join([p[2] for p in parts[:n]]), np.uint8), starts, ends)
                 text = np.searchsorted(starts, first, "right") - 1
                 row, base = np.array([p[0] for p in parts[:n]], np.int64), np.array([p[1] for p in parts[:n]], np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[text], gram, content, first - starts[text] + base[text], size)],
-                                                 names=["row", "gram", "content", "start", "size"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[text], gram, content, first - starts[text] + base[text], size, place)],
+                                                 names=["row", "gram", "content", "start", "size", "place"])
                 parts = parts[n:]
 
-    return rows.mapInArrow(find, "row long, gram long, content long, start long, size long")
+    return rows.mapInArrow(find, "row long, gram long, content long, start long, size long, place long")
 
 
 class RunIndex:
@@ -210,17 +211,28 @@ class RunIndex:
 
 
 def cut_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of wanted stretches (row, start, size, gram, content, kinds)."""
-    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "size", "gram", "content", "kinds")).alias("cuts"))
+    """The bytes of wanted stretches (row, start, size, place, gram, content, kinds)."""
+    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "size", "place", "gram", "content", "kinds")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, cuts in zip(_texts(batch), batch["cuts"].to_pylist()):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([c[k] for c in cuts], pa.int64()) for k in ("gram", "content", "kinds")]
-                    + [pa.array([text[c["start"]:c["start"] + c["size"]] for c in cuts], pa.binary())], names=["gram", "content", "kinds", "bytes"])
+                    [pa.array([c[k] for c in cuts], pa.int64()) for k in ("gram", "content", "kinds", "place")]
+                    + [pa.array([text[c["start"]:c["start"] + c["size"]] for c in cuts], pa.binary())], names=["gram", "content", "kinds", "place", "bytes"])
 
-    return rows.join(lists, "row").select("text", "cuts").mapInArrow(cut, "gram long, content long, kinds long, bytes binary")
+    return rows.join(lists, "row").select("text", "cuts").mapInArrow(cut, "gram long, content long, kinds long, place long, bytes binary")
+
+
+def alike(pieces: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, bytes]]:
+    """The stretches (gram, content, place, bytes) of one gram that can share a window with another.
+
+    A window with the gram has at least half of its other bytes on one side of it, so these must agree.
+    """
+    half = (LENGTH - GRAM) // 2
+    sides = [(data[max(0, at - half):at], data[at + GRAM:at + GRAM + half]) for _, _, at, data in pieces]
+    left, right = (Counter([s[i] for s in sides if len(s[i]) == half]) for i in (0, 1))
+    return [(gram, content, data) for (gram, content, _, data), (a, b) in zip(pieces, sides) if left[a] > 1 or right[b] > 1]
 
 
 def match_indexed(pieces: DataFrame) -> DataFrame:
@@ -228,6 +240,7 @@ def match_indexed(pieces: DataFrame) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, bytes]] = []
+        group: list[tuple[int, int, int, bytes]] = []
         used = 0
 
         def found() -> pa.RecordBatch:
@@ -236,16 +249,21 @@ def match_indexed(pieces: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["gram", "content", "low", "high"])
 
         for batch in batches:
-            for gram, content, data in zip(*[batch[c].to_pylist() for c in ("gram", "content", "bytes")]):
-                if used >= CHUNK and held[-1][0] != gram:
-                    yield found()
-                    held, used = [], 0
-                held.append((gram, content, data))
-                used += len(data)
+            for piece in zip(*[batch[c].to_pylist() for c in ("gram", "content", "place", "bytes")]):
+                if group and group[-1][0] != piece[0]:
+                    new = alike(group)
+                    held += new
+                    used += sum([len(x[2]) for x in new])
+                    group = []
+                    if used >= CHUNK:
+                        yield found()
+                        held, used = [], 0
+                group.append(piece)
+        held += alike(group)
         if held:
             yield found()
 
-    return (pieces.repartition("gram").sortWithinPartitions("gram").select("gram", "content", "bytes")
+    return (pieces.repartition("gram").sortWithinPartitions("gram").select("gram", "content", "place", "bytes")
             .mapInArrow(match, "gram long, content long, low long, high long"))
 
 
@@ -274,7 +292,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = find_stretches(rows)
     again = found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
     shared = write_and_read(found.join(again, "gram"), new_area(spark, "shared-stretches"))
-    kinds = shared.groupBy("gram", "content", "size").agg(F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("first"))
+    kinds = shared.groupBy("gram", "content", "size").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "place")).alias("first"))
     kinds = write_and_read(kinds, new_area(spark, "stretch-kinds"))
     several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).filter("kinds > 1")
     pieces = cut_out(rows, kinds.join(several, "gram").select("first.*", "size", "gram", "content", "kinds"))
