@@ -61,13 +61,13 @@ def _endpoint_depths(ranges: DataFrame) -> DataFrame:
 def _range_max(values: DataFrame, queries: DataFrame, levels: int, n_values: int) -> DataFrame:
     """max(depth[i] for lo_idx <= i <= hi_idx) per query row, from a sparse table.
 
-    Level k holds the maximum over 2^k consecutive values. All levels come
-    from one window pass over the value table (same order, different frames);
-    a query then needs two equi-joins on (level, index).
+    Level k holds the maximum over 2^k consecutive values: of two neighbours on the level below, so
+    each level is one linear pass; a query then needs two equi-joins on (level, index).
     """
     w = Window.orderBy("idx")
-    wide = values.select("idx", *[F.max("depth").over(w.rowsBetween(0, (1 << k) - 1)).alias(f"m{k}")
-                                  for k in range(levels + 1)])
+    wide = values.select("idx", F.col("depth").alias("m0"))
+    for k in range(levels):
+        wide = wide.withColumn(f"m{k + 1}", F.greatest(f"m{k}", F.lead(f"m{k}", 1 << k).over(w)))
     cells = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"m{k}").alias("m")) for k in range(levels + 1)]))
     table = (wide.select("idx", cells.alias("t"))
              .where(F.col("idx") + F.expr("shiftleft(1L, t.k)") - 1 <= n_values - 1)
@@ -83,7 +83,7 @@ def _range_max(values: DataFrame, queries: DataFrame, levels: int, n_values: int
     return q.join(t1, ["k", "lo_idx"]).join(t2, ["k", "idx2"]).withColumn("max_depth", F.greatest("m_left", "m_right"))
 
 
-def clustering_report(df: DataFrame, block: Sequence[Column], key: str, max_levels: int = 40) -> DataFrame:
+def clustering_report(df: DataFrame, block: Sequence[Column], key: str) -> DataFrame:
     """Block count, constant blocks, average overlaps and average depth of ``key`` over blocks.
 
     Blocks with the same range are counted once with a multiplicity, so the
@@ -101,7 +101,7 @@ def clustering_report(df: DataFrame, block: Sequence[Column], key: str, max_leve
     overlaps = F.col("total_n") - F.col("ends_before") - (F.col("total_n") - F.col("starts_upto")) - 1
     r = r.withColumn("overlaps", overlaps)
     n_values = vals.count()
-    r = _range_max(vals, r, max(0, min(max_levels, int(n_values).bit_length() - 1)), n_values)
+    r = _range_max(vals, r, max(0, int(n_values).bit_length() - 1), n_values)
     return r.agg(F.sum("n").alias("total_blocks"),
                  F.sum(F.when(F.col("lo") == F.col("hi"), F.col("n")).otherwise(0)).alias("constant_blocks"),
                  (F.sum(F.col("overlaps") * F.col("n")) / F.sum("n")).alias("average_overlaps"),

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from wharf.functions.dates import file_date
 from wharf.functions.text import email_tokens, list_tokens, normalized_email
 from wharf.operators.relational import latest_row, literal_table, or_join
-from wharf.sources.tables import read_table
+from wharf.sources.storage import drop_partitions, file_marks, partition_values
+from wharf.sources.tables import read_table, table_path as path_of
 from wharf.sources.workspace import new_area, write_and_read
 
 SEGMENT_COLUMNS = ["feed_date", "segment", "up_id"]
@@ -68,22 +69,24 @@ def daily_counts(segments: DataFrame) -> DataFrame:
     return segments.groupBy("segment", "feed_date").agg(F.count(F.lit(1)).alias("people"))
 
 
-_SEGMENT_TABLES: dict[tuple[int, str], str] = {}
+_SEGMENT_TABLES: dict[tuple[int, str], tuple[str, str]] = {}
 
 
 def segment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The segment table for a folder of inputs, built and written once per session.
+    """The segment table for a folder of inputs, built and written once per session and state of its inputs.
 
-    Later questions read the written table, so date filters prune partitions.
+    Later questions read the written table, so date filters prune partitions. New or replaced
+    input files lead to a new table.
     """
     key = (id(spark), tables_dir)
-    path = _SEGMENT_TABLES.get(key)
-    if path is None:
+    marks = file_marks(spark, path_of(tables_dir, "intent_feed"), path_of(tables_dir, "id_map"))
+    built, path = _SEGMENT_TABLES.get(key, ("", ""))
+    if built != marks:
         path = new_area(spark, "segments")
         feed = read_table(spark, tables_dir, "intent_feed", ["file_name", "sha256_lc_hem", "topic"])
         id_map = read_table(spark, tables_dir, "id_map")
         write_segments(build_segments(feed, id_map), path)
-        _SEGMENT_TABLES[key] = path
+        _SEGMENT_TABLES[key] = marks, path
     return spark.read.parquet(path).select(*SEGMENT_COLUMNS)
 
 
@@ -328,8 +331,6 @@ def purge_expired(spark: SparkSession, table_path: str, run_date: dt.date, days:
     Rows per expired date come from a scan pruned to those partitions; then the
     folders are removed. A second run on the same date finds nothing to remove.
     """
-    from wharf.sources.storage import drop_partitions, partition_values
-
     cutoff = expired_dates(run_date, days)
     table = spark.read.parquet(table_path)
     deleted = (table.where(F.col("feed_date") < F.lit(cutoff)).groupBy("feed_date")
@@ -352,13 +353,18 @@ def backfill_dates(spark: SparkSession, feed: DataFrame, id_map: DataFrame, tabl
     """Rebuild only the given days from their own feed files and overwrite just those partitions.
 
     Dynamic partition overwrite replaces the rebuilt days and leaves every other
-    partition folder untouched. Returns the rebuilt rows.
+    partition folder untouched; a day whose files hold no rows any more ends up empty. Returns the rebuilt rows.
     """
     days = [F.lit(d) for d in dates]
     day_files = feed.where(file_date("file_name").isin(*days))
     rebuilt = build_segments(day_files, id_map).where(F.col("feed_date").isin(*days))
+    rebuilt = write_and_read(rebuilt, new_area(spark, "rebuilt_days"))
+    filled = {r[0] for r in rebuilt.select("feed_date").distinct().collect()}
     (rebuilt.repartitionByRange(*SEGMENT_COLUMNS).sortWithinPartitions(*SEGMENT_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_date").parquet(table_path))
+    stale = {d.isoformat() for d in dates if d not in filled} & set(partition_values(spark, table_path, "feed_date"))
+    if stale:
+        drop_partitions(spark, table_path, "feed_date", sorted(stale))
     return spark.read.parquet(table_path).where(F.col("feed_date").isin(*days)).select(*SEGMENT_COLUMNS)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,9 +93,10 @@ def date_shift(df: DataFrame, role: str, salt: str, date_cols=("dob", "service_s
     return df.withColumns(shifted).withColumn("is_shifted", sensitive)
 
 
-def run_patient_date_shift(spark: SparkSession, tables_dir: str, salt: str = "wharf-default-salt") -> DataFrame:
+def run_patient_date_shift(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
+    """Shifted dates as an analyst sees them. Without a secret ``salt`` a random one holds for this run alone."""
     df = patients(spark, tables_dir).select("patient_id", "diagnosis", "dob", "service_start_date", "service_end_date")
-    return date_shift(df, "ANALYST", salt).select("patient_id", "is_shifted", "dob", "service_start_date", "service_end_date")
+    return date_shift(df, "ANALYST", salt or secrets.token_hex(32)).select("patient_id", "is_shifted", "dob", "service_start_date", "service_end_date")
 
 
 def run_patient_row_policy(spark: SparkSession, tables_dir: str) -> DataFrame:

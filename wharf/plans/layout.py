@@ -154,8 +154,12 @@ def run_hash_lookup_index(spark: SparkSession, tables_dir: str, out_path: str |
 
 
 def row_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Bernoulli sample: each row kept independently; repeatable for a seed and input layout."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keeps each row of a Parquet table independently, by a seeded hash of its file and its place there.
+
+    However the scan is split, the same seed keeps the same rows.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000))
 
 
 def run_people_row_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -213,16 +217,14 @@ def run_feed_redelivery_check(spark: SparkSession, tables_dir: str) -> DataFrame
     return redelivery_check(feed(spark, tables_dir, FEED_COLUMNS))
 
 
-def external_feed(rows: DataFrame, day: dt.date | None = None, prefix: str = "topics/d_") -> DataFrame:
+def external_feed(rows: DataFrame, day: dt.date | None = None) -> DataFrame:
     """The feed as an external table: every delivered row with its source file and a date from the path.
 
-    A date filter becomes a file-name prefix filter, which Parquet statistics
-    and file-level partitioning can prune; nothing is deduplicated.
+    The date alone decides, whatever folder a file lies in; nothing is deduplicated.
     """
     out = rows.withColumn("feed_date", file_date("file_name"))
     if day is not None:
-        out = out.where(F.col("file_name").startswith(prefix + day.strftime("%Y%m%d"))
-                        & (F.col("feed_date") == F.lit(day)))
+        out = out.where(F.col("feed_date") == F.lit(day))
     return out
 
 

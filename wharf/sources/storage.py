@@ -12,6 +12,29 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def file_marks(spark: SparkSession, *paths: str) -> str:
+    """Name, size and modification time of every file under the paths: changes whenever a file does."""
+    out = []
+    for path in paths:
+        fs, root = _fs(spark, path)
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            f = files.next()
+            out.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return "\n".join(sorted(out))
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it doesn't exist."""
+    fs, root = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, folder = _fs(spark, path)
+    fs.mkdirs(folder)
+
+
 def partition_values(spark: SparkSession, table_path: str, column: str) -> list[str]:
     """Values of one partition column, read from folder names (no data is scanned)."""
     fs, root = _fs(spark, table_path)

@@ -8,11 +8,14 @@ the inputs seen so far.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.operators.changes import last_change
 from wharf.plans.audience import SEGMENT_COLUMNS, build_segments, daily_counts, latest_profiles
+from wharf.sources.storage import file_marks
 from wharf.streaming.tables import GrowingTable, VersionedTable
 
 CUSTOMER_DOMAIN_SCHEMA = ("customer_id bigint, domain string, present boolean, update_time timestamp_ntz, "
@@ -89,7 +92,7 @@ class AudienceProfileJoin:
     """Segment rows joined to each person's current profile, kept current as both inputs grow.
 
     A refresh rejoins only up_ids touched by new segment rows or by a newer
-    profile; rows of removed segment keys are dropped. Without removals the
+    profile; rows of removed segment keys or people are dropped. Without removals the
     segment table only grows, so new segment rows are appended; likewise the
     joined table takes only the new rows when no profile changed.
     """
@@ -100,18 +103,22 @@ class AudienceProfileJoin:
         self.joined = GrowingTable(spark, f"{root}/joined", JOIN_SCHEMA)
 
     def refresh(self, version: int, new_segments: DataFrame | None = None, new_people: DataFrame | None = None,
-                removed_segments: DataFrame | None = None) -> None:
+                removed_segments: DataFrame | None = None, removed_people: DataFrame | None = None) -> None:
         spark = self.segments.spark
         segs = self.segments.read_before(version)
         profs = self.profiles.read_before(version)
         joined = self.joined.read_before(version)
         empty_seg = spark.createDataFrame([], SEGMENT_SCHEMA)
         added = (new_segments if new_segments is not None else empty_seg).select(*SEGMENT_COLUMNS).distinct()
-        added = added.join(segs, SEGMENT_COLUMNS, "left_anti")
         removed = (removed_segments if removed_segments is not None else empty_seg).select(*SEGMENT_COLUMNS)
         grows = removed_segments is None
         segs_new = segs if grows else segs.join(removed, SEGMENT_COLUMNS, "left_anti")
+        # a row that is removed and added in one refresh stays
+        added = added.join(segs_new, SEGMENT_COLUMNS, "left_anti")
         segs_new = segs_new.unionByName(added)
+        if removed_people is not None:
+            gone = removed_people.select("up_id").distinct()
+            profs, joined = (df.join(gone, "up_id", "left_anti") for df in (profs, joined))
         if new_people is not None:
             incoming = latest_profiles(new_people.select("up_id", "personal_state", "age_range", "last_updated"))
             cand = profs.unionByName(incoming)
@@ -133,9 +140,9 @@ class AudienceProfileJoin:
             self.segments.append(added, version)
         else:
             self.segments.write_base(segs_new, version)
-        if new_people is not None:
+        if new_people is not None or removed_people is not None:
             self.profiles.write(profs_new, version)
-        if grows and new_people is None:
+        if grows and new_people is None and removed_people is None:
             self.joined.append(redo, version)
         else:
             self.joined.write_base(keep.unionByName(redo), version)
@@ -166,11 +173,10 @@ class SegmentCountChain:
 
     @staticmethod
     def _mark(id_map: DataFrame) -> str:
-        """Identity of the map's content: its file list when it is read from files, else a content hash."""
+        """Identity of the map's content: names, sizes and times of the files it is read from, else a content hash."""
         files = id_map.inputFiles()
         if files:
-            import hashlib
-            return "files:" + hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+            return "files:" + hashlib.sha256(file_marks(id_map.sparkSession, *files).encode()).hexdigest()
         fp = F.sum(F.xxhash64("sha256_lc_hem", F.array_join(F.coalesce("up_ids", F.array()), "\u0001")).cast("decimal(38,0)"))
         return "rows:" + str(id_map.agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), fp.cast("string"))).first()[0])
 

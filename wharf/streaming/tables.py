@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.sources.storage import child_folders, make_folder
+
 
 # Files a stream takes per micro-batch: a backlog after downtime is worked off
 # in bounded batches, and a day of many small files is not one batch per file.
@@ -48,7 +50,10 @@ class BatchTable:
 
 
 class VersionedTable:
-    """A table rewritten once per batch as version ``v=<batch_id>``; readers take the latest."""
+    """A table rewritten once per batch as version ``v=<batch_id>``; readers take the latest.
+
+    Each version leaves an empty folder ``_versions/<batch_id>``, so that a version without rows counts after a restart, too.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
@@ -57,12 +62,7 @@ class VersionedTable:
     def versions(self) -> list[int]:
         """Versions on storage; listed once, then kept up to date by this object's own writes."""
         if self._known is None:
-            try:
-                df = self.spark.read.parquet(self.path)
-                # partition values come from folder names; this reads no data files
-                self._known = sorted(int(r[0]) for r in df.select("v").distinct().collect())
-            except AnalysisException:
-                self._known = []
+            self._known = sorted(map(int, child_folders(self.spark, f"{self.path}/_versions")))
         return list(self._known)
 
     def read_before(self, batch_id: int) -> DataFrame:
@@ -78,6 +78,7 @@ class VersionedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn("v", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(self.path))
+        make_folder(self.spark, f"{self.path}/_versions/{batch_id}")
         known = self.versions()
         if batch_id not in known:
             self._known = sorted(known + [batch_id])
