@@ -23,6 +23,8 @@ from wharf.sources.workspace import new_area, write_and_read
 MIN_SITES = 10
 #: ... if it has at least this many different pairs of neighbours per occurrence.
 MIN_VARIETY = 0.5
+#: The most common lines, of which there are HOT, are dealt to PARTS tasks each; every other line is under 1/HOT of all.
+HOT, PARTS = 1000, 256
 #: Estimates this close to a threshold are replaced by exact counts; the sketches' standard error is 1.6%.
 NEAR = 0.1
 
@@ -35,11 +37,24 @@ def _hashes(text: Column) -> Column:
     return F.filter(each, lambda x: x["h"].isNotNull())
 
 
+def _occurrences(lines: DataFrame, counted: DataFrame, hot: DataFrame) -> DataFrame:
+    """The lines that are in ``counted``, with their ``n``. A hot line meets a copy of its count in each of PARTS parts."""
+    hot = F.broadcast(hot.select("h", F.lit(True).alias("hot")))
+    split = lambda parts: F.when(F.col("hot"), parts)
+    dealt = lines.join(hot, "h", "left").withColumn("part", F.coalesce(split(F.pmod("row", F.lit(PARTS)).cast("int")), F.lit(0)))
+    copies = counted.join(hot, "h", "left").select(
+        "h", "n", F.explode(F.coalesce(split(F.sequence(F.lit(0), F.lit(PARTS - 1))), F.array(F.lit(0)))).alias("part"))
+    return dealt.join(copies, ["h", "part"]).select("h", "n", "site", "around")
+
+
 def spread_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """Hashes ``h`` of the lines that are boilerplate in these documents."""
-    lines = docs.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.inline(_hashes(F.col("text"))))
+    lines = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+                        F.inline(_hashes(F.col("text"))))
     often = lines.groupBy("h").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_SITES)
-    sketched = lines.join(often, "h").groupBy("h", "n").agg(F.hll_sketch_agg("site").alias("site"), F.hll_sketch_agg("around").alias("around"))
+    often = write_and_read(often, new_area(docs.sparkSession, "line-counts"))
+    hot = often.orderBy(F.desc("n"), "h").limit(HOT)
+    sketched = _occurrences(lines, often, hot).groupBy("h", "n").agg(F.hll_sketch_agg("site").alias("site"), F.hll_sketch_agg("around").alias("around"))
     counted = sketched.select("h", "n", F.hll_sketch_estimate("site").alias("sites"), F.hll_sketch_estimate("around").alias("around"))
     counted = write_and_read(counted.filter(F.col("sites") >= (1 - NEAR) * MIN_SITES), new_area(docs.sparkSession, "line-spread"))
 
@@ -47,7 +62,7 @@ def spread_lines(docs: DataFrame, site: str = "source") -> DataFrame:
         return (F.col("sites") >= (1 + slack) * MIN_SITES) & (F.col("around") >= (1 + slack) * MIN_VARIETY * F.col("n"))
 
     near = counted.filter(beyond(-NEAR) & ~beyond(NEAR)).select("h", "n")
-    exact = lines.join(near, "h").groupBy("h", "n").agg(F.countDistinct("site").alias("sites"), F.countDistinct("around").alias("around"))
+    exact = _occurrences(lines, near, hot).groupBy("h", "n").agg(F.countDistinct("site").alias("sites"), F.countDistinct("around").alias("around"))
     return counted.filter(beyond(NEAR)).select("h").unionByName(exact.filter(beyond(0)).select("h"))
 
 
