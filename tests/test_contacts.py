@@ -155,3 +155,28 @@ def test_merge_rejects_repeated_source_keys(spark):
     out = merge(target, source, ["id"], [MergeClause("update", None, {"v": F.col("s.v")})], [])
     with pytest.raises(Exception):
         out.collect()
+
+
+def test_tables_take_batches(spark, scratch):
+    """Batches in any order, one of them twice, leave the same tables as all changes at once."""
+    data = random_feed(11, 120, 8)
+    whole = C.dedupe_changes(spark.createDataFrame(data, SCHEMA))
+    jobs = {"customers": C.merge_into_customers, "scd2": lambda c, p: C.merge_into_history(c, p, C.scd2_history),
+            "versions": lambda c, p: C.merge_into_history(c, p, C.versioned_rows)}
+    for name, job in jobs.items():
+        for batch in (data[:70], data[70:], data[:70]):
+            got = job(C.dedupe_changes(spark.createDataFrame(batch, SCHEMA)), f"{scratch}/{name}")
+        want = {"customers": lambda: C.upsert_merge(C.empty_customer_table(spark), whole), "scd2": lambda: C.scd2_history(whole),
+                "versions": lambda: C.versioned_rows(whole)}[name]()
+        assert srt(rows(got)) == srt(rows(want)), name
+
+
+def test_restores_in_a_row(spark, scratch):
+    data = random_feed(12, 120, 8)
+    changes = C.dedupe_changes(spark.createDataFrame(data, SCHEMA))
+    for day in (10, 20):
+        C.restore(changes, f"{scratch}/history", dt.datetime(2024, 3, day))
+        history = C.VersionedTable(spark, f"{scratch}/history", C.CHANGE_SCHEMA).latest()
+        assert history.count() == history.select("change_id").distinct().count()
+        now = {r.customer_id: tuple(r[a] for a in ATTRS) for r in C.state_at(changes.unionByName(history)).collect()}
+        assert now == {k: tuple(r[3:8]) for k, r in brute_state(data, dt.datetime(2024, 3, day)).items()}

@@ -89,7 +89,6 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str], matched: Sequ
     """
     cols = target.columns
     src_dupes = source.groupBy(*on).count().where(F.col("count") > 1)
-    guard = F.when(F.lit(True), F.lit(True))
     t = target.withColumn("_t", F.lit(True)).alias("t")
     s = source.withColumn("_s", F.lit(True)).alias("s")
     cond = None
@@ -129,5 +128,4 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str], matched: Sequ
     keep = (is_t & ~deleted) | (~is_t & (F.col("_n") >= 0))
     checked = F.when(F.col("_dup").isNotNull() & is_t,
                      F.raise_error(F.lit("merge: several source rows match one target row"))).otherwise(F.lit(True))
-    del guard
     return j.where(keep & checked).select(*out_cols)

@@ -9,6 +9,7 @@ delivered twice counts once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,14 @@ from wharf.operators.changes import MergeClause, compare_states, dedupe_changes,
 from wharf.operators.sequence import keyed_rank, next_in_sequence
 from wharf.sources.tables import read_table
 from wharf.sources.workspace import new_area, write_and_read
+from wharf.streaming.tables import BatchTable, VersionedTable
 
 ATTRS = ["first_name", "last_name", "email", "phone_number", "full_address"]
 ORDER = ["update_time", "change_id"]
+CHANGE_SCHEMA = ("change_id bigint, customer_id bigint, op string, first_name string, last_name string, email string, "
+                 "phone_number string, full_address string, update_time timestamp_ntz")
+STATE_SCHEMA = ("customer_id bigint, first_name string, last_name string, email string, phone_number string, "
+                "full_address string, updated_at timestamp_ntz, last_change_id bigint, is_deleted boolean")
 TABLE_COLUMNS = ["customer_id", *ATTRS, "updated_at", "last_change_id"]
 
 
@@ -35,9 +41,7 @@ def state_at(changes: DataFrame, point: dt.datetime | None = None) -> DataFrame:
 
 
 def empty_customer_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "customer_id bigint, first_name string, last_name string, email string, "
-                                     "phone_number string, full_address string, updated_at timestamp_ntz, "
-                                     "last_change_id bigint, is_deleted boolean")
+    return spark.createDataFrame([], STATE_SCHEMA)
 
 
 def upsert_merge(target: DataFrame, changes: DataFrame) -> DataFrame:
@@ -67,11 +71,37 @@ def visible(state: DataFrame) -> DataFrame:
     return state.where(~F.col("is_deleted")).select(*TABLE_COLUMNS)
 
 
+def merge_into_customers(changes: DataFrame, path: str) -> DataFrame:
+    """Merge a batch of changes into the customer table at ``path``, as its next version; returns the new state."""
+    table = VersionedTable(changes.sparkSession, path, STATE_SCHEMA)
+    table.write(upsert_merge(table.latest(), changes), table.next_version())
+    return table.latest()
+
+
 def run_contact_upsert_merge(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the whole feed into an (initially empty) customer table and write it."""
-    path = table_path or new_area(spark, "customers")
-    state = upsert_merge(empty_customer_table(spark), read_changes(spark, tables_dir))
-    return visible(write_and_read(state, path))
+    """Merge the whole feed into a customer table, a new one unless a path is given."""
+    return visible(merge_into_customers(read_changes(spark, tables_dir), table_path or new_area(spark, "customers")))
+
+
+def merge_into_history(changes: DataFrame, path: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep a table that ``derive`` makes of each customer's changes current as batches of them arrive.
+
+    New changes are appended to a log next to the table. Only customers that they touch are derived again, so
+    late changes find their place; the others' rows are carried over. Changes that came before have no effect.
+    """
+    spark = changes.sparkSession
+    log = BatchTable(spark, f"{path}/changes", CHANGE_SCHEMA)
+    schema = derive(spark.createDataFrame([], CHANGE_SCHEMA)).schema
+    table = VersionedTable(spark, f"{path}/table", ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in schema))
+    version = table.next_version()
+    columns = log.before(version).columns
+    new = dedupe_changes(changes).join(log.before(version).select("change_id"), "change_id", "left_anti")
+    log.write(new.select(*columns), version)
+    touched = log.only(version).select("customer_id").distinct()
+    again = log.before(version + 1).join(touched, "customer_id", "left_semi")
+    others = table.latest().join(touched, "customer_id", "left_anti")
+    table.write(others.unionByName(derive(again)), version)
+    return table.latest()
 
 
 def scd2_history(changes: DataFrame) -> DataFrame:
@@ -91,8 +121,9 @@ def scd2_history(changes: DataFrame) -> DataFrame:
         F.col("record_end_time").isNull().alias("is_current"))
 
 
-def run_contact_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scd2_history(read_changes(spark, tables_dir))
+def run_contact_scd2_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the whole feed into a type 2 history table, a new one unless a path is given."""
+    return merge_into_history(read_changes(spark, tables_dir), table_path or new_area(spark, "contact_scd2"), scd2_history)
 
 
 def versioned_rows(changes: DataFrame) -> DataFrame:
@@ -116,8 +147,9 @@ def versioned_rows(changes: DataFrame) -> DataFrame:
                     F.col("update_time").alias("rec_date"))
 
 
-def run_contact_versioned_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return versioned_rows(read_changes(spark, tables_dir))
+def run_contact_versioned_merge(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the whole feed into a versioned table, a new one unless a path is given."""
+    return merge_into_history(read_changes(spark, tables_dir), table_path or new_area(spark, "contact_versions"), versioned_rows)
 
 
 def snapshot(changes: DataFrame, point: dt.datetime | None) -> DataFrame:
@@ -185,17 +217,26 @@ def as_log_rows(compensating: DataFrame, after_change_id: int, restore_time: dt.
                                F.lit(restore_time).cast("timestamp_ntz").alias("update_time"))
 
 
-def run_contact_restore_snapshot(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
-    """Write the compensating changes as a new version of the history; return them."""
-    changes = read_changes(spark, tables_dir)
-    comp = write_and_read(restore_changes(changes, dt.datetime(2024, 3, 15)),
-                          new_area(spark, "contact_restore"))
-    last_id = changes.agg(F.max("change_id")).first()[0] or 0
-    path = history_path or new_area(spark, "contact_history")
-    as_log_rows(comp, last_id, dt.datetime(2024, 3, 31)).write.mode("append").parquet(path + "/restore")
+def restore(changes: DataFrame, history_path: str, point: dt.datetime) -> DataFrame:
+    """Append the changes that take the customers back to ``point`` to the history; return them.
+
+    The current state is that after the feed's changes and all earlier restores at ``history_path``.
+    """
+    spark = changes.sparkSession
+    history = VersionedTable(spark, history_path, CHANGE_SCHEMA)
+    known = changes.unionByName(history.latest())
+    comp = write_and_read(restore_changes(known, point), new_area(spark, "contact_restore"))
+    last_id, last_time = known.agg(F.max("change_id"), F.max("update_time")).first()
+    new = as_log_rows(comp, last_id or 0, last_time or point)
+    history.write(history.latest().unionByName(new.select(*history.latest().columns)), history.next_version())
     return comp
 
 
+def run_contact_restore_snapshot(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Take the customers back to 15 March 2024; returns the compensating changes, which are kept as a new version of the history."""
+    return restore(read_changes(spark, tables_dir), history_path or new_area(spark, "contact_history"), dt.datetime(2024, 3, 15))
+
+
 def expire_history(changes: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Fold changes up to the cutoff into one BASELINE row per present customer; keep later changes."""
     c = F.lit(cutoff).cast("timestamp_ntz")

@@ -36,7 +36,9 @@ class BatchTable:
     def _read(self) -> DataFrame:
         try:
             return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], f"{self.schema}, batch_id bigint")
 
     def before(self, batch_id: int) -> DataFrame:
@@ -65,6 +67,9 @@ class VersionedTable:
             self._known = sorted(map(int, child_folders(self.spark, f"{self.path}/_versions")))
         return list(self._known)
 
+    def next_version(self) -> int:
+        return max(self.versions(), default=-1) + 1
+
     def read_before(self, batch_id: int) -> DataFrame:
         prior = [v for v in self.versions() if v < batch_id]
         if not prior:
