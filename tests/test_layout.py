@@ -105,3 +105,16 @@ def test_lookup_index_serves_all_rows(spark):
     idx = Y.build_lookup_index(df, "sha256_lc_hem")
     assert rows(idx) == [("h1", "f1", 2), ("h1", "f3", 1), ("h2", "f2", 1)]
     assert Y.lookup(idx, df, "sha256_lc_hem", "h1").count() == 3
+
+
+def test_samples_do_not_depend_on_storage(spark):
+    data = [(f"f{i % 60}" if i % 60 else None, i // 3) for i in range(6000)] + [("f1", 7)] * 400
+    first, again = (Y.sample_tables(spark.createDataFrame(part, "file_name string, line_no long").repartition(n), "file_name", 0.1, 5)
+                    for part, n in ((data, 3), (data[::-1], 8)))
+    got = rows(first)
+    assert got == rows(again)
+    by_row, by_file = ([r for r in got if r[0] == m] for m in ("ROW", "BLOCK"))
+    assert abs(len(by_row) - 640) < 4 * 24 and {r[3:] for r in by_row} == {(6400, 60)}
+    kept = {r[1] for r in by_file}
+    assert 0 < len(kept) < 16 and len(by_file) == sum(f in kept for f, _ in data)
+    assert {r[3:] for r in by_file} == {(len(by_file), len(kept))}

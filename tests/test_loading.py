@@ -128,3 +128,12 @@ def test_city_summary(spark, lines):
     out = rows(L.city_summary(L.parse_employees(lines)))
     assert out == [("Fairview", 2, 2, d("2016-02-29"), d("2016-02-29")), ("Glen", 1, 1, d("2021-01-02"), d("2021-01-02")),
                    ("Springfield", 2, 2, d("2017-04-13"), d("2017-04-13")), (None, 2, 2, d("2020-12-01"), d("2020-12-01"))]
+
+
+def test_bad_line_aborts_its_day_only(spark, lines):
+    path = new_area(spark, "abort")
+    got = rows(L.load_or_abort(L.parse_employees(lines), path))
+    assert got == [(d("2024-03-01"), 1, 3, 3, "LOADED", None, None, None),
+                   (d("2024-03-02"), 1, 6, 0, "LOAD_FAILED", "stage/employees/b.csv.gz", 1, "BAD_DATE"),
+                   (d("2024-03-03"), 1, 3, 3, "LOADED", None, None, None)]
+    assert {r[0] for r in rows(spark.read.parquet(path))} == {"stage/employees/a.csv", "stage/employees/copy_a.csv"}

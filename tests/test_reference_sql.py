@@ -13,6 +13,7 @@ from wharf.plans import exports as E
 from wharf.plans import governance as G
 from wharf.plans import layout as Y
 from wharf.plans import loading as D
+from wharf.plans import sales as S
 from wharf.plans import usage as U
 
 CASES = [
@@ -24,6 +25,10 @@ CASES = [
     (A.run_person_topic_profile, A.PERSON_TOPIC_PROFILE_SQL),
     (A.run_people_latest_profile, A.LATEST_PROFILE_SQL),
     (A.run_audience_size, A.AUDIENCE_SIZE_SQL),
+    (A.run_audience_overlap_size, A.OVERLAP_SIZE_SQL),
+    (A.run_audience_upload_export, A.UPLOADED_AUDIENCE_SQL),
+    (S.run_lineitem_point_lookup, S.ORDER_LINES_SQL),
+    (S.run_pricing_summary, S.PRICING_SUMMARY_SQL),
     (A.run_audience_export_page, A.AUDIENCE_PAGE_SQL),
     (A.run_contact_email_match, A.EMAIL_MATCH_SQL),
     (A.run_ip_identity_bridge, A.IDENTITY_BRIDGE_SQL),

@@ -190,6 +190,46 @@ def run_audience_size(spark: SparkSession, tables_dir: str) -> DataFrame:
                          dt.date(2024, 3, 8), dt.date(2024, 3, 14), ("CA", "TX"), "25-34")
 
 
+def overlap_size(segments: DataFrame, people: DataFrame, wanted: Sequence[str], after: dt.date) -> DataFrame:
+    """People per day whose segments of that day share at least one with ``wanted``.
+
+    A shared segment is a row of the segment table, so nobody's list needs to be gathered.
+    """
+    hits = segments.where((F.col("feed_date") > F.lit(after)) & F.col("segment").isin(*wanted)).select("feed_date", "up_id").distinct()
+    return hits.join(people.select("up_id"), "up_id", "left_semi").groupBy("feed_date").agg(F.count("*").alias("matched_people"))
+
+
+def run_audience_overlap_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overlap_size(segment_table(spark, tables_dir), read_table(spark, tables_dir, "people", ["up_id"]), DEFAULT_SEGMENTS, dt.date(2024, 3, 8))
+
+
+OVERLAP_SIZE_SQL = """
+SELECT CAST(strptime(substr(f.file_name, 10, 8), '%Y%m%d') AS DATE) AS feed_date, COUNT(DISTINCT m.up_id) AS matched_people
+FROM intent_feed f JOIN (SELECT sha256_lc_hem, unnest(up_ids) AS up_id FROM id_map) m USING (sha256_lc_hem)
+WHERE f.topic IN ('Insurance / Auto Shoppers', 'Travel / Planners', 'Pets / Renewals')
+  AND substr(f.file_name, 10, 8) > '20240308' AND m.up_id IN (SELECT up_id FROM people)
+GROUP BY 1
+"""
+
+
+def uploaded_audience(ids: DataFrame, people: DataFrame) -> DataFrame:
+    """The latest profile of every person on a list of ``up_id``; repeated and unknown ids add nothing."""
+    return latest_profiles(people.join(ids, "up_id", "left_semi")).select(*people.columns)
+
+
+def run_audience_upload_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full profiles of everyone that the identity map names."""
+    ids = read_table(spark, tables_dir, "id_map", ["up_ids"]).select(F.explode("up_ids").alias("up_id"))
+    return uploaded_audience(ids, read_table(spark, tables_dir, "people"))
+
+
+UPLOADED_AUDIENCE_SQL = """
+SELECT DISTINCT * FROM people
+WHERE up_id IN (SELECT unnest(up_ids) FROM id_map)
+QUALIFY row_number() OVER (PARTITION BY up_id ORDER BY last_updated DESC NULLS LAST) = 1
+"""
+
+
 def audience_page(segments: DataFrame, people: DataFrame, segment: str, start: dt.date, end: dt.date,
                   page: int, page_size: int) -> DataFrame:
     """One page of an audience's latest profiles, ordered by up_id, with 1-based positions.

@@ -181,6 +181,30 @@ def run_feed_block_sample(spark: SparkSession, tables_dir: str, seed: int = 42)
     return block_sample(rows, "file_name", 0.10, seed)
 
 
+def sample_tables(rows: DataFrame, unit: str, fraction: float, seed: int) -> DataFrame:
+    """A sample of rows and one of whole files, written as new tables; returns both with the rows and files read for them.
+
+    Rows are chosen by their content and, among copies, their number, so the same rows give the same sample however they are stored.
+    """
+    spark = rows.sparkSession
+    stored = write_and_read(rows.withColumn("stored_as", F.concat(F.lit("f"), F.coalesce(unit, F.lit("")))).repartition("stored_as"),
+                            new_area(spark, "by_file"), ["stored_as"])
+    copies = stored.groupBy(*rows.columns).agg(F.count("*").alias("n")).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
+    by_row = write_and_read(copies.where(sample_uniform(seed, *map(F.col, rows.columns), F.col("copy")) < fraction).select(*rows.columns),
+                            new_area(spark, "row_sample"))
+    by_file = write_and_read(block_sample(stored, "stored_as", fraction, seed), new_area(spark, "block_sample"))
+
+    def with_read(sample: DataFrame, method: str, read: DataFrame) -> DataFrame:
+        n, files = read.agg(F.count("*"), F.count_distinct("stored_as")).first()
+        return sample.select(F.lit(method).alias("method"), *rows.columns, F.lit(n).cast("long").alias("rows_read"), F.lit(files).cast("long").alias("files_read"))
+
+    return with_read(by_row, "ROW", stored).unionByName(with_read(by_file, "BLOCK", by_file))
+
+
+def run_sample_into_table(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    return sample_tables(feed(spark, tables_dir, FEED_COLUMNS), "file_name", 0.10, seed)
+
+
 def redelivery_check(rows: DataFrame) -> DataFrame:
     """Per file delivered more than once: are all deliveries the same bag of rows as the first?
 

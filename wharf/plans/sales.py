@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.plans.layout import build_lookup_index, lookup, write_lookup_index
+from wharf.sources.storage import partition_values
 from wharf.sources.tables import read_table
+from wharf.sources.workspace import new_area, write_and_read
 
 
 def pricing_summary(lineitem: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -37,3 +40,36 @@ FROM lineitem
 WHERE CAST(l_shipdate AS DATE) <= DATE '1998-09-02'
 GROUP BY l_returnflag, l_linestatus
 """
+
+
+def order_lines(lineitem: DataFrame, order: int) -> DataFrame:
+    """Lines of one order, found by a scan of a table with a file per ship month and through an index of its files.
+
+    Each line comes once per access path, with the files that the path reads.
+    """
+    spark = lineitem.sparkSession
+    month = F.coalesce(F.date_format("l_shipdate", "'m'yyyyMM"), F.lit("none"))
+    path = new_area(spark, "lineitem_months")
+    table = write_and_read(lineitem.withColumn("ship_month", month).repartition("ship_month"), path, ["ship_month"])
+    index = write_lookup_index(build_lookup_index(table, "l_orderkey", "ship_month"), "l_orderkey", new_area(spark, "order_index"))
+    total = len(partition_values(spark, path, "ship_month"))
+    listed = index.where(F.col("l_orderkey") == order).count()
+
+    def found(rows: DataFrame, access_path: str, files: int) -> DataFrame:
+        return rows.select(F.lit(access_path).alias("access_path"), *lineitem.columns, F.lit(total).cast("long").alias("files_total"),
+                           F.lit(files).cast("long").alias("files_read"))
+
+    return found(table.where(F.col("l_orderkey") == order), "SCAN", total).unionByName(
+        found(lookup(index, table, "l_orderkey", order, "ship_month"), "INDEX", listed))
+
+
+def run_lineitem_point_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_lines(read_table(spark, tables_dir, "lineitem"), 42)
+
+
+ORDER_LINES_SQL = """
+WITH t AS (SELECT *, strftime(l_shipdate, '%Y%m') AS m FROM lineitem),
+     n AS (SELECT COUNT(DISTINCT COALESCE(m, '')) AS files, COUNT(DISTINCT CASE WHEN l_orderkey = 42 THEN COALESCE(m, '') END) AS listed FROM t)
+SELECT p.access_path, t.* EXCLUDE (m), n.files, CASE p.access_path WHEN 'SCAN' THEN n.files ELSE n.listed END
+FROM t, n, (VALUES ('SCAN'), ('INDEX')) p(access_path) WHERE l_orderkey = 42
+"""
