@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows, ts
-from wharf.operators.profiling import clustering_report, fill_rate, key_cardinality
+from wharf.operators.profiling import clustering_report, depth_histogram, fill_rate, key_cardinality
+from wharf.operators.sequence import running_totals
 from wharf.plans import layout as Y
 
 
@@ -49,6 +50,31 @@ def test_clustering_report_matches_pairwise(spark, seed):
     assert got["average_overlaps"] == pytest.approx(ov) and got["average_depth"] == pytest.approx(dep)
 
 
+def test_depth_histogram(spark):
+    data = [(f"f{i}", v, None if i % 4 == 0 else v + i % 3) for i in range(40) for v in (1, 9)]
+    df = spark.createDataFrame(data, "file_name string, a bigint, b bigint")
+    got = {(r[0], r[1]): r[2] for r in depth_histogram(df, [F.col("file_name")], ["a", "b"]).collect()}
+    assert {k: n for k, n in got.items() if n} == {("a", "00064"): 40, ("b", "00000"): 10, ("b", "00032"): 30}
+    assert len(got) == 2 * 17 + 2
+
+
+def test_running_totals_over_ranges(spark):
+    df = spark.range(5000).select("id", (F.col("id") % 7).alias("w"))
+    got = rows(running_totals(df, ["id"], place=F.lit(1), total=F.col("w")))
+    total = 0
+    for i, (k, w, place, running) in enumerate(got):
+        total += w
+        assert (k, place, running) == (i, i + 1, total)
+
+
+@pytest.mark.parametrize("text", ["bcd", "d,ab", ",", "zz", None])
+def test_substring_lookup_equals_a_scan(spark, text):
+    data = [("aa1", "abcd,abce"), ("aa2", "x,,y"), ("bb1", None), (None, "bcd"), ("cc1", "abcd"), ("cc1", "abcd")]
+    got = Y.substring_lookup(spark.createDataFrame(data, "h string, l string"), "l", "h", text).collect()
+    assert sorted(map(str, [(r.h, r.l) for r in got])) == sorted(str(r) for r in data if text and r[1] and text in r[1])
+    assert all(r.files_total == 4 and len({str(x.h)[:2] for x in got}) <= r.files_read <= 4 for r in got)
+
+
 def test_all_overlapping_blocks(spark):
     df = spark.createDataFrame([(f"f{i}", 1, v) for i in range(7) for v in (1, 9)], "file_name string, line_no bigint, topic_id bigint")
     r = clustering_report(df, [F.col("file_name")], "topic_id").first()

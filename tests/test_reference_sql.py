@@ -58,6 +58,11 @@ CASES = [
     (Y.run_hash_lookup_index, Y.HASH_INDEX_SQL),
     (Y.run_customer_segment_clustering_depth, Y.CUSTOMER_SEGMENT_DEPTH_SQL),
     (D.run_stage_file_manifest, D.STAGE_MANIFEST_SQL),
+    (Y.run_part_pruning_by_key_type, Y.PART_PRUNING_SQL),
+    (A.run_pixel_visitor_merge, A.VISITORS_SQL),
+    (A.run_visit_address_resolution, A.ADDRESS_PERSONS_SQL),
+    (A.run_people_contact_standardize, A.STANDARD_CONTACTS_SQL),
+    (U.run_warehouse_load_history, U.LOAD_HISTORY_SQL),
 ]
 
 
@@ -90,3 +95,9 @@ def test_job_matches_reference_sql(spark, duck, job, sql):
     want = bag(duck.execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_substring_lookup_matches_reference_sql(spark, duck):
+    df = Y.run_hem_substring_lookup(spark, data_dir("sf0.01"))
+    got = bag(tuple(r) for r in df.drop("files_read").collect())
+    assert got and got == bag(duck.execute(Y.HASH_PIECE_SQL).fetchall())

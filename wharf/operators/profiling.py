@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wharf.operators.sequence import running_totals
+from wharf.sources.workspace import new_area, write_and_read
+
 
 def fill_rate(df: DataFrame) -> DataFrame:
     """Non-NULL count and share per column, in one aggregate; an empty table raises an error."""
@@ -46,66 +49,67 @@ def block_ranges(df: DataFrame, block: Sequence[Column], key: str) -> DataFrame:
 
 
 def _endpoint_depths(ranges: DataFrame) -> DataFrame:
-    """For every distinct endpoint value v: blocks with hi < v, blocks with lo <= v, and its dense index."""
-    ends = (ranges.select(F.col("lo").alias("v"), F.lit(1).alias("is_lo"), F.lit(0).alias("is_hi"), "n")
-            .unionByName(ranges.select(F.col("hi").alias("v"), F.lit(0).alias("is_lo"), F.lit(1).alias("is_hi"), "n"))
-            .groupBy("v").agg(F.sum(F.col("is_lo") * F.col("n")).alias("lo_n"), F.sum(F.col("is_hi") * F.col("n")).alias("hi_n")))
-    # one row per distinct endpoint value; the running sums walk that small table in order
-    w = Window.orderBy("v")
-    return (ends.withColumn("lo_le", F.sum("lo_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("hi_lt", F.coalesce(F.sum("hi_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("idx", F.row_number().over(w) - 1)
-            .withColumn("depth", F.col("lo_le") - F.col("hi_lt")))
-
-
-def _range_max(values: DataFrame, queries: DataFrame, levels: int, n_values: int) -> DataFrame:
-    """max(depth[i] for lo_idx <= i <= hi_idx) per query row, from a sparse table.
-
-    Level k holds the maximum over 2^k consecutive values: of two neighbours on the level below, so
-    each level is one linear pass; a query then needs two equi-joins on (level, index).
+    """For every distinct endpoint value v: blocks with hi < v, blocks with lo <= v, its depth and its dense index."""
+    ends = (ranges.select(F.col("lo").alias("v"), F.col("n").alias("lo_n"), F.lit(0).alias("hi_n"))
+            .unionByName(ranges.select(F.col("hi").alias("v"), F.lit(0).alias("lo_n"), F.col("n").alias("hi_n")))
+            .groupBy("v").agg(F.sum("lo_n").alias("lo_n"), F.sum("hi_n").alias("hi_n")))
+    summed = running_totals(ends, ["v"], lo_le=F.col("lo_n"), hi_le=F.col("hi_n"), place=F.lit(1))
+    hi_lt = F.col("hi_le") - F.col("hi_n")
+    return summed.select("v", "lo_le", hi_lt.alias("hi_lt"), (F.col("lo_le") - hi_lt).alias("depth"), (F.col("place") - 1).alias("idx"))
+
+
+def _greatest_depth(values: DataFrame, ranges: DataFrame, levels: int) -> DataFrame:
+    """Adds ``depth``, the greatest of values lo_idx to hi_idx, to each range.
+
+    Node j of level k holds the greatest of the 2^k values from j * 2^k on. At most two nodes
+    per level make up a range, so the work grows with the rows times the levels.
     """
-    w = Window.orderBy("idx")
-    wide = values.select("idx", F.col("depth").alias("m0"))
-    for k in range(levels):
-        wide = wide.withColumn(f"m{k + 1}", F.greatest(f"m{k}", F.lead(f"m{k}", 1 << k).over(w)))
-    cells = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"m{k}").alias("m")) for k in range(levels + 1)]))
-    table = (wide.select("idx", cells.alias("t"))
-             .where(F.col("idx") + F.expr("shiftleft(1L, t.k)") - 1 <= n_values - 1)
-             .select(F.col("t.k").alias("k"), "idx", F.col("t.m").alias("m")))
-    span = F.col("hi_idx") - F.col("lo_idx") + 1
-    # floor(log2(span)), corrected for floating-point error at powers of two
-    q = queries.withColumn("_span", span).withColumn("k", F.floor(F.log2("_span")).cast("int"))
-    q = q.withColumn("k", F.expr("CASE WHEN shiftleft(1L, k + 1) <= _span THEN k + 1 "
-                                 "WHEN shiftleft(1L, k) > _span THEN k - 1 ELSE k END"))
-    q = q.withColumn("idx2", F.col("hi_idx") - F.expr("shiftleft(1L, k)") + 1)
-    t1 = table.select(F.col("k"), F.col("idx").alias("lo_idx"), F.col("m").alias("m_left"))
-    t2 = table.select(F.col("k"), F.col("idx").alias("idx2"), F.col("m").alias("m_right"))
-    return q.join(t1, ["k", "lo_idx"]).join(t2, ["k", "idx2"]).withColumn("max_depth", F.greatest("m_left", "m_right"))
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("k")
+    nodes = values.select("idx", "depth", level).groupBy("k", F.expr("shiftright(idx, k)").alias("node")).agg(F.max("depth").alias("depth"))
+    ends = ranges.select("*", level).withColumns({"a": F.expr("shiftright(lo_idx + shiftleft(1L, k) - 1, k)"), "b": F.expr("shiftright(hi_idx + 1, k)")})
+    odd = F.array(F.when(F.col("a") % 2 == 1, F.col("a")), F.when(F.col("b") % 2 == 1, F.col("b") - 1))
+    parts = ends.where("a < b").withColumn("node", F.explode(F.array_compact(odd)))
+    return parts.join(nodes, ["k", "node"]).groupBy(*ranges.columns).agg(F.max("depth").alias("depth"))
 
 
-def clustering_report(df: DataFrame, block: Sequence[Column], key: str) -> DataFrame:
-    """Block count, constant blocks, average overlaps and average depth of ``key`` over blocks.
+def block_depths(df: DataFrame, block: Sequence[Column], key: str) -> DataFrame:
+    """Per distinct range (lo, hi) of ``key``: ``n`` blocks, the other blocks that each overlaps, and its depth.
 
-    Blocks with the same range are counted once with a multiplicity, so the
-    work grows with the number of distinct ranges and endpoint values.
+    The depth is the largest number of blocks that share a value of the range. Blocks without a
+    value overlap nothing and have depth 0.
     """
-    # one row per distinct range; checkpointed so the scan runs once for the count and the report
-    ranges = block_ranges(df, block, key).groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    vals = _endpoint_depths(ranges)
-    total = ranges.agg(F.sum("n").alias("total_n"))
+    spark = df.sparkSession
+    ranges = write_and_read(block_ranges(df, block, key).groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("n")), new_area(spark, "block_ranges"))
+    filled = ranges.where(F.col("lo").isNotNull())
+    vals = write_and_read(_endpoint_depths(filled), new_area(spark, "endpoints"))
     lo_side = vals.select(F.col("v").alias("lo"), F.col("idx").alias("lo_idx"), F.col("hi_lt").alias("ends_before"))
     hi_side = vals.select(F.col("v").alias("hi"), F.col("idx").alias("hi_idx"), F.col("lo_le").alias("starts_upto"))
-    r = ranges.join(lo_side, "lo").join(hi_side, "hi")
-    r = r.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-    # other blocks overlapping [lo, hi] = N - (ending before lo) - (starting after hi) - itself
-    overlaps = F.col("total_n") - F.col("ends_before") - (F.col("total_n") - F.col("starts_upto")) - 1
-    r = r.withColumn("overlaps", overlaps)
-    n_values = vals.count()
-    r = _range_max(vals, r, max(0, int(n_values).bit_length() - 1), n_values)
-    return r.agg(F.sum("n").alias("total_blocks"),
-                 F.sum(F.when(F.col("lo") == F.col("hi"), F.col("n")).otherwise(0)).alias("constant_blocks"),
-                 (F.sum(F.col("overlaps") * F.col("n")) / F.sum("n")).alias("average_overlaps"),
-                 (F.sum(F.col("max_depth") * F.col("n")) / F.sum("n")).alias("average_depth"))
+    placed = filled.join(lo_side, "lo").join(hi_side, "hi").select(
+        "lo", "hi", "n", "lo_idx", "hi_idx", (F.col("starts_upto") - F.col("ends_before") - 1).alias("overlaps"))
+    empty = ranges.where(F.col("lo").isNull()).select("lo", "hi", "n", F.lit(0).alias("overlaps"), F.lit(0).alias("depth"))
+    return _greatest_depth(vals, placed, vals.count().bit_length()).select("lo", "hi", "n", "overlaps", "depth").unionByName(empty)
+
+
+def clustering_report(df: DataFrame, block: Sequence[Column], key: str) -> DataFrame:
+    """Block count, constant blocks, average overlaps and average depth of ``key`` over blocks."""
+    return block_depths(df, block, key).agg(
+        F.sum("n").alias("total_blocks"),
+        F.sum(F.when(F.col("lo") == F.col("hi"), F.col("n")).otherwise(0)).alias("constant_blocks"),
+        (F.sum(F.col("overlaps") * F.col("n")) / F.sum("n")).alias("average_overlaps"),
+        (F.sum(F.col("depth") * F.col("n")) / F.sum("n")).alias("average_depth"))
+
+
+def depth_histogram(df: DataFrame, block: Sequence[Column], keys: Sequence[str]) -> DataFrame:
+    """Blocks per depth for each candidate key.
+
+    Depths up to 16 are buckets of their own and always appear; a greater one belongs to the next power of two.
+    """
+    depth = F.col("depth").cast("long")
+    bucket = F.when(depth <= 16, depth).otherwise(F.expr("shiftleft(1L, length(bin(CAST(depth AS BIGINT) - 1)))"))
+    out = df.sparkSession.range(17).select(F.explode(F.array(*map(F.lit, keys))).alias("key_column"), F.col("id").alias("bucket"), F.lit(0).alias("n"))
+    for key in keys:
+        out = out.unionByName(block_depths(df, block, key).select(F.lit(key).alias("key_column"), bucket.alias("bucket"), "n"))
+    return out.groupBy("key_column", F.format_string("%05d", "bucket").alias("depth_bucket")).agg(F.sum("n").alias("blocks"))
 
 
 def histogram(df: DataFrame, col: str, date_unit: str | None = None) -> DataFrame:

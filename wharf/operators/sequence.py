@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wharf.sources.workspace import new_area, write_and_read
+
 
 def keyed_rank(df: DataFrame, key: str | Sequence[str], order: Sequence[str], bucket: Column,
                name: str = "rank", weight: Column | None = None) -> DataFrame:
@@ -40,3 +42,20 @@ def next_in_sequence(ranked: DataFrame, key: str | Sequence[str], rank: str, col
     keys = [key] if isinstance(key, str) else list(key)
     nxt = ranked.select(*keys, (F.col(rank) - 1).alias(rank), *[F.col(c).alias(a) for a, c in columns.items()])
     return ranked.join(nxt, [*keys, rank], "left")
+
+
+def running_totals(df: DataFrame, order: Sequence[str | Column], **totals: Column) -> DataFrame:
+    """Adds running totals over a whole table, each row's own value included, in an order without ties.
+
+    The table is cut into ranges. Each is summed on its own and starts from the totals of those before it,
+    so no task sees the whole table.
+    """
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = write_and_read(ranged, new_area(df.sparkSession, "ranges"))
+    own = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per range
+    earlier = (ranged.groupBy("_range").agg(*[F.sum(c).alias(name) for name, c in totals.items()])
+               .select("_range", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_{name}") for name in totals]))
+    summed = ranged.select("*", *[F.sum(c).over(own).alias(name) for name, c in totals.items()])
+    return summed.join(F.broadcast(earlier), "_range").select(*df.columns, *[(F.col(name) + F.col(f"_{name}")).alias(name) for name in totals])

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wharf.functions.dates import file_date
+from wharf.functions.dates import browser_timestamp, file_date
 from wharf.functions.text import email_tokens, list_tokens, normalized_email
 from wharf.operators.relational import latest_row, literal_table, or_join
 from wharf.sources.storage import drop_partitions, file_marks, partition_values
@@ -291,7 +291,7 @@ def run_ip_identity_bridge(spark: SparkSession, tables_dir: str, out_path: str |
     people = read_table(spark, tables_dir, "people", ["up_id", "sha256_personal_email"])
     bridge = identity_bridge(dk, people, 0.5)
     path = out_path or new_area(spark, "ip_bridge")
-    return write_and_read(bridge.repartition("ip_address").sortWithinPartitions("ip_address"), path)
+    return write_and_read(bridge.repartitionByRange("ip_address", "up_id").sortWithinPartitions("ip_address", "up_id"), path)
 
 
 def address_hash_positions(device_keys: DataFrame, first_n: int | None) -> DataFrame:
@@ -339,13 +339,18 @@ def run_hem_list_membership_join(spark: SparkSession, tables_dir: str) -> DataFr
     return list_membership_join(dk, people)
 
 
-def resolve_visits(partner: DataFrame, people: DataFrame, visits: DataFrame) -> DataFrame:
-    """Visits resolved to people through partner cookies matched by e-mail or by hash."""
+def cookie_persons(partner: DataFrame, people: DataFrame) -> DataFrame:
+    """(up_id, partner_uid) of partner cookies matched to people by e-mail or by hash."""
     p = partner.select("partner_uid", normalized_email(F.col("email_address_1")).alias("p_email"),
                        F.col("sha256").alias("p_sha")).distinct()
     q = people.select("up_id", normalized_email(F.split_part(F.col("personal_emails"), F.lit(","), F.lit(1))).alias("q_email"),
                       F.col("sha256_personal_email").alias("q_sha")).distinct()
-    cookies = or_join(p, q, [("p_email", "q_email"), ("p_sha", "q_sha")], ["up_id", "partner_uid"])
+    return or_join(p, q, [("p_email", "q_email"), ("p_sha", "q_sha")], ["up_id", "partner_uid"])
+
+
+def resolve_visits(partner: DataFrame, people: DataFrame, visits: DataFrame) -> DataFrame:
+    """Visits resolved to people through partner cookies."""
+    cookies = cookie_persons(partner, people)
     v = visits.select(F.col("cookie_sync_id").alias("partner_uid"), "url",
                       F.col("created_at").alias("visit_created_at"), "path")
     return cookies.join(v, "partner_uid").select("up_id", "partner_uid", "url", "visit_created_at", "path").distinct()
@@ -359,6 +364,79 @@ def run_pixel_visit_resolution(spark: SparkSession, tables_dir: str, out_path: s
     return write_and_read(resolve_visits(partner, people, visits), path)
 
 
+CONTACT_COLUMNS = ["first_name", "last_name", "business_email", "personal_state"]
+VISITOR_COLUMNS = ["pixel_id", "up_id", "first_visit", "last_visit", "last_url"]
+
+
+def merge_visitors(earlier: DataFrame | None, visits: DataFrame, partner: DataFrame, people: DataFrame) -> DataFrame:
+    """The visitor table after a batch of visits: per pixel and person the first and latest visit, with the current profile.
+
+    Batches may come in any order and size, and more than once. Visits are summed up per cookie before they
+    meet people. Visits without a readable time are left out.
+    """
+    time = browser_timestamp(F.regexp_replace("created_at", '"', ""))["utc"]
+    seen = (visits.select("pixel_id", F.col("cookie_sync_id").alias("partner_uid"), "url", time.alias("at")).where(F.col("at").isNotNull())
+            .groupBy("pixel_id", "partner_uid").agg(F.min("at").alias("first_visit"), F.max(F.struct("at", "url")).alias("last")))
+    found = seen.join(cookie_persons(partner, people), "partner_uid").select(
+        "pixel_id", "up_id", "first_visit", F.col("last.at").alias("last_visit"), F.col("last.url").alias("last_url"))
+    if earlier is not None:
+        found = found.unionByName(earlier.select(*VISITOR_COLUMNS))
+    visitors = (found.groupBy("pixel_id", "up_id").agg(F.min("first_visit").alias("first_visit"), F.max(F.struct("last_visit", "last_url")).alias("last"))
+                .select("pixel_id", "up_id", "first_visit", "last.*"))
+    return visitors.join(latest_profiles(people, CONTACT_COLUMNS), "up_id", "left").select(*VISITOR_COLUMNS, *CONTACT_COLUMNS)
+
+
+def write_visitors(visitors: DataFrame, path: str) -> DataFrame:
+    """One table per pixel, in a folder of its own."""
+    folder = F.coalesce(F.concat(F.lit("p"), "pixel_id"), F.lit("none"))
+    stored = visitors.withColumn("pixel", folder).repartitionByRange("pixel", "up_id")
+    return write_and_read(stored, path, ["pixel"]).select(*visitors.columns)
+
+
+def run_pixel_visitor_merge(spark: SparkSession, tables_dir: str, earlier: DataFrame | None = None, out_path: str | None = None) -> DataFrame:
+    """Merge the visits into the tables of an earlier run, if there is one."""
+    visits = read_table(spark, tables_dir, "pixel_visits", ["pixel_id", "cookie_sync_id", "url", "created_at"])
+    partner = read_table(spark, tables_dir, "partner_feed", ["partner_uid", "email_address_1", "sha256"])
+    people = read_table(spark, tables_dir, "people", ["up_id", "personal_emails", "sha256_personal_email", "last_updated", *CONTACT_COLUMNS])
+    return write_visitors(merge_visitors(earlier, visits, partner, people), out_path or new_area(spark, "visitors"))
+
+
+def address_persons(visits: DataFrame, device_keys: DataFrame, people: DataFrame) -> DataFrame:
+    """Every visit address with its number of distinct visits and the profile of its most likely person, if it has one."""
+    counted = visits.distinct().groupBy("ip_address").agg(F.count(F.lit(1)).alias("visits"))
+    keys = (device_keys.join(counted, "ip_address", "left_semi").groupBy("ip_address", F.col("sha256_lc_hem").alias("token"))
+            .agg(F.max("distribution_percentage").alias("share")))
+    # the greatest share comes first, then the smallest id; unknown shares come last
+    rank = F.struct(F.col("share").isNull().alias("unknown"), (-F.col("share")).alias("less"), "up_id", "share")
+    best = keys.join(person_hashes(people), "token").groupBy("ip_address").agg(F.min(rank).alias("best")).select("ip_address", "best.up_id", "best.share")
+    known = best.join(latest_profiles(people, CONTACT_COLUMNS), "up_id")
+    return counted.join(known, "ip_address", "left").select("ip_address", "visits", "up_id", "share", *CONTACT_COLUMNS)
+
+
+def run_visit_address_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    people = read_table(spark, tables_dir, "people", ["up_id", "sha256_personal_email", "last_updated", *CONTACT_COLUMNS])
+    return address_persons(read_table(spark, tables_dir, "pixel_visits"), read_table(spark, tables_dir, "device_keys"), people)
+
+
+def standardize_contacts(people: DataFrame) -> DataFrame:
+    """Latest profile of each person with names, e-mails, phone number and postal code in one form."""
+    trim = lambda c: F.btrim(c, F.lit(" \t\r\n"))
+    emails = F.split(F.concat_ws(",", "personal_emails", "additional_personal_emails", "business_email"), ",")
+    emails = F.filter(F.transform(emails, lambda e: F.lower(trim(e))), lambda e: e != "")
+    phone = F.regexp_replace(F.regexp_replace("mobile_phone", "[^0-9]", ""), "^1([0-9]{10})$", "$1")
+    code = trim(F.col("personal_zip"))
+    long = code.rlike("^[0-9]{5}-[0-9]{4}$")
+    zip5 = F.when(code.rlike("^[0-9]{5}$") | long, F.substring(code, 1, 5)).when(code.rlike("^[0-9]{4}$"), F.concat(F.lit("0"), code))
+    fields = ["first_name", "last_name", "personal_emails", "additional_personal_emails", "business_email", "mobile_phone", "personal_zip"]
+    return latest_profiles(people, fields).select(
+        "up_id", *[F.nullif(trim(F.col(c)), F.lit("")).alias(c) for c in fields[:2]], F.sort_array(F.array_distinct(emails)).alias("emails"),
+        F.when(F.length(phone) == 10, phone).alias("phone"), zip5.alias("zip5"), F.when(long, F.substring(code, 7, 4)).alias("zip4"))
+
+
+def run_people_contact_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standardize_contacts(read_table(spark, tables_dir, "people"))
+
+
 # ---------------------------------------------------------------- retention and repair
 
 def expired_dates(run_date: dt.date, days: int) -> dt.date:
@@ -527,3 +605,43 @@ WITH cookies AS (
 SELECT DISTINCT c.up_id, c.partner_uid, v.url, v.created_at AS visit_created_at, v.path
 FROM cookies c JOIN pixel_visits v ON v.cookie_sync_id = c.partner_uid
 """
+
+_COOKIE_PERSONS_SQL = """
+SELECT DISTINCT q.up_id, p.partner_uid FROM partner_feed p JOIN people q
+ON lower(trim(p.email_address_1)) = lower(trim(split_part(q.personal_emails, ',', 1))) OR p.sha256 = q.sha256_personal_email
+"""
+
+# visit times: local time less the offset, as in 'Thu Mar 21 2024 01:07:24 GMT-0700 (...)'
+VISITORS_SQL = f"""
+WITH v AS (
+  SELECT pixel_id, cookie_sync_id, url, replace(created_at, '"', '') AS c FROM pixel_visits),
+t AS (
+  SELECT *, strptime(substr(c, 5, 20), '%b %d %Y %H:%M:%S')
+            - CAST(substr(c, 29, 1) || '1' AS INT) * (60 * CAST(substr(c, 30, 2) AS INT) + CAST(substr(c, 32, 2) AS INT)) * INTERVAL 1 MINUTE AS seen
+  FROM v WHERE regexp_matches(c, 'GMT[+-]')),
+s AS (
+  SELECT pixel_id, up_id, min(seen) AS first_visit, max(seen) AS last_visit, max({{'seen': seen, 'url': url}}).url AS last_url
+  FROM t JOIN ({_COOKIE_PERSONS_SQL}) k ON t.cookie_sync_id = k.partner_uid GROUP BY ALL)
+SELECT s.*, first_name, last_name, business_email, personal_state FROM s JOIN ({_LATEST_PEOPLE_SQL}) USING (up_id)
+"""
+
+ADDRESS_PERSONS_SQL = f"""
+WITH v AS (SELECT ip_address, COUNT(*) AS visits FROM (SELECT DISTINCT * FROM pixel_visits) GROUP BY 1),
+best AS (
+  SELECT d.ip_address, p.up_id, d.distribution_percentage AS share
+  FROM device_keys d JOIN people p ON p.sha256_personal_email = d.sha256_lc_hem
+  QUALIFY row_number() OVER (PARTITION BY d.ip_address ORDER BY share DESC NULLS LAST, p.up_id) = 1)
+SELECT v.ip_address, visits, up_id, share, first_name, last_name, business_email, personal_state
+FROM v LEFT JOIN best USING (ip_address) LEFT JOIN ({_LATEST_PEOPLE_SQL}) USING (up_id)
+"""
+
+STANDARD_CONTACTS_SQL = f"""
+SELECT up_id, nullif(trim(first_name, E' \\t\\r\\n'), '') AS first_name, nullif(trim(last_name, E' \\t\\r\\n'), '') AS last_name,
+       list_sort(list_distinct(list_filter(list_transform(
+         string_split(concat_ws(',', personal_emails, additional_personal_emails, business_email), ','),
+         lambda x: lower(trim(x, E' \\t\\r\\n'))), lambda x: x <> ''))) AS emails,
+       nullif(regexp_extract(regexp_replace(mobile_phone, '[^0-9]', '', 'g'), '^1?([0-9]{{10}})$', 1), '') AS phone,
+       CASE WHEN regexp_full_match(z, '[0-9]{{5}}(-[0-9]{{4}})?') THEN substr(z, 1, 5) WHEN regexp_full_match(z, '[0-9]{{4}}') THEN '0' || z END AS zip5,
+       CASE WHEN regexp_full_match(z, '[0-9]{{5}}-[0-9]{{4}}') THEN substr(z, 7) END AS zip4
+FROM (SELECT *, trim(personal_zip, E' \\t\\r\\n') AS z FROM ({_LATEST_PEOPLE_SQL}))
+"""

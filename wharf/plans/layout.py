@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.dates import file_date
 from wharf.functions.hashing import sample_uniform
-from wharf.operators.profiling import approx_cardinality, block_ranges, clustering_report, fill_rate, key_cardinality
+from wharf.operators.profiling import approx_cardinality, block_ranges, clustering_report, depth_histogram, fill_rate, key_cardinality
+from wharf.operators.sequence import running_totals
+from wharf.sources.storage import partition_values
 from wharf.sources.tables import read_table
 from wharf.sources.workspace import new_area, write_and_read
 
@@ -50,15 +53,17 @@ def run_feed_load_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_write(df: DataFrame, keys: list[str], path: str, files: int | None = None,
-                  max_rows_per_file: int = 1_000_000) -> DataFrame:
+                  max_rows_per_file: int = 1_000_000, ties: Sequence[str] = ()) -> DataFrame:
     """Rewrite a table range-partitioned and sorted by ``keys``.
 
+    Rows with equal keys are told apart by the columns ``ties``, which spreads a very common key over several ranges.
+
     Files then cover disjoint key ranges (touching only at shared boundary
     values) and Parquet keeps min and max statistics per row group, so filters
     on the keys skip files and row groups. Without ``files`` adaptive
     execution sizes the ranges from the data.
     """
-    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+    ranged = df.repartitionByRange(files, *keys, *ties) if files else df.repartitionByRange(*keys, *ties)
     (ranged.sortWithinPartitions(*keys)
      .write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).parquet(path))
     return df.sparkSession.read.parquet(path)
@@ -66,7 +71,7 @@ def cluster_write(df: DataFrame, keys: list[str], path: str, files: int | None =
 
 def run_feed_cluster_rewrite(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     rows = feed(spark, tables_dir, FEED_COLUMNS).withColumn("feed_date", file_date("file_name"))
-    return cluster_write(rows, ["feed_date", "topic_id"], out_path or new_area(spark, "feed_clustered"))
+    return cluster_write(rows, ["feed_date", "topic_id"], out_path or new_area(spark, "feed_clustered"), ties=["file_name", "line_no"])
 
 
 def delivered_blocks():
@@ -77,6 +82,12 @@ def run_clustering_depth_report(spark: SparkSession, tables_dir: str) -> DataFra
     return clustering_report(feed(spark, tables_dir, ["file_name", "line_no", "topic_id"]), delivered_blocks(), "topic_id")
 
 
+def run_clustering_depth_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks per depth for three candidate keys of the feed, to choose one before a rewrite."""
+    keys = ["topic_id", "sha256_lc_hem", "loaded_at"]
+    return depth_histogram(feed(spark, tables_dir, ["file_name", "line_no", *keys]), delivered_blocks(), keys)
+
+
 def key_blocks(key: str, rows_per_block: int = 1000):
     """Blocks of consecutive key values, as a table loaded in key order is stored."""
     return [F.floor((F.col(key) - 1) / rows_per_block).alias("block")]
@@ -138,14 +149,10 @@ def write_lookup_index(index: DataFrame, value: str, path: str) -> DataFrame:
 def lookup(index: DataFrame, table: DataFrame, value: str, wanted: str, unit: str = "file_name") -> DataFrame:
     """Rows of ``table`` holding ``wanted``, reading only the files the index lists.
 
-    The file list goes into the filter as literals (it is as long as the number
-    of files holding one value), so the scan of a table partitioned by file
-    prunes to those files.
+    The files are joined, not collected; on a table partitioned by file Spark prunes the scan to them as it runs.
     """
-    files = [r[0] for r in index.where(F.col(value) == wanted).select(unit).distinct().collect()]
-    if not files:
-        return table.limit(0)
-    return table.where(F.col(unit).isin(*files) & (F.col(value) == wanted))
+    files = index.where(F.col(value) == wanted).select(unit)
+    return table.where(F.col(value) == wanted).join(files, unit, "left_semi").select(*table.columns)
 
 
 def run_hash_lookup_index(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -153,6 +160,86 @@ def run_hash_lookup_index(spark: SparkSession, tables_dir: str, out_path: str |
     return write_lookup_index(idx, "sha256_lc_hem", out_path or new_area(spark, "hash_index"))
 
 
+def longest_part(text: str, separator: str = ",") -> str:
+    return max(text.split(separator), key=len)
+
+
+def substring_lookup(rows: DataFrame, lists: str, by: str, text: str | None) -> DataFrame:
+    """Rows whose comma-separated ``lists`` contain a text anywhere, read through an index of list elements.
+
+    The table is written with one file per first two characters of ``by``, and the index has each distinct
+    element with its files. A text lies within one element, or at least its longest part between commas
+    does, so the index never misses a file. Without a text there are no rows.
+    """
+    spark = rows.sparkSession
+    path = new_area(spark, "by_prefix")
+    table = rows.withColumn("stored_as", F.coalesce(F.concat(F.lit("k"), F.substring(by, 1, 2)), F.lit("none")))
+    table = write_and_read(table.repartition("stored_as"), path, ["stored_as"])
+    elements = table.select("stored_as", F.explode(F.split(lists, ",")).alias("element")).distinct()
+    index = write_lookup_index(elements, "element", new_area(spark, "element_index"))
+    files = index.where(F.col("element").contains(longest_part(text or ""))).select("stored_as").distinct()
+    files = write_and_read(files, new_area(spark, "found_files"))
+    found = table.where(F.col(lists).contains(F.lit(text))).join(files, "stored_as", "left_semi")
+    total = len(partition_values(spark, path, "stored_as"))
+    return found.select(*rows.columns, F.lit(total).cast("long").alias("files_total"), F.lit(files.count()).cast("long").alias("files_read"))
+
+
+def run_hem_substring_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address rows whose hash list contains a piece of the table's greatest hash."""
+    rows = read_table(spark, tables_dir, "device_keys")
+    text = rows.agg(F.substring(F.max("sha256_lc_hem"), 5, 16)).first()[0]
+    return substring_lookup(rows, "hem_array", "sha256_lc_hem", text)
+
+
+HASH_PIECE_SQL = """
+WITH s AS (SELECT substr(max(sha256_lc_hem), 5, 16) AS t FROM device_keys)
+SELECT d.*, (SELECT COUNT(DISTINCT COALESCE(substr(sha256_lc_hem, 1, 2), '-')) FROM device_keys) AS files_total
+FROM device_keys d, s WHERE contains(d.hem_array, s.t)
+"""
+
+
+def pruning_by_type(rows: DataFrame, layouts: dict[str, list[str | Column]], filters: dict[str, int | str], block_rows: int = 100) -> DataFrame:
+    """Blocks that an equality filter on each column must read, for each order in which the rows may be stored.
+
+    A block must be read if the value lies between its smallest and greatest.
+    """
+    out = None
+    for layout, order in layouts.items():
+        placed = running_totals(rows, order, place=F.lit(1))
+        ends = [f(c).alias(f"{c}_{f.__name__}") for c in filters for f in (F.min, F.max)]
+        hits = [F.count_if(F.col(c) == v).alias(f"{c}_hits") for c, v in filters.items()]
+        blocks = placed.groupBy(F.floor((F.col("place") - 1) / block_rows).alias("block")).agg(*ends, *hits)
+        sums = blocks.agg(F.count("*").alias("total_blocks"), *[F.struct(
+            F.lit(c).alias("key_column"), F.lit("string" if isinstance(v, str) else "numeric").alias("key_type"),
+            F.count_if(F.lit(v).between(F.col(f"{c}_min"), F.col(f"{c}_max"))).alias("scanned_blocks"),
+            F.coalesce(F.sum(f"{c}_hits"), F.lit(0)).alias("matching_rows")).alias(c) for c, v in filters.items()])
+        part = sums.select("total_blocks", F.inline(F.array(*filters))).select(
+            F.lit(layout).alias("layout"), "key_column", "key_type", "total_blocks", "scanned_blocks", "matching_rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def run_part_pruning_by_key_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = read_table(spark, tables_dir, "part", ["p_partkey", "p_size", "p_type"])
+    last = lambda *names: [F.col(c).asc_nulls_last() for c in names]
+    layouts = {"delivered": last("p_partkey", "p_type", "p_size"), "clustered": last("p_type", "p_size", "p_partkey")}
+    return pruning_by_type(rows, layouts, {"p_size": 50, "p_type": "LARGE"})
+
+
+PART_PRUNING_SQL = """
+WITH l AS (
+  SELECT 'delivered' AS layout, *, (row_number() OVER (ORDER BY p_partkey, p_type, p_size) - 1) // 100 AS b FROM part
+  UNION ALL SELECT 'clustered', *, (row_number() OVER (ORDER BY p_type, p_size, p_partkey) - 1) // 100 FROM part),
+e AS (
+  SELECT layout, b, min(p_size) AS s0, max(p_size) AS s1, min(p_type) AS t0, max(p_type) AS t1,
+         COUNT(*) FILTER (WHERE p_size = 50) AS s, COUNT(*) FILTER (WHERE p_type = 'LARGE') AS t
+  FROM l GROUP BY layout, b)
+SELECT layout, 'p_size', 'numeric', COUNT(*), COUNT(*) FILTER (WHERE 50 BETWEEN s0 AND s1), CAST(SUM(s) AS BIGINT) FROM e GROUP BY layout
+UNION ALL
+SELECT layout, 'p_type', 'string', COUNT(*), COUNT(*) FILTER (WHERE 'LARGE' BETWEEN t0 AND t1), CAST(SUM(t) AS BIGINT) FROM e GROUP BY layout
+"""
+
+
 def row_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keeps each row of a Parquet table independently, by a seeded hash of its file and its place there.
 

@@ -236,6 +236,52 @@ def run_query_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return latency_quantiles(read_table(spark, tables_dir, "query_log", ["query_type", "total_elapsed_time"]))
 
 
+SLOT_US = 300_000_000
+
+
+def wall_clock_us(t: Column) -> Column:
+    """Microseconds since 1970 of a time without zone, whatever the session's zone."""
+    seconds = F.unix_date(t.cast("date")) * F.lit(86_400).cast("long") + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
+def load_by_interval(queries: DataFrame) -> DataFrame:
+    """Average number of running and of queued queries per warehouse and five-minute interval.
+
+    A query runs until its end and is queued just before. Each interval gets the part of that time inside it.
+    """
+    end = wall_clock_us(F.col("end_time"))
+    ms = lambda c: F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0)) * 1000
+    named = queries.where(F.col("warehouse_name") != "").select("warehouse_name", end.alias("end"), ms("execution_time").alias("run"), ms("queued_overload_time").alias("wait"))
+    begin = F.col("end") - F.col("run")
+    span = lambda kind, a, b: F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"))
+    spans = named.select("warehouse_name", F.inline(F.array(span("run", begin, F.col("end")), span("wait", begin - F.col("wait"), begin)))).where("a < b")
+    slot = F.explode(F.sequence(F.floor(F.col("a") / SLOT_US), F.floor((F.col("b") - 1) / SLOT_US))).alias("slot")
+    inside = F.least("b", (F.col("slot") + 1) * SLOT_US) - F.greatest("a", F.col("slot") * SLOT_US)
+    total = lambda kind: F.sum(F.when(F.col("kind") == kind, inside).otherwise(0)) / SLOT_US
+    at = lambda n: F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, CAST(5 * (slot + {n}) AS INT))")
+    return (spans.select("*", slot).groupBy("warehouse_name", "slot").agg(total("run").alias("avg_running"), total("wait").alias("avg_queued_load"))
+            .select("warehouse_name", at(0).alias("start_time"), at(1).alias("end_time"), "avg_running", "avg_queued_load"))
+
+
+def run_warehouse_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_by_interval(read_table(spark, tables_dir, "query_log", ["warehouse_name", "end_time", "execution_time", "queued_overload_time"]))
+
+
+LOAD_HISTORY_SQL = """
+WITH q AS (
+  SELECT warehouse_name AS w, epoch_us(end_time) AS e, 1000 * greatest(coalesce(execution_time, 0), 0) AS r,
+         1000 * greatest(coalesce(queued_overload_time, 0), 0) AS d
+  FROM query_log WHERE warehouse_name <> '' AND end_time IS NOT NULL),
+s AS (SELECT w, 1 AS run, e - r AS a, e AS b FROM q UNION ALL SELECT w, 0, e - r - d, e - r FROM q),
+x AS (SELECT *, unnest(range(a // 300000000, (b - 1) // 300000000 + 1)) AS k FROM s WHERE a < b),
+p AS (SELECT w, k, run, least(b, (k + 1) * 300000000) - greatest(a, k * 300000000) AS us FROM x)
+SELECT w, make_timestamp(k * 300000000), make_timestamp((k + 1) * 300000000),
+       SUM(us * run) / 300000000.0, SUM(us * (1 - run)) / 300000000.0
+FROM p GROUP BY w, k
+"""
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) for checking
 
 RESTART_COUNT_SQL = """
