@@ -170,3 +170,14 @@ def test_growing_table_reads_base_and_later_increments(spark):
     t.append(spark.createDataFrame([("d", 4)], schema), 4)
     assert rows(t.latest()) == [("d", 4), ("z", 0)]
     assert rows(t.read_before(3)) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_batches_read_only_their_days(spark):
+    ingest = sf.TopicIngest(spark, new_area(spark, "days"))
+    line = lambda day, n, at: (f"topics/d_2024030{day}-a.csv", n, "h1", 1, "x", ts(at))
+    ingest(spark.createDataFrame([line(1, 1, "2024-03-01 05:00:00"), line(2, 1, "2024-03-02 05:00:00")], FEED), 0)
+    batch = spark.createDataFrame([line(2, 1, "2024-03-02 05:00:00"), line(2, 2, "2024-03-02 05:00:00")], FEED)
+    plan = ingest.raw.before(1).where(sf.days_of(batch))._jdf.queryExecution().executedPlan().toString()
+    assert "feed_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    ingest(batch, 1)
+    assert sorted((r.file_name[9:17], r.line_no) for r in ingest.table().collect()) == [("20240301", 1), ("20240302", 1), ("20240302", 2)]

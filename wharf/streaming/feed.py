@@ -7,7 +7,7 @@ tables that tolerate retries (see :mod:`wharf.streaming.tables`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.dates import file_date
@@ -27,6 +27,15 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
     return reader.parquet(landing)
 
 
+def days_of(batch: DataFrame) -> Column:
+    """Holds for rows whose ``feed_date`` is that of a file in the batch: earlier lines of these files lie nowhere else.
+
+    It is a partition filter, so a batch reads the days that it brings, not the whole history.
+    """
+    days = [r[0] for r in batch.select(file_date("file_name")).distinct().collect() if r[0] is not None]
+    return F.col("feed_date").isNull() | F.col("feed_date").isin(days)
+
+
 class TopicIngest:
     """Raw topics table: each file name ingested once, from its earliest delivery.
 
@@ -37,7 +46,7 @@ class TopicIngest:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.raw = BatchTable(spark, f"{root}/raw_topics", RAW_SCHEMA)
+        self.raw = BatchTable(spark, f"{root}/raw_topics", RAW_SCHEMA, by="feed_date")
         self.ledger = BatchTable(spark, f"{root}/loaded_files", LEDGER_SCHEMA)
 
     def accept(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -50,7 +59,7 @@ class TopicIngest:
         rows = (batch.join(acc, "file_name").where(F.col("loaded_at") == F.col("accepted_at"))
                 .dropDuplicates(["file_name", "line_no"]))
         continuing = acc.where(~F.col("is_new")).select("file_name")
-        stored = self.raw.before(batch_id).join(continuing, "file_name", "left_semi").select("file_name", "line_no")
+        stored = self.raw.before(batch_id).where(days_of(batch)).join(continuing, "file_name", "left_semi").select("file_name", "line_no")
         rows = rows.join(stored, ["file_name", "line_no"], "left_anti")
         self._new_files = acc.where(F.col("is_new")).select("file_name", "accepted_at")
         return rows.select("file_name", "line_no", "sha256_lc_hem", "topic",
@@ -76,7 +85,7 @@ def ingest_topic_files(spark: SparkSession, landing: str, root: str,
 
 
 SEGMENT_STREAM_SCHEMA = "file_name string, line_no bigint, feed_date date, segment string, up_id string"
-SEEN_SCHEMA = "file_name string, line_no bigint"
+SEEN_SCHEMA = "file_name string, line_no bigint, feed_date date"
 
 
 class SegmentEnrich:
@@ -88,7 +97,7 @@ class SegmentEnrich:
     def __init__(self, spark: SparkSession, root: str, id_map: DataFrame):
         self.spark = spark
         self.out = BatchTable(spark, f"{root}/segments", SEGMENT_STREAM_SCHEMA)
-        self.seen = BatchTable(spark, f"{root}/seen_lines", SEEN_SCHEMA)
+        self.seen = BatchTable(spark, f"{root}/seen_lines", SEEN_SCHEMA, by="feed_date")
         self.persons = hash_persons(id_map)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -97,13 +106,13 @@ class SegmentEnrich:
         first = (batch.groupBy("file_name", "line_no")
                  .agg(F.min_by(F.struct("sha256_lc_hem", "topic"), "loaded_at").alias("r"))
                  .select("file_name", "line_no", "r.*"))
-        fresh = first.join(self.seen.before(batch_id), ["file_name", "line_no"], "left_anti")
+        fresh = first.join(self.seen.before(batch_id).where(days_of(batch)), ["file_name", "line_no"], "left_anti")
         rows = (fresh.where(F.col("topic").isNotNull() & F.col("sha256_lc_hem").isNotNull())
                 .join(self.persons, "sha256_lc_hem")
                 .select("file_name", "line_no", file_date("file_name").alias("feed_date"),
                         F.col("topic").alias("segment"), "up_id").distinct())
         self.out.write(rows, batch_id)
-        self.seen.write(fresh.select("file_name", "line_no"), batch_id)
+        self.seen.write(fresh.select("file_name", "line_no", file_date("file_name").alias("feed_date")), batch_id)
 
     def table(self) -> DataFrame:
         return self.out.all()

@@ -23,23 +23,26 @@ FILES_PER_TRIGGER = 1000
 
 
 class BatchTable:
-    """Append-only table of per-batch outputs, partitioned by ``batch_id``."""
+    """Append-only table of per-batch outputs, partitioned by ``batch_id`` and, if given, by a column ``by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: str | None = None):
+        self.spark, self.path, self.schema, self.by = spark, path, schema, by
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        if self.by:
+            df = df.hint("rebalance", self.by)  # few files per value, and several tasks for a large one
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+         .partitionBy("batch_id", *[self.by] * bool(self.by)).parquet(self.path))
 
     def _read(self) -> DataFrame:
+        empty = self.spark.createDataFrame([], f"{self.schema}, batch_id bigint")
         try:
-            return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
+            return self.spark.read.schema(empty.schema).parquet(self.path).select(*empty.columns)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], f"{self.schema}, batch_id bigint")
+            return empty
 
     def before(self, batch_id: int) -> DataFrame:
         return self._read().where(F.col("batch_id") < batch_id).drop("batch_id")
