@@ -192,7 +192,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, ``hash`` of its text, n_shingles, component_id and kept."""
+    """Per row: doc_id, ``hash`` of its text, n_shingles, ``root`` node of its group (NULL without words), component_id and kept."""
     spark = docs.sparkSession
     rows = write_and_read(sketch(docs), new_area(spark, "sketches"))
     first = F.min(F.struct("doc_id", "hash")).alias("first")
@@ -209,16 +209,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     roots = components(compare_pairs(pairs, texts).unionByName(compare_blocks(blocks, texts)))
     named = classes.select("node", "set_id", "first.doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(ids, "root").select("set_id", "component_id")
+    named = named.join(ids, "root").select("set_id", "root", "component_id")
     whole = rows.select("doc_id", "hash", F.col("n").alias("n_shingles"), "set_id").join(named, "set_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return whole.select("doc_id", "hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return whole.select("doc_id", "hash", "n_shingles", "root", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that represent their group, with their own columns; of rows with the same doc_id in a group, one."""
-    kept = near_duplicates(docs).filter("kept").groupBy("doc_id", "component_id", F.col("n_shingles") > 0).agg(F.min("hash").alias("hash"))
-    kept = kept.select(F.col("doc_id").alias("kept_id"), "hash").distinct()
+    """The documents that represent their group, with their own columns; of rows with the same doc_id in a group, one.
+
+    Groups are told apart by their root, as ids may be missing or shared by different texts.
+    """
+    alone = F.when(F.col("root").isNull(), F.struct("doc_id", "hash"))
+    kept = near_duplicates(docs).filter("kept").groupBy("root", alone.alias("alone")).agg(F.min(F.struct("doc_id", "hash")).alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), "first.hash")
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("of"))
     return (rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("of") == F.col("hash")))
             .dropDuplicates(["id", "of"]).select("doc.*"))
@@ -226,4 +230,4 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near-duplicates of every document."""
-    return near_duplicates(read_table(spark, tables_dir, "documents", ["doc_id", "text"])).drop("hash")
+    return near_duplicates(read_table(spark, tables_dir, "documents", ["doc_id", "text"])).drop("hash", "root")
