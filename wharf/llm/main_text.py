@@ -4,8 +4,9 @@ The standard library's parser streams a page's events. Every block of text is a
 line with a ratio of characters to tags, which is high in prose and low in menus.
 A Gaussian smooths the ratios along the page, two-means clustering finds the
 threshold between low and high, and the containers of the high lines are the
-content regions: short paragraphs and headings inside them stay. Elements that
-declare themselves as menu, advert, form, comments and the like are left out before.
+content regions: short paragraphs and headings inside them stay. Elements whose tag or
+whole class name, id or role is that of a menu, advert, form, comments and the like are left out before.
+Where only a part of a longer name says so, a container is left out if none of its lines is dense.
 
 Defined results: a NULL page counts as empty and gives an empty text; repeated rows
 are extracted one by one; an empty table gives an empty result.
@@ -32,7 +33,9 @@ BLOCKS = REGIONS | frozenset("""address aside blockquote caption dd details dl d
 #: Elements whose text is never content.
 SKIPPED = frozenset("""head script style noscript template iframe object svg canvas nav footer aside form button select textarea
     dialog menu title""".split())
-#: The same as words of a class, id or role.
+#: Containers that a part of their name makes doubtful.
+DOUBTFUL = (REGIONS | frozenset("ul ol dl table".split())) - frozenset("body article main".split())
+#: The same as a whole class name, id or role.
 SKIPPED_WORDS = frozenset("""ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar
     menu nav navbar navigation breadcrumb breadcrumbs cookie cookies consent gdpr notice notices popup modal overlay comment comments
     disqus reply replies respond share sharing social related recommended newsletter subscribe subscription signup login search footer
@@ -52,6 +55,7 @@ class Page(HTMLParser):
         self.open: list[tuple[str, bool, int]] = []  # tag, skipped, number of the region
         self.parents: list[int] = [-1]
         self.kinds: list[str] = [""]
+        self.doubtful: set[int] = set()
         self.lines: list[tuple[str, int, int, bool]] = []
         self.text: list[str] = []
         self.tags, self.heading = 0, False
@@ -69,17 +73,18 @@ class Page(HTMLParser):
         if self.text:
             self.text, self.tags = [], 0
 
-    def _says_skip(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _says_skip(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+        """Whether an element is skipped, and whether a part of its name is that of skipped ones."""
         if tag in SKIPPED:
-            return True
-        inside = any(t in ("article", "main") for t, _, _ in self.open)
-        words: set[str] = {tag} & HEADERS
+            return True, False
+        skipped = SKIPPED_WORDS if any(t in ("article", "main") for t, _, _ in self.open) else SKIPPED_WORDS | HEADERS
+        names = {tag}
         for name, value in attrs:
             if name in ("class", "id", "role") and tag not in ("body", "html", "article", "main"):
-                words.update(WORD.findall((value or "").lower()))
+                names.update((value or "").lower().split())
             elif name == "hidden":
-                return True
-        return bool(words & SKIPPED_WORDS) or not inside and bool(words & HEADERS)
+                return True, False
+        return bool(names & skipped), tag in DOUBTFUL and not skipped.isdisjoint(WORD.findall(" ".join(names)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -94,8 +99,10 @@ class Page(HTMLParser):
             self.open = []  # a head that was never closed
         if tag in VOID:
             return
-        skipped = self._skipped() or self._says_skip(tag, attrs)
-        if tag in REGIONS and not skipped:
+        skipped, doubtful = (True, False) if self._skipped() else self._says_skip(tag, attrs)
+        if (tag in REGIONS or doubtful) and not skipped:
+            if doubtful:
+                self.doubtful.add(len(self.parents))
             self.parents.append(self._region())
             self.kinds.append(tag)
             self.open.append((tag, False, len(self.parents) - 1))
@@ -151,14 +158,17 @@ def main_text(html: str) -> str:
     weights = np.convolve(np.ones(len(ratios)), KERNEL)[2:-2]
     smooth = np.convolve(ratios, KERNEL)[2:-2] / weights
     border = min(threshold(smooth), float(smooth.max()))
+    dense = {r for (_, _, region, _), ratio in zip(page.lines, ratios) if ratio >= border for r in page.ancestors(region)}
+    sparse = page.doubtful - dense
     chosen: set[int] = set()
     for (_, _, region, _), ratio in zip(page.lines, smooth):
-        if ratio >= border:
+        if ratio >= border and sparse.isdisjoint(page.ancestors(region)):
             whole = [r for r in page.ancestors(region) if page.kinds[r] in ("article", "main")]
-            chosen.add(whole[-1] if whole else region)
+            chosen.add(whole[-1] if whole else next(r for r in page.ancestors(region) if r == 0 or page.kinds[r] in REGIONS))
     above = {r for c in chosen for r in page.ancestors(c)}
     inside = {r for r in range(len(page.parents)) if any(a in chosen and page.kinds[a] not in ("", "body") or a == r and a in chosen for a in page.ancestors(r))}
-    return "\n\n".join([text for text, _, region, heading in page.lines if region in inside or heading and region in above])
+    return "\n\n".join([text for text, _, region, heading in page.lines
+                        if (region in inside or heading and region in above) and sparse.isdisjoint(page.ancestors(region))])
 
 
 def extract(pages: DataFrame) -> DataFrame:
