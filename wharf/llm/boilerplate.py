@@ -1,10 +1,9 @@
 """Removal of lines that many sites repeat amid otherwise different text.
 
-HyperLogLog sketches per line hash estimate on how many sites a line occurs and
-between how many different neighbour lines. Both merge by aggregation, so a line
-on every page of a corpus is summed up in each task first. Lines whose estimate
-lies near a threshold get exact distinct counts. The neighbours tell boilerplate
-from copies: copies of a document bring their neighbours along.
+A line on many sites is widely shared. Neighbouring lines that are widely shared make up a block, such as a menu or a
+footer, and count as boilerplate if many different lines stand before or after their blocks. That tells boilerplate from
+copies, which bring their surroundings along: documents that are mostly shared text don't count, and
+a line at a block's edge is known by the smallest hash of its words, which few edits change.
 
 Defined results: a NULL text stays NULL; NULL sites count as one site; blank
 lines are kept; repeated rows are cleaned one by one; an empty table
@@ -13,63 +12,74 @@ gives an empty result. Removing every line leaves an empty text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.sources.tables import read_table
 from wharf.sources.workspace import new_area, write_and_read
 
-#: A line is boilerplate from this many sites on ...
+#: A line is widely shared from this many sites on ...
 MIN_SITES = 10
-#: ... if it has at least this many different pairs of neighbours per occurrence.
-MIN_VARIETY = 0.5
+#: ... and boilerplate if this many different lines stand before or after its blocks.
+MIN_SURROUNDINGS = 10
+#: Documents with at least this share of widely shared text are taken for copies.
+COPY_SHARE = 0.5
 #: The most common lines, of which there are HOT, are dealt to PARTS tasks each; every other line is under 1/HOT of all.
 HOT, PARTS = 1000, 256
-#: Estimates this close to a threshold are replaced by exact counts; the sketches' standard error is 1.6%.
-NEAR = 0.1
+
+
+def _lines(text: Column) -> Column:
+    """The lines that aren't blank."""
+    return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def _hashes(text: Column) -> Column:
-    """(h, around) of each line that isn't blank: its hash, and that of the lines before and after."""
-    lines = F.transform(F.split(text, "\n"), lambda x: F.trim(x))
-    each = F.get(F.transform(F.array(lines), lambda ls: F.transform(ls, lambda x, i: F.struct(
-        F.when(x != "", F.xxhash64(x)).alias("h"), F.xxhash64(F.when(i > 0, F.get(ls, i - 1)), F.get(ls, i + 1)).alias("around")))), F.lit(0))
-    return F.filter(each, lambda x: x["h"].isNotNull())
+    return F.transform(_lines(text), lambda x: F.xxhash64(x))
+
+
+def _places(text: Column) -> Column:
+    """(pos, h, share, before, after) of each line: its share of the text, and the smallest word hashes of the lines around it."""
+    lines = F.transform(_lines(text), lambda x: F.struct(
+        F.xxhash64(x).alias("h"), F.length(x).alias("size"), F.array_min(F.transform(F.split(x, " "), lambda w: F.xxhash64(w))).alias("least")))
+    return F.get(F.transform(F.array(lines), lambda ls: F.transform(ls, lambda x, i: F.struct(
+        i.alias("pos"), x["h"].alias("h"), (x["size"] / F.length(text)).alias("share"),
+        F.when(i > 0, F.get(ls, i - 1)["least"]).alias("before"), F.get(ls, i + 1)["least"].alias("after")))), F.lit(0))
 
 
-def _occurrences(lines: DataFrame, counted: DataFrame, hot: DataFrame) -> DataFrame:
-    """The lines that are in ``counted``, with their ``n``. A hot line meets a copy of its count in each of PARTS parts."""
+def _occurrences(lines: DataFrame, wanted: DataFrame, hot: DataFrame) -> DataFrame:
+    """The lines that are in ``wanted``. A hot line meets a copy of its entry in each of PARTS parts."""
     hot = F.broadcast(hot.select("h", F.lit(True).alias("hot")))
     split = lambda parts: F.when(F.col("hot"), parts)
     dealt = lines.join(hot, "h", "left").withColumn("part", F.coalesce(split(F.pmod("row", F.lit(PARTS)).cast("int")), F.lit(0)))
-    copies = counted.join(hot, "h", "left").select(
-        "h", "n", F.explode(F.coalesce(split(F.sequence(F.lit(0), F.lit(PARTS - 1))), F.array(F.lit(0)))).alias("part"))
-    return dealt.join(copies, ["h", "part"]).select("h", "n", "site", "around")
+    copies = wanted.join(hot, "h", "left").select(
+        "h", F.explode(F.coalesce(split(F.sequence(F.lit(0), F.lit(PARTS - 1))), F.array(F.lit(0)))).alias("part"))
+    return dealt.join(copies, ["h", "part"]).select(lines.columns)
 
 
 def spread_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """Hashes ``h`` of the lines that are boilerplate in these documents."""
-    lines = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-                        F.inline(_hashes(F.col("text"))))
-    often = lines.groupBy("h").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_SITES)
-    often = write_and_read(often, new_area(docs.sparkSession, "line-counts"))
+    spark = docs.sparkSession
+    often = docs.select(F.explode(_hashes(F.col("text"))).alias("h")).groupBy("h").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_SITES)
+    often = write_and_read(often, new_area(spark, "line-counts"))
     hot = often.orderBy(F.desc("n"), "h").limit(HOT)
-    sketched = _occurrences(lines, often, hot).groupBy("h", "n").agg(F.hll_sketch_agg("site").alias("site"), F.hll_sketch_agg("around").alias("around"))
-    counted = sketched.select("h", "n", F.hll_sketch_estimate("site").alias("sites"), F.hll_sketch_estimate("around").alias("around"))
-    counted = write_and_read(counted.filter(F.col("sites") >= (1 - NEAR) * MIN_SITES), new_area(docs.sparkSession, "line-spread"))
-
-    def beyond(slack: float) -> Column:
-        return (F.col("sites") >= (1 + slack) * MIN_SITES) & (F.col("around") >= (1 + slack) * MIN_VARIETY * F.col("n"))
-
-    near = counted.filter(beyond(-NEAR) & ~beyond(NEAR)).select("h", "n")
-    exact = _occurrences(lines, near, hot).groupBy("h", "n").agg(F.countDistinct("site").alias("sites"), F.countDistinct("around").alias("around"))
-    return counted.filter(beyond(NEAR)).select("h").unionByName(exact.filter(beyond(0)).select("h"))
+    lines = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+                        F.inline(_places(F.col("text"))))
+    lines = write_and_read(_occurrences(lines, often, hot), new_area(spark, "line-places"))
+    wide = lines.groupBy("h").agg(F.countDistinct("site").alias("sites")).filter(F.col("sites") >= MIN_SITES).select("h")
+    shared = _occurrences(lines, write_and_read(wide, new_area(spark, "shared-lines")), hot).drop("site").distinct()
+    row = Window.partitionBy("row")
+    shared = shared.select("*", (F.col("pos") - F.row_number().over(row.orderBy("pos"))).alias("block"), F.sum("share").over(row).alias("copied"))
+    blocks = shared.filter(F.col("copied") < COPY_SHARE).groupBy("row", "block").agg(
+        F.collect_set("h").alias("lines"), F.min_by("before", "pos").alias("before"), F.max_by("after", "pos").alias("after"))
+    around = blocks.select(F.explode("lines").alias("h"), "before", "after").groupBy("h").agg(
+        F.countDistinct("before").alias("before"), F.countDistinct("after").alias("after"))
+    return around.filter(F.greatest("before", "after") >= MIN_SURROUNDINGS).select("h")
 
 
 def remove_lines(docs: DataFrame, spread: DataFrame) -> DataFrame:
     """The documents as ``doc``, with ``text`` without the given lines and ``n_removed``, their number."""
     rows = docs.select(F.struct("*").alias("doc"), F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text")).alias("key"))
-    found = rows.select("key", F.explode(F.array_distinct(F.transform(_hashes(F.col("doc.text")), lambda x: x["h"]))).alias("h")).join(spread, "h")
+    found = rows.select("key", F.explode(F.array_distinct(_hashes(F.col("doc.text")))).alias("h")).join(spread, "h")
     per_row = found.groupBy("key").agg(F.collect_set("h").alias("drop"))
     lines = F.split(F.col("doc.text"), "\n")
     kept = F.when(F.col("drop").isNull(), lines).otherwise(
