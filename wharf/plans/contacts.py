@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from wharf.functions.dates import epoch_millis_ntz
 from wharf.operators.changes import MergeClause, compare_states, dedupe_changes, last_change, merge, state_as_of
 from wharf.operators.sequence import keyed_rank, next_in_sequence
+from wharf.sources.parts import PartTable
 from wharf.sources.tables import read_table
 from wharf.sources.workspace import new_area, write_and_read
-from wharf.streaming.tables import BatchTable, VersionedTable
+from wharf.streaming.tables import VersionedTable
 
 ATTRS = ["first_name", "last_name", "email", "phone_number", "full_address"]
 ORDER = ["update_time", "change_id"]
@@ -72,10 +73,10 @@ def visible(state: DataFrame) -> DataFrame:
 
 
 def merge_into_customers(changes: DataFrame, path: str) -> DataFrame:
-    """Merge a batch of changes into the customer table at ``path``, as its next version; returns the new state."""
-    table = VersionedTable(changes.sparkSession, path, STATE_SCHEMA)
-    table.write(upsert_merge(table.latest(), changes), table.next_version())
-    return table.latest()
+    """Merge a batch of changes into the customer table at ``path``, rewriting only parts that hold its customers; returns the new state."""
+    table = PartTable(changes.sparkSession, path, STATE_SCHEMA, "customer_id")
+    table.merge(changes, upsert_merge)
+    return table.read()
 
 
 def run_contact_upsert_merge(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
@@ -87,21 +88,23 @@ def merge_into_history(changes: DataFrame, path: str, derive: Callable[[DataFram
     """Keep a table that ``derive`` makes of each customer's changes current as batches of them arrive.
 
     New changes are appended to a log next to the table. Only customers that they touch are derived again, so
-    late changes find their place; the others' rows are carried over. Changes that came before have no effect.
+    late changes find their place, and only parts that hold these customers are read and rewritten. Changes that
+    came before have no effect.
     """
     spark = changes.sparkSession
-    log = BatchTable(spark, f"{path}/changes", CHANGE_SCHEMA)
-    schema = derive(spark.createDataFrame([], CHANGE_SCHEMA)).schema
-    table = VersionedTable(spark, f"{path}/table", ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in schema))
+    log = PartTable(spark, f"{path}/changes", CHANGE_SCHEMA, "customer_id")
+    table = PartTable(spark, f"{path}/table", derive(spark.createDataFrame([], CHANGE_SCHEMA)).schema, "customer_id")
     version = table.next_version()
-    columns = log.before(version).columns
-    new = dedupe_changes(changes).join(log.before(version).select("change_id"), "change_id", "left_anti")
-    log.write(new.select(*columns), version)
+    known = log.read(log.parts_of(changes), version)
+    log.append(dedupe_changes(changes).join(known.select("change_id"), "change_id", "left_anti"), version)
     touched = log.only(version).select("customer_id").distinct()
-    again = log.before(version + 1).join(touched, "customer_id", "left_semi")
-    others = table.latest().join(touched, "customer_id", "left_anti")
-    table.write(others.unionByName(derive(again)), version)
-    return table.latest()
+
+    def derive_again(rows: DataFrame, customers: DataFrame) -> DataFrame:
+        again = log.read(table.parts_of(customers), version + 1).join(customers, "customer_id", "left_semi")
+        return rows.join(customers, "customer_id", "left_anti").unionByName(derive(again))
+
+    table.merge(touched, derive_again)
+    return table.read()
 
 
 def scd2_history(changes: DataFrame) -> DataFrame:

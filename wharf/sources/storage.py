@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from wharf.sources.workspace import made_here
@@ -64,3 +66,34 @@ def drop_partitions(spark: SparkSession, table_path: str, column: str, values: l
         if fs.exists(p) and fs.delete(p, True):
             n += 1
     return n
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers see either all of it or none."""
+    fs, target = _fs(spark, path)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(draft, target):
+        fs.delete(target, False)
+        fs.rename(draft, target)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small file."""
+    fs, file = _fs(spark, path)
+    stream = fs.open(file)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def child_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder, hidden ones left out; none if it doesn't exist."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isFile()]
+    return [n for n in names if not n.startswith(".")]

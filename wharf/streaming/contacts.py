@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.plans.contacts import upsert_merge, visible
-from wharf.streaming.tables import FILES_PER_TRIGGER, BatchTable, VersionedTable, run_available
+from wharf.sources.parts import PartTable
+from wharf.streaming.tables import FILES_PER_TRIGGER, BatchTable, run_available
 
 CHANGE_SCHEMA = ("change_id bigint, customer_id bigint, op string, first_name string, last_name string, "
                  "email string, phone_number string, full_address string, update_time timestamp_ntz")
@@ -30,23 +31,20 @@ def change_stream(spark: SparkSession, landing: str, files_per_batch: int | None
 
 
 class StreamMerge:
-    """Merges each batch into the customer state, version by version.
+    """Merges each batch into the parts of the customer state that hold its customers.
 
     The state keeps deleted customers as tombstones with the time of their
     delete, so a late change older than the delete cannot bring them back.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.state = VersionedTable(spark, f"{root}/customers", STATE_SCHEMA)
+        self.state = PartTable(spark, f"{root}/customers", STATE_SCHEMA, "customer_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        merged = upsert_merge(self.state.read_before(batch_id), batch.dropDuplicates(["change_id"]))
-        self.state.write(merged, batch_id)
+        self.state.merge(batch.dropDuplicates(["change_id"]), upsert_merge, batch_id)
 
     def table(self) -> DataFrame:
-        return visible(self.state.latest())
+        return visible(self.state.read())
 
 
 def merge_change_stream(spark: SparkSession, landing: str, root: str,
