@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def csv_fields(line: Column | str) -> Column:
     """Split a CSV line on commas outside double quotes and drop enclosing quotes.
 
-    Empty fields become NULL; nothing is trimmed.
+    Empty fields become NULL; nothing is trimmed. A comma is outside if an even number of quotes follows it. Such
+    commas become line breaks, which a line can't contain, so the work grows with the line's length only.
     """
     c = F.col(line) if isinstance(line, str) else line
-    raw = F.split(c, COMMA_OUTSIDE_QUOTES, -1)
+    pieces = F.transform(F.reverse(F.split(c, '"', -1)), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    raw = F.split(F.array_join(F.reverse(pieces), '"'), "\n", -1)
     return F.transform(
         raw,
         lambda f: F.nullif(F.regexp_replace(f, r'^"(.*)"$', "$1"), F.lit("")),

@@ -11,6 +11,7 @@ from wharf.plans.layout import build_lookup_index, lookup, write_lookup_index
 from wharf.sources.storage import partition_values
 from wharf.sources.tables import read_table
 from wharf.sources.workspace import new_area, write_and_read
+from wharf.streaming.summary import Summary
 
 
 def pricing_summary(lineitem: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -29,6 +30,20 @@ def run_pricing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing_summary(read_table(spark, tables_dir, "lineitem", cols), dt.date(1998, 12, 1) - dt.timedelta(days=90))
 
 
+def kept_pricing_summary(lineitem: DataFrame, path: str) -> Summary:
+    """The pricing summary as a stored table that changes of the lines keep current."""
+    disc_price = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    measures = {"qty": F.col("l_quantity"), "base_price": F.col("l_extendedprice"), "disc_price": disc_price,
+                "charge": disc_price * (1 + F.col("l_tax")), "disc": F.col("l_discount")}
+    return Summary(lineitem, path, ["l_returnflag", "l_linestatus"], measures, "l_shipdate")
+
+
+def pricing_columns(summary: DataFrame) -> DataFrame:
+    return summary.select("l_returnflag", "l_linestatus", "sum_qty", "sum_base_price", "sum_disc_price", "sum_charge", "avg_qty",
+                          F.col("avg_base_price").alias("avg_price"), "avg_disc", F.col("count").alias("count_order"),
+                          F.col("first").alias("first_shipdate"), F.col("last").alias("last_shipdate"))
+
+
 PRICING_SUMMARY_SQL = """
 SELECT l_returnflag, l_linestatus,
        SUM(l_quantity) AS sum_qty, SUM(l_extendedprice) AS sum_base_price,
