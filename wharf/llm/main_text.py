@@ -2,11 +2,12 @@
 
 The standard library's parser streams a page's events. Every block of text is a
 line with a ratio of characters to tags, which is high in prose and low in menus.
-A Gaussian smooths the ratios along the page, two-means clustering finds the
+A Gaussian smooths the ratios along the page, two-means clustering of their logarithms finds the
 threshold between low and high, and the containers of the high lines are the
-content regions: short paragraphs and headings inside them stay. Elements whose tag or
-whole class name, id or role is that of a menu, advert, form, comments and the like are left out before.
-Where only a part of a longer name says so, a container is left out if none of its lines is dense.
+content regions: short paragraphs and headings inside them stay, and so do those between and right next to them.
+Elements whose tag is that of a menu, footer and the like are left out before, and so are containers with such a class name, id or role.
+Where only a part of a longer name says so, a container is left out if none of its lines is dense. A form is
+left out unless it wraps most of the page's prose.
 
 Defined results: a NULL page counts as empty and gives an empty text; repeated rows
 are extracted one by one; an empty table gives an empty result.
@@ -31,10 +32,15 @@ REGIONS = frozenset("article main section div td body".split())
 BLOCKS = REGIONS | frozenset("""address aside blockquote caption dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
     header hr html li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split())
 #: Elements whose text is never content.
-SKIPPED = frozenset("""head script style noscript template iframe object svg canvas nav footer aside form button select textarea
+SKIPPED = frozenset("""head script style noscript template iframe object svg canvas nav footer aside button select textarea
     dialog menu title""".split())
 #: Containers that a part of their name makes doubtful.
 DOUBTFUL = (REGIONS | frozenset("ul ol dl table".split())) - frozenset("body article main".split())
+#: Elements of running text, whose own names say nothing: ids are often made from a heading's words.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Characters per tag below which a line outside articles makes no region of content, and from which it does on any page.
+THIN, FULL = 10, 20
 #: The same as a whole class name, id or role.
 SKIPPED_WORDS = frozenset("""ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar
     menu nav navbar navigation breadcrumb breadcrumbs cookie cookies consent gdpr notice notices popup modal overlay comment comments
@@ -48,7 +54,7 @@ KERNEL = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 
 
 class Page(HTMLParser):
-    """Collects the blocks of a page: text, tags, region and whether it is a heading."""
+    """Collects the blocks of a page: text, tags, region and the element of running text that it is, if any."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -56,9 +62,9 @@ class Page(HTMLParser):
         self.parents: list[int] = [-1]
         self.kinds: list[str] = [""]
         self.doubtful: set[int] = set()
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int, str]] = []
         self.text: list[str] = []
-        self.tags, self.heading = 0, False
+        self.tags, self.element = 0, ""
 
     def _skipped(self) -> bool:
         return bool(self.open) and self.open[-1][1]
@@ -69,7 +75,7 @@ class Page(HTMLParser):
     def _flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self._region(), self.heading))
+            self.lines.append((text, self.tags, self._region(), self.element))
         if self.text:
             self.text, self.tags = [], 0
 
@@ -80,7 +86,7 @@ class Page(HTMLParser):
         skipped = SKIPPED_WORDS if any(t in ("article", "main") for t, _, _ in self.open) else SKIPPED_WORDS | HEADERS
         names = {tag}
         for name, value in attrs:
-            if name in ("class", "id", "role") and tag not in ("body", "html", "article", "main"):
+            if name in ("class", "id", "role") and tag not in PROSE and tag not in ("body", "html", "article", "main", "form"):
                 names.update((value or "").lower().split())
             elif name == "hidden":
                 return True, False
@@ -89,18 +95,18 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._flush()
-            self.heading = tag in ("h1", "h2", "h3")
+            self.element = tag if tag in PROSE else ""
             if self.open and self.open[-1][0] == "p" or tag == "li" and self.open and self.open[-1][0] == "li":
                 self.open.pop()
         elif tag == "br":
             self.text.append(" ")
         self.tags += 1
         if tag == "body":
-            self.open = []  # a head that was never closed
+            self.open, self.tags = [], 1  # also after a head that was never closed
         if tag in VOID:
             return
         skipped, doubtful = (True, False) if self._skipped() else self._says_skip(tag, attrs)
-        if (tag in REGIONS or doubtful) and not skipped:
+        if (tag in REGIONS or doubtful or tag == "form") and not skipped:
             if doubtful:
                 self.doubtful.add(len(self.parents))
             self.parents.append(self._region())
@@ -113,7 +119,7 @@ class Page(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self._flush()
-            self.heading = False
+            self.element = ""
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
@@ -154,21 +160,41 @@ def main_text(html: str) -> str:
     page._flush()
     if not page.lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in page.lines])
-    weights = np.convolve(np.ones(len(ratios)), KERNEL)[2:-2]
-    smooth = np.convolve(ratios, KERNEL)[2:-2] / weights
+    regions = [set(page.ancestors(region)) for _, _, region, _ in page.lines]
+    ratios = np.log1p([len(text) / max(1, tags) for text, tags, _, _ in page.lines])
+    smooth = np.convolve(ratios, KERNEL)[2:-2] / np.convolve(np.ones(len(ratios)), KERNEL)[2:-2]
     border = min(threshold(smooth), float(smooth.max()))
-    dense = {r for (_, _, region, _), ratio in zip(page.lines, ratios) if ratio >= border for r in page.ancestors(region)}
-    sparse = page.doubtful - dense
+    dense = {r for around, ratio in zip(regions, ratios) if ratio >= border for r in around}
+    prose = {r: 0 for r in range(len(page.parents)) if page.kinds[r] == "form"} | {-1: 0}
+    for (text, *_), around, ratio in zip(page.lines, regions, ratios):
+        for r in around & prose.keys() | {-1} if ratio >= border else ():
+            prose[r] += len(text)
+    left_out = page.doubtful - dense | {r for r, size in prose.items() if 2 * size < prose[-1] or not size}
+    kept = [left_out.isdisjoint(around) for around in regions]
     chosen: set[int] = set()
-    for (_, _, region, _), ratio in zip(page.lines, smooth):
-        if ratio >= border and sparse.isdisjoint(page.ancestors(region)):
+    full = ratios >= np.log1p(FULL)
+    within = np.array([any(page.kinds[r] in ("article", "main") for r in around) for around in regions])
+    content = (smooth >= border) & (within | (ratios >= np.log1p(THIN))) | full
+    for (_, _, region, _), keep in zip(page.lines, (content if (content & kept).any() else smooth >= border) & kept):
+        if keep:
             whole = [r for r in page.ancestors(region) if page.kinds[r] in ("article", "main")]
             chosen.add(whole[-1] if whole else next(r for r in page.ancestors(region) if r == 0 or page.kinds[r] in REGIONS))
     above = {r for c in chosen for r in page.ancestors(c)}
-    inside = {r for r in range(len(page.parents)) if any(a in chosen and page.kinds[a] not in ("", "body") or a == r and a in chosen for a in page.ancestors(r))}
-    return "\n\n".join([text for text, _, region, heading in page.lines
-                        if (region in inside or heading and region in above) and sparse.isdisjoint(page.ancestors(region))])
+    inner = {c for c in chosen if page.kinds[c] not in ("", "body")}
+    picked = {i for i, ((_, _, region, _), around) in enumerate(zip(page.lines, regions)) if region in chosen or not inner.isdisjoint(around)}
+    if picked and not any(page.kinds[c] in ("article", "main") for c in chosen):
+        first, last = min(picked), max(picked)
+
+        def belongs(i: int) -> bool:
+            return 0 <= i < len(kept) and kept[i] and (page.lines[i][3] != "" or full[i])
+
+        while belongs(first - 1):
+            first -= 1
+        while belongs(last + 1):
+            last += 1
+        picked = set(range(first, last + 1))
+    return "\n\n".join([text for i, (text, _, region, element) in enumerate(page.lines)
+                        if kept[i] and (i in picked or element in HEADINGS and region in above)])
 
 
 def extract(pages: DataFrame) -> DataFrame:
