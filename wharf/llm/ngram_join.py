@@ -31,8 +31,8 @@ from wharf.sources.workspace import new_area, write_and_read
 WORDS, LEAST = 4, 85
 #: Counters of the frequency table, and how many of them are summed in one row.
 COUNTERS, WIDTH = 1 << 20, 16
-#: Parts into which sets are cut to bound their difference.
-PARTS = 16
+#: Parts into which sets are cut to bound their difference, and the longest lists whose pairs are filtered one by one.
+PARTS, SHORT = 64, 16
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -81,7 +81,7 @@ def frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, ``hash`` of the text, size ``n`` of its set, ``set_id`` and ``prefix``, its rarest n-grams."""
+    """Per row: doc_id, ``hash`` of the text, size ``n`` of its set, ``set_id``, ``prefix`` (its rarest n-grams) and the sizes of its ``parts``."""
     level = frequencies(docs)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,25 +90,49 @@ def prefixes(docs: DataFrame) -> DataFrame:
             rare = [s[np.argsort(level[s % COUNTERS], kind="stable")[:prefix_size(len(s))]] if len(s) else s for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["hash"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
-                names=["doc_id", "hash", "n", "set_id", "prefix"])
+                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array(rare, pa.list_(pa.int64())),
+                 pa.array([np.minimum(np.bincount(s % PARTS, minlength=PARTS), 65535).astype(np.uint16).tobytes() for s in sets], pa.binary())],
+                names=["doc_id", "hash", "n", "set_id", "prefix", "parts"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(rows, "doc_id long, hash long, n long, set_id binary, prefix array<long>")
+    return docs.mapInArrow(rows, "doc_id long, hash long, n long, set_id binary, prefix array<long>, parts binary")
 
 
 def shared_lists(classes: DataFrame) -> DataFrame:
-    """(value, node, n) for prefix n-grams that several sets share, listed apart by length.
+    """(value, node, n, behind, sets) for prefix n-grams that several sets share, listed apart by length.
 
     Similar sets are at most one class of lengths apart, so a set joins the list of its own class and that of the next.
+    ``behind`` counts the n-grams of the set from this one on, and ``sets`` those in the list.
     """
-    rows = classes.select("node", "n", F.explode("prefix").alias("gram"))
+    rows = classes.select("node", "n", F.posexplode("prefix").alias("place", "gram")).withColumn("behind", F.col("n") - F.col("place")).drop("place")
     rows = rows.join(rows.groupBy("gram").agg(F.count("*").alias("sets")).filter("sets > 1").select("gram"), "gram")
     # Rounding may not put similar lengths two classes apart, hence the slightly wider classes.
     own = F.floor(F.log("n") / float(np.log(100 / LEAST) + 1e-9))
-    rows = rows.select("node", "n", "gram", F.posexplode(F.array(own, own + 1)).alias("later", "length"))
+    rows = rows.select("node", "n", "behind", "gram", F.posexplode(F.array(own, own + 1)).alias("later", "length"))
     lists = rows.groupBy("gram", "length").agg(F.count("*").alias("sets"), F.min("later").alias("later")).filter("sets > 1 AND later = 0")
-    return rows.join(lists.select("gram", "length"), ["gram", "length"]).select(F.xxhash64("gram", "length").alias("value"), "node", "n")
+    return rows.join(lists.drop("later"), ["gram", "length"]).select(F.xxhash64("gram", "length").alias("value"), "node", "n", "behind", "sets")
+
+
+def likely_pairs(lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """(value, node, n): the pairs from short lists that pass the filters on length, position and parts, each as a list of two."""
+    short = lists.filter(F.col("sets") <= SHORT).drop("sets")
+    other = short.select("value", F.col("node").alias("b"), F.col("n").alias("m"), F.col("behind").alias("left"))
+    overlap = F.ceil(LEAST * (F.col("n") + F.col("m")) / (100 + LEAST) - 1e-9)
+    near = (F.col("node") < F.col("b")) & (100 * F.least("n", "m") >= LEAST * F.greatest("n", "m")) & (F.least("behind", "left") >= overlap)
+    pairs = short.join(other, "value").filter(near).select(F.col("node").alias("a"), "b", "n", "m").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("parts").alias(f"of_{side}")), side)
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, PARTS).astype(np.int64) for c in ("of_a", "of_b"))
+            n, m = batch["n"].to_numpy(), batch["m"].to_numpy()
+            keep = np.abs(one - other).sum(axis=1) <= n + m - 2 * least_overlap(n, m)
+            yield batch.select(["a", "b", "n", "m"]).filter(pa.array(keep))
+
+    pairs = pairs.select("a", "b", "n", "m", "of_a", "of_b").mapInArrow(close, "a long, b long, n long, m long")
+    both = F.array(F.struct(F.col("a").alias("node"), "n"), F.struct(F.col("b").alias("node"), F.col("m").alias("n")))
+    return pairs.select(F.xxhash64("a", "b").alias("value"), F.inline(both))
 
 
 class Sets:
@@ -127,7 +151,7 @@ class Sets:
         self.ranks = rank[value][order]
         place = np.arange(len(owner)) - np.repeat(self.start, self.size)
         self.commonness = np.add.reduceat(count[value], self.start) / self.size
-        self.parts = np.bincount(owner * PARTS + self.ranks * PARTS // len(count), minlength=len(sets) * PARTS).reshape(-1, PARTS)
+        self.parts = np.bincount(owner * PARTS + self.ranks % PARTS, minlength=len(sets) * PARTS).reshape(-1, PARTS)
         early = np.flatnonzero(place < np.repeat(prefix_size(self.size), self.size))
         early = early[np.argsort(self.ranks[early], kind="stable")]
         self.owner, self.place = owner[early], place[early]
@@ -180,7 +204,7 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     rows = write_and_read(prefixes(docs), new_area(spark, "prefixes"))
     first = F.min(F.struct("doc_id", "hash")).alias("first")
-    classes = rows.filter("n > 0").groupBy("set_id", "n").agg(first, F.min("doc_id").alias("least"), F.first("prefix").alias("prefix"))
+    classes = rows.filter("n > 0").groupBy("set_id", "n").agg(first, F.min("doc_id").alias("least"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts"))
     classes = write_and_read(classes.select(F.monotonically_increasing_id().alias("node"), "*"), new_area(spark, "sets"))
     lists = write_and_read(shared_lists(classes), new_area(spark, "lists"))
 
@@ -190,7 +214,9 @@ def linked_documents(docs: DataFrame) -> DataFrame:
         return (whole.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("hash")))
                 .select("node", "text").dropDuplicates(["node"]))
 
-    roots = components(family_links(lists, texts, connect))
+    close = write_and_read(likely_pairs(lists, classes), new_area(spark, "likely"))
+    long = lists.filter(F.col("sets") > SHORT).select("value", "node", "n")
+    roots = components(family_links(long.unionByName(close), texts, connect))
     named = classes.select("node", "set_id", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = named.join(named.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("set_id", "component_id")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
