@@ -116,3 +116,28 @@ def tag_masks(df: DataFrame, tags: Mapping[str, str | None],
         if fn:
             out[f.name] = fn(F.col(f.name)).cast(f.dataType)
     return (df.withColumns(out) if out else df), report
+
+
+#: Where a tag can be set, the nearest place first.
+TAG_LEVELS = ("COLUMN", "TABLE", "SCHEMA", "DATABASE")
+
+
+def nearest_tags(place: tuple[str, str, str], columns: Sequence[str],
+                 tags: Mapping[tuple[str, ...], str]) -> dict[str, tuple[str | None, str | None]]:
+    """(tag, level) of each column of the table at ``place`` (database, schema, table).
+
+    ``tags`` maps a database, schema, table or column, named from the database down, to its tag. A tag
+    passes down to everything inside unless something nearer to the column has its own.
+    """
+    found = {}
+    for column in columns:
+        path = (*place, column)
+        set_at = next((n for n in range(4, 0, -1) if path[:n] in tags), None)
+        found[column] = (tags[path[:set_at]], TAG_LEVELS[4 - set_at]) if set_at else (None, None)
+    return found
+
+
+def constant_mask(column: Column, data_type: str) -> Column:
+    """A constant of the column's own type; NULL stays NULL."""
+    value = F.lit("***MASKED***") if data_type == "string" else F.lit("1900-01-01") if data_type.startswith(("date", "timestamp")) else F.lit(0)
+    return F.when(column.isNotNull(), value.cast(data_type))

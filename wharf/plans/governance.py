@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.hashing import uniform_from_key
-from wharf.operators.masking import (RowPolicy, apply_masks, code_list_mask, effective_tags, full_mask,
-                                     null_mask, prefix_mask, scoped_delete, scoped_update, tag_masks)
+from wharf.operators.masking import (RowPolicy, apply_masks, code_list_mask, constant_mask, effective_tags, full_mask,
+                                     nearest_tags, null_mask, prefix_mask, scoped_delete, scoped_update, tag_masks)
 from wharf.operators.relational import literal_table
 from wharf.sources.tables import read_table
 from wharf.sources.workspace import new_area, write_and_read
@@ -233,6 +233,44 @@ def run_people_column_classify(spark: SparkSession, tables_dir: str) -> DataFram
     return classify_columns(read_table(spark, tables_dir, "people"))
 
 
+#: Place of each table, and the tags of a marketing and a clinical database.
+TAGGED_TABLES = {"people": ("marketing", "profiles", "people"), "partner_feed": ("marketing", "profiles", "partner_feed"),
+                 "contact_updates": ("marketing", "crm", "contact_updates"), "patients": ("clinic", "records", "patients")}
+DATABASE_TAGS = {
+    ("marketing",): "orange", ("clinic",): "red", ("marketing", "crm"): "red", ("marketing", "profiles", "partner_feed"): "green",
+    ("marketing", "profiles", "people", "up_id"): "green", ("marketing", "crm", "contact_updates", "customer_id"): "green",
+    ("clinic", "records", "patients", "patient_id"): "green", ("marketing", "profiles", "partner_feed", "email_address_1"): "red"}
+PROTECTION_SCHEMA = "table_name string, column_name string, tag string, tag_level string, rows_shown bigint, cells_masked bigint"
+
+
+def protect_table(table: DataFrame, place: tuple[str, str, str], tags: dict[tuple[str, ...], str], recent: Column | None,
+                  path: str) -> list[tuple]:
+    """Write the copy of a table that its tags allow to show; returns a report row for each column.
+
+    Red masks every type, orange only text. A table that is red as a whole shows recent rows only.
+    """
+    found = nearest_tags(place, table.columns, tags)
+    whole = nearest_tags(place, [""], tags)[""][0]
+    shown = table if whole != "red" or recent is None else table.filter(F.coalesce(recent, F.lit(False)))
+    masked = [c for c, t in table.dtypes if found[c][0] == "red" or found[c][0] == "orange" and t == "string"]
+    types = dict(table.dtypes)
+    shown.withColumns({c: constant_mask(F.col(c), types[c]) for c in masked}).write.mode("overwrite").parquet(path)
+    # Masks keep NULLs, so the written copy tells which cells they replaced.
+    counts = table.sparkSession.read.parquet(path).agg(F.count("*").alias("rows"), *[F.count(F.col(c)).alias(f"n_{c}") for c in masked]).first()
+    return [(place[2], c, *found[c], counts["rows"], counts[f"n_{c}"] if c in masked else 0) for c in table.columns]
+
+
+def run_tagged_database_protect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Protect four tables of two databases; returns which tag applied to each column, and what it masked."""
+    area, report = new_area(spark, "protected"), []
+    since = F.lit("2024-03-10").cast("timestamp_ntz")
+    for name, place in TAGGED_TABLES.items():
+        table = read_table(spark, tables_dir, name)
+        day = next((c for c in ("update_time", "service_start_date") if c in table.columns), None)
+        report += protect_table(table, place, DATABASE_TAGS, F.col(day) >= since if day else None, f"{area}/{name}")
+    return spark.createDataFrame(report, PROTECTION_SCHEMA)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) for checking
 
 ROLE_MASK_SQL = """
