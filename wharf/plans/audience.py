@@ -9,6 +9,7 @@ that the identity map links to the person. It is written partitioned by
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -394,11 +395,14 @@ def write_visitors(visitors: DataFrame, path: str) -> DataFrame:
 
 
 def run_pixel_visitor_merge(spark: SparkSession, tables_dir: str, earlier: DataFrame | None = None, out_path: str | None = None) -> DataFrame:
-    """Merge the visits into the tables of an earlier run, if there is one."""
+    """Merge the visits into the tables of an earlier run, if there is one.
+
+    Each merge writes a folder of its own under ``out_path``, so the tables that it reads stay whole if it fails.
+    """
     visits = read_table(spark, tables_dir, "pixel_visits", ["pixel_id", "cookie_sync_id", "url", "created_at"])
     partner = read_table(spark, tables_dir, "partner_feed", ["partner_uid", "email_address_1", "sha256"])
     people = read_table(spark, tables_dir, "people", ["up_id", "personal_emails", "sha256_personal_email", "last_updated", *CONTACT_COLUMNS])
-    return write_visitors(merge_visitors(earlier, visits, partner, people), out_path or new_area(spark, "visitors"))
+    return write_visitors(merge_visitors(earlier, visits, partner, people), f"{out_path or new_area(spark, 'visitors')}/{uuid.uuid4().hex}")
 
 
 def address_persons(visits: DataFrame, device_keys: DataFrame, people: DataFrame) -> DataFrame:
