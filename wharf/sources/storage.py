@@ -75,9 +75,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(draft)
     out.write(bytearray(text.encode()))
     out.close()
-    if not fs.rename(draft, target):
-        fs.delete(target, False)
-        fs.rename(draft, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    how = spark._sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    how[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(draft, target, how)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
