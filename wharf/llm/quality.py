@@ -3,9 +3,10 @@
 Every document gets a few ratios (symbols, repeated word windows, repeated
 lines, capitals, exclamation marks). A KLL quantile sketch per (language, source) and ratio
 describes what is usual there; sketches merge, so small groups fall back to the
-merged sketch of their language, or of the whole corpus. A document is
-rejected when a ratio lies far above the usual range of its group. All work is
-done with DataFrame functions.
+merged sketch of their language, or of the whole corpus. What is usual is read
+from the upper half of the sketch: from the median on, each quantile extends the usual
+range unless it jumps far beyond the ones before it, as junk does. A document is
+rejected when a ratio lies beyond that range. All work is done with DataFrame functions.
 
 Defined results: a NULL text counts as no words and fails the base rule; NULL
 languages and sources form groups of their own; repeated rows are judged one by
@@ -25,10 +26,12 @@ from wharf.sources.workspace import new_area, write_and_read
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 
-#: Least distance from the group's median at which a ratio counts as unusual.
-SLACK = {"symbol_share": 0.06, "repeat_share": 0.45, "dup_line_share": 0.5, "capital_share": 0.35, "shout_share": 0.06}
-#: Distance in spreads (median less first decile), for groups that vary more than the slack.
-SPREADS = 6.0
+#: How far a ratio may lie beyond the highest usual one: a small tolerance, and a factor.
+REACH = {"symbol_share": (0.03, 1.5), "repeat_share": (0.05, 3.0), "dup_line_share": (0.05, 3.0), "capital_share": (0.01, 2.0), "shout_share": (0.02, 2.0)}
+#: Quantiles looked at, from the median to the last percent.
+RANKS = [0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 0.92, 0.94, 0.96, 0.98, 0.99]
+#: Repeated words and lines that say nothing about a text, as any short one may have them.
+CHANCE_WORDS, CHANCE_LINES = 20, 3
 #: Groups with fewer documents use the merged sketch of their language, then of the corpus.
 MIN_GROUP = 200
 
@@ -84,43 +87,47 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     c = docs.select(F.struct("*").alias("doc"), counts.alias("c"))
     share = lambda part, whole: F.coalesce(F.try_divide(part.cast("double"), whole), F.lit(0.0))
+    beyond = lambda part, chance: F.greatest(part - chance, F.lit(0))
     chars, w, ls = F.col("c.word_chars"), F.col("c.w"), F.col("c.lines")
     rules = F.struct(
         w["n_words"].alias("n_words"), chars.alias("word_chars"), F.col("c.n_symbols").alias("n_symbols"),
         ls["dup"].cast("long").alias("n_dup_lines"), w["n_repeat_words"].alias("n_repeat_words"),
         ((w["n_words"] < 50) | (100 * w["n_repeat_words"] > 50 * w["n_words"])).alias("base_failed"),
-        share(F.col("c.n_symbols"), chars).alias("symbol_share"), share(w["n_repeat_words"], w["n_words"]).alias("repeat_share"),
-        share(ls["dup"], ls["all"]).alias("dup_line_share"), share(F.col("c.capitals"), chars).alias("capital_share"),
+        share(F.col("c.n_symbols"), chars).alias("symbol_share"), share(beyond(w["n_repeat_words"], CHANCE_WORDS), w["n_words"]).alias("repeat_share"),
+        share(beyond(ls["dup"], CHANCE_LINES), ls["all"]).alias("dup_line_share"), share(F.col("c.capitals"), chars).alias("capital_share"),
         share(F.col("c.shouts"), chars).alias("shout_share"),
     )
     return c.select("doc", rules.alias("rules"))
 
 
 def cutoffs(measured: DataFrame) -> DataFrame:
-    """One row per (lang, source): the highest usual value of each ratio, from merged quantile sketches."""
+    """One row per (lang, source): the highest value of each ratio that passes, from merged quantile sketches."""
     sketched = measured.filter(~F.col("rules.base_failed")).groupBy(F.col("doc.lang").alias("lang"), F.col("doc.source").alias("source")).agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.col(f"rules.{m}")).alias(m) for m in SLACK])
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.col(f"rules.{m}")).alias(m) for m in REACH])
 
     def merged(by: list[str], tag: str) -> DataFrame:
-        return sketched.groupBy(*by).agg(F.sum("n").alias(f"n_{tag}"), *[F.kll_merge_agg_double(m).alias(f"{m}_{tag}") for m in SLACK])
+        return sketched.groupBy(*by).agg(F.sum("n").alias(f"n_{tag}"), *[F.kll_merge_agg_double(m).alias(f"{m}_{tag}") for m in REACH])
 
     by_lang = merged(["lang"], "lang").withColumnRenamed("lang", "of_lang")
     wide = sketched.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(merged([], "all"))
 
     def cutoff(m: str) -> Column:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).when(F.col("n_lang") >= MIN_GROUP, F.col(f"{m}_lang")).otherwise(F.col(f"{m}_all"))
-        low, mid = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
-        return (mid + F.greatest(F.lit(SLACK[m]), SPREADS * (mid - low))).alias(m)
+        tolerance, factor = REACH[m]
+        reach = lambda usual: tolerance + factor * usual
+        values = F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, RANKS)))
+        extend = lambda usual, value: F.when(value <= reach(usual), value).otherwise(usual)
+        return _let(values, lambda v: F.aggregate(v, F.get(v, F.lit(0)), extend, reach)).alias(m)
 
-    return wide.select("lang", "source", *[cutoff(m) for m in SLACK])
+    return wide.select("lang", "source", *[cutoff(m) for m in REACH])
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """Adds ``kept``: the base rule holds and no ratio exceeds the cutoff of the document's group."""
-    lim = limits.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*SLACK).alias("limits"))
+    lim = limits.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*REACH).alias("limits"))
     joined = measured.join(lim, F.col("doc.lang").eqNullSafe(F.col("of_lang")) & F.col("doc.source").eqNullSafe(F.col("of_source")), "left")
     usual = F.lit(True)
-    for m in SLACK:
+    for m in REACH:
         usual = usual & F.coalesce(F.col(f"rules.{m}") <= F.col(f"limits.{m}"), F.lit(True))
     return joined.select("doc", "rules", (~F.col("rules.base_failed") & usual).alias("kept"))
 
