@@ -1,14 +1,13 @@
 """Log-probabilities of texts from a probabilistic suffix tree.
 
-The model spells a text's lower-cased words: it predicts each byte from those before it in
-the word. A context is kept where its next bytes diverge from what the next shorter context predicts by
+The model predicts each byte of a text's lower-cased words, joined by single spaces, from the bytes before it; contexts
+run on over preceding words. A context is kept where its next bytes diverge from what the next shorter context predicts by
 more than chance would explain; its distribution is smoothed with the shorter one's. A byte is scored by the
-longest kept suffix of what precedes it. The words themselves are the tree's first level: their counts are smoothed
-with what spelling them yields, so that unseen words are predicted from parts of others.
+longest kept suffix of what precedes it.
 
-Counts of a large corpus fit no single machine. Documents are dealt into blocks and each names the words that it
-has; words are counted, spelled and scored once, and every block gets just the answers to what it asked. Words
-are spelled in blocks in the same way.
+Counts of a large corpus fit no single machine. Documents are dealt into blocks, and each names the words and the
+byte windows that it has. These are counted, and the windows scored, once for the whole corpus; every block gets just
+the answers to what it asked.
 
 Defined results: documents whose CRC-32 of doc_id leaves 1 modulo 5 are held out of training; a NULL
 doc_id counts as an empty text there; a NULL text counts as empty and is scored as its end; repeated rows are
@@ -18,7 +17,6 @@ counted and scored one by one; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,12 +28,13 @@ from wharf.sources.tables import read_table
 from wharf.sources.workspace import new_area, write_and_read
 
 #: Bytes of the longest context; with the next byte they make a 64-bit number.
-DEPTH = 7
+DEPTH = 5
 #: A context is kept if its log-likelihood gain is above this many nats for each different next byte.
 GAIN = 2.0
-#: Mean bytes of text, and mean number of different words, in a block.
-BLOCK_BYTES, BLOCK_WORDS = 24_000_000, 250_000
+#: Mean bytes of text in a block, and byte windows of it that are counted at a time.
+BLOCK_BYTES, BATCH = 24_000_000, 1 << 21
 END = b"\n"
+ASKED = "block long, word binary, key long, n long"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -43,35 +42,40 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").translate(LOWER).split(), END]
 
 
-def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word and the space after it: the bytes up to there, as a number, and the word's place."""
-    size = np.array([len(w) + 1 for w in words])
-    data = np.frombuffer(b"".join([bytes(DEPTH - 1) + b" " + w + b" " for w in words]), np.uint8).astype(np.int64)
+def windows(words: list[bytes]) -> np.ndarray:
+    """For each byte of the words, joined by spaces, and of the end: itself and the DEPTH bytes before it, as a number."""
+    data = np.frombuffer(bytes(DEPTH - 1) + END + b" ".join(words[:-1]) + END, np.uint8).astype(np.int64)
     keys = np.zeros(len(data) - DEPTH, np.int64)
     for i in range(DEPTH + 1):
         keys = keys << 8 | data[i:i + len(keys)]
-    word = np.repeat(np.arange(len(words)), size)
-    return keys[np.arange(len(word)) + word * DEPTH], word
+    return keys
 
 
-def ask(docs: pd.DataFrame) -> pd.DataFrame:
-    """The different words of a block, with their number in its training documents."""
-    counts: Counter[bytes] = Counter()
-    for held_out, text in zip(docs["held_out"], docs["text"]):
-        if held_out:
-            counts.update(dict.fromkeys(words_of(text), 0))
-        else:
-            counts.update(words_of(text))
-    return pd.DataFrame({"block": docs["block"].iloc[0], "word": list(counts), "n": list(counts.values())})
+def count_windows(found: list[np.ndarray], held_out: bool) -> pd.DataFrame:
+    """The different windows, with their number if they are for training."""
+    key, n = np.unique(np.concatenate(found), return_counts=True)
+    return pd.DataFrame({"key": key, "n": n * (not held_out)})
 
 
-def count_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Byte sequences of words, counted as often as the words occur."""
-    for words in batches:
-        if len(words):
-            keys, word = spell(words["word"].tolist())
-            key, inverse = np.unique(keys, return_inverse=True)
-            yield pd.DataFrame({"key": key, "n": np.bincount(inverse, words["n"].to_numpy()[word]).astype(np.int64)})
+def ask(docs: pd.DataFrame) -> pd.DataFrame:
+    """The different words and byte windows of a block, with their numbers in its training documents."""
+    words: Counter[bytes] = Counter()
+    counted = []
+    for held_out, texts in docs.groupby("held_out")["text"]:
+        waiting, size = [], 0
+        for text in texts:
+            tokens = words_of(text)
+            words.update(dict.fromkeys(tokens, 0) if held_out else tokens)
+            waiting.append(windows(tokens))
+            size += len(waiting[-1])
+            if size > BATCH:
+                counted.append(count_windows(waiting, held_out))
+                waiting, size = [], 0
+        if waiting:
+            counted.append(count_windows(waiting, held_out))
+    keys = pd.concat(counted).groupby("key", as_index=False)["n"].sum()
+    asked = pd.concat([pd.DataFrame({"word": list(words), "n": list(words.values())}), keys]).astype({"key": "Int64"})
+    return asked.assign(block=docs["block"].iloc[0])[["block", "word", "key", "n"]]
 
 
 def short_contexts(pairs: np.ndarray) -> np.ndarray:
@@ -100,10 +104,8 @@ def grow(counts: pd.DataFrame, after_one: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"key": key, "value": np.log10(p)})
 
 
-def grow_tree(words: DataFrame) -> DataFrame:
-    """(key, value): log-probability of the last byte of each sequence that the words have."""
-    counts = words.select("word", "n").mapInPandas(count_bytes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counts = write_and_read(counts, new_area(words.sparkSession, "byte-counts"))
+def grow_tree(counts: DataFrame) -> DataFrame:
+    """(key, value): log-probability of the last byte of each window (key, n) after the others."""
     # At most one row for each pair of bytes.
     pairs = np.zeros((256, 256))
     for row in counts.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).collect():
@@ -113,23 +115,6 @@ def grow_tree(words: DataFrame) -> DataFrame:
     return counts.groupBy(ending.alias("ending")).applyInPandas(lambda c: grow(c, after_one), "key long, value double")
 
 
-def score_words(words: DataFrame, tree: DataFrame) -> DataFrame:
-    """(word, n, spelled): the log-probability of each word."""
-    blocks = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(1 + words.count() // BLOCK_WORDS)))
-
-    def need(words: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"part": words["part"].iloc[0], "key": np.unique(spell(words["word"].tolist())[0])})
-
-    def add(words: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        answers = answers.sort_values("key")
-        keys, word = spell(words["word"].tolist())
-        value = answers["value"].to_numpy()[np.searchsorted(answers["key"].to_numpy(), keys)]
-        return words[["word", "n"]].assign(spelled=np.bincount(word, value))
-
-    answers = blocks.groupBy("part").applyInPandas(need, "part long, key long").join(tree, "key")
-    return blocks.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(add, "word binary, n long, spelled double")
-
-
 def score_documents(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score by single words, and the tree's score."""
     spark = docs.sparkSession
@@ -138,22 +123,28 @@ def score_documents(docs: DataFrame) -> DataFrame:
     held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
     blocks = docs.select(F.pmod(F.xxhash64("doc_id", text), F.lit(1 + size // BLOCK_BYTES)).alias("block"),
                          F.col("doc_id").cast("long").alias("doc_id"), held.alias("held_out"), text.alias("text"))
-    asked = write_and_read(blocks.groupBy("block").applyInPandas(ask, "block long, word binary, n long"), new_area(spark, "asked-words"))
-    words = write_and_read(asked.groupBy("word").agg(F.sum("n").alias("n")), new_area(spark, "words"))
+    asked = write_and_read(blocks.groupBy("block").applyInPandas(ask, ASKED), new_area(spark, "asked"))
+    asked_words = asked.filter("word IS NOT NULL").select("block", "word", "n")
+    asked_keys = asked.filter("key IS NOT NULL").select("block", "key", "n")
+    words = write_and_read(asked_words.groupBy("word").agg(F.sum("n").alias("n")), new_area(spark, "words"))
+    keys = write_and_read(asked_keys.groupBy("key").agg(F.sum("n").alias("n")), new_area(spark, "windows"))
     tokens, kinds = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first()
     tokens, kinds = tokens or 0, kinds or 0
-    answers = asked.select("block", "word").join(score_words(words, grow_tree(words)), "word")
+    answers = asked_words.select("block", "word").join(words, "word").unionByName(
+        asked_keys.select("block", "key").join(grow_tree(keys), "key"), allowMissingColumns=True)
 
     def score(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        place = dict(zip(answers["word"], range(len(answers)))).__getitem__
-        n, spelled = answers["n"].to_numpy(), answers["spelled"].to_numpy()
+        known = answers[answers["word"].notna()]
+        place = dict(zip(known["word"], range(len(known)))).__getitem__
+        n = known["n"].to_numpy(np.int64)
         single = np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
-        # A word's own count, smoothed by its spelling with the weight of the number of different words.
-        spelled = np.log10((n + kinds * 10 ** spelled) / (tokens + kinds)) if kinds else spelled
+        tree = answers.loc[answers["word"].isna(), ["key", "value"]].astype({"key": np.int64}).sort_values("key")
+        key, value = tree["key"].to_numpy(), tree["value"].to_numpy()
         out = []
         for doc_id, held_out, text in zip(docs["doc_id"], docs["held_out"], docs["text"]):
-            at = np.fromiter(map(place, words_of(text)), np.int64)
-            out.append((doc_id, held_out, len(at), int((n[at] > 0).sum()), tokens, single[at].sum(), spelled[at].sum()))
+            words = words_of(text)
+            at = np.fromiter(map(place, words), np.int64)
+            out.append((doc_id, held_out, len(at), int((n[at] > 0).sum()), tokens, single[at].sum(), value[np.searchsorted(key, windows(words))].sum()))
         return pd.DataFrame(out, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]).astype({"doc_id": "Int64"})
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
