@@ -5,9 +5,9 @@ run on over preceding words. A context is kept where its next bytes diverge from
 more than chance would explain; its distribution is smoothed with the shorter one's. A byte is scored by the
 longest kept suffix of what precedes it.
 
-Counts of a large corpus fit no single machine. Documents are dealt into blocks, and each names the words and the
-byte windows that it has. These are counted, and the windows scored, once for the whole corpus; every block gets just
-the answers to what it asked.
+Counts of a large corpus fit no single machine. Documents are packed into blocks as they are read, and each block names
+the words and the byte windows that it has. These are counted, and the windows scored, once for the whole corpus; every
+block gets just the answers to what it asked. Texts are moved once, compressed.
 
 Defined results: documents whose CRC-32 of doc_id leaves 1 modulo 5 are held out of training; a NULL
 doc_id counts as an empty text there; a NULL text counts as empty and is scored as its end; repeated rows are
@@ -17,9 +17,11 @@ counted and scored one by one; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,10 @@ from wharf.sources.workspace import new_area, write_and_read
 DEPTH = 5
 #: A context is kept if its log-likelihood gain is above this many nats for each different next byte.
 GAIN = 2.0
-#: Mean bytes of text in a block, and byte windows of it that are counted at a time.
-BLOCK_BYTES, BATCH = 24_000_000, 1 << 21
+#: Characters of text in a block, and byte windows of it that are counted at a time.
+BLOCK_CHARS, BATCH = 16_000_000, 1 << 21
 END = b"\n"
-ASKED = "block long, word binary, key long, n long"
+ASKED = "block long, word binary, key long, n long, docs binary"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -57,8 +59,35 @@ def count_windows(found: list[np.ndarray], held_out: bool) -> pd.DataFrame:
     return pd.DataFrame({"key": key, "n": n * (not held_out)})
 
 
+def pack(docs: pd.DataFrame) -> bytes:
+    table, sink = pa.Table.from_pandas(docs, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(docs: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(docs).read_pandas()
+
+
+def into_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Packs documents into blocks, each with the questions it has."""
+    waiting, size = [], 0
+    for batch in batches:
+        ends = batch["text"].str.len().fillna(0).cumsum().to_numpy() + size
+        for _, docs in batch.groupby(ends // BLOCK_CHARS):
+            chars = int(docs["text"].str.len().sum())
+            if waiting and size + chars > BLOCK_CHARS:
+                yield ask(pd.concat(waiting))
+                waiting, size = [], 0
+            waiting.append(docs)
+            size += chars
+    if waiting:
+        yield ask(pd.concat(waiting))
+
+
 def ask(docs: pd.DataFrame) -> pd.DataFrame:
-    """The different words and byte windows of a block, with their numbers in its training documents."""
+    """A block's documents, and its different words and byte windows with their numbers in its training documents."""
     words: Counter[bytes] = Counter()
     counted = []
     for held_out, texts in docs.groupby("held_out")["text"]:
@@ -74,8 +103,9 @@ def ask(docs: pd.DataFrame) -> pd.DataFrame:
         if waiting:
             counted.append(count_windows(waiting, held_out))
     keys = pd.concat(counted).groupby("key", as_index=False)["n"].sum()
-    asked = pd.concat([pd.DataFrame({"word": list(words), "n": list(words.values())}), keys]).astype({"key": "Int64"})
-    return asked.assign(block=docs["block"].iloc[0])[["block", "word", "key", "n"]]
+    block = pd.DataFrame({"docs": [pack(docs.drop(columns="row"))], "n": [0]})
+    asked = pd.concat([block, pd.DataFrame({"word": list(words), "n": list(words.values())}), keys]).astype({"key": "Int64"})
+    return asked.assign(block=docs["row"].iloc[0])[["block", "word", "key", "n", "docs"]]
 
 
 def short_contexts(pairs: np.ndarray) -> np.ndarray:
@@ -112,18 +142,17 @@ def grow_tree(counts: DataFrame) -> DataFrame:
         pairs[row["pair"] >> 8, row["pair"] & 255] = row["n"]
     after_one = short_contexts(pairs)
     ending = F.shiftright("key", 8).bitwiseAND(0xFFFF)
-    return counts.groupBy(ending.alias("ending")).applyInPandas(lambda c: grow(c, after_one), "key long, value double")
+    return counts.groupBy(ending.alias("ending")).applyInPandas(lambda c: grow(c, after_one), "key long, value float")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score by single words, and the tree's score."""
     spark = docs.sparkSession
     text = F.col("text").cast("string")
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
-    blocks = docs.select(F.pmod(F.xxhash64("doc_id", text), F.lit(1 + size // BLOCK_BYTES)).alias("block"),
-                         F.col("doc_id").cast("long").alias("doc_id"), held.alias("held_out"), text.alias("text"))
-    asked = write_and_read(blocks.groupBy("block").applyInPandas(ask, ASKED), new_area(spark, "asked"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), held.alias("held_out"), text.alias("text"))
+    asked = write_and_read(rows.mapInPandas(into_blocks, ASKED), new_area(spark, "asked"))
+    blocks = asked.filter("docs IS NOT NULL").select(F.col("block").alias("packed"), "docs")
     asked_words = asked.filter("word IS NOT NULL").select("block", "word", "n")
     asked_keys = asked.filter("key IS NOT NULL").select("block", "key", "n")
     words = write_and_read(asked_words.groupBy("word").agg(F.sum("n").alias("n")), new_area(spark, "words"))
@@ -133,13 +162,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     answers = asked_words.select("block", "word").join(words, "word").unionByName(
         asked_keys.select("block", "key").join(grow_tree(keys), "key"), allowMissingColumns=True)
 
-    def score(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        docs = unpack(block["docs"].iloc[0])
         known = answers[answers["word"].notna()]
         place = dict(zip(known["word"], range(len(known)))).__getitem__
         n = known["n"].to_numpy(np.int64)
         single = np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
         tree = answers.loc[answers["word"].isna(), ["key", "value"]].astype({"key": np.int64}).sort_values("key")
-        key, value = tree["key"].to_numpy(), tree["value"].to_numpy()
+        key, value = tree["key"].to_numpy(), tree["value"].to_numpy(np.float64)
         out = []
         for doc_id, held_out, text in zip(docs["doc_id"], docs["held_out"], docs["text"]):
             words = words_of(text)
@@ -147,7 +177,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             out.append((doc_id, held_out, len(at), int((n[at] > 0).sum()), tokens, single[at].sum(), value[np.searchsorted(key, windows(words))].sum()))
         return pd.DataFrame(out, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]).astype({"doc_id": "Int64"})
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+    return blocks.groupBy("packed").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
