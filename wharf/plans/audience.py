@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wharf.functions.dates import browser_timestamp, file_date
 from wharf.functions.text import email_tokens, list_tokens, normalized_email
+from wharf.operators.clusters import smallest_reachable
 from wharf.operators.relational import latest_row, literal_table, or_join
 from wharf.sources.storage import drop_partitions, file_marks, partition_values
 from wharf.sources.tables import read_table, table_path as path_of
@@ -365,6 +366,43 @@ def run_pixel_visit_resolution(spark: SparkSession, tables_dir: str, out_path: s
     return write_and_read(resolve_visits(partner, people, visits), path)
 
 
+def match_rates(visits: DataFrame, partner: DataFrame, people: DataFrame) -> DataFrame:
+    """Per account and day: visits, visitors (cookies), and those of them that are known people.
+
+    Visits are summed up per cookie first, so a busy account is spread over its visitors.
+    """
+    day = F.to_date(browser_timestamp(F.regexp_replace("created_at", '"', ""))["utc"])
+    seen = visits.distinct().groupBy("account_id", day.alias("day"), F.col("cookie_sync_id").alias("partner_uid")).agg(F.count("*").alias("n"))
+    known = cookie_persons(partner, people).select("partner_uid").distinct().withColumn("known", F.lit(True))
+    counts = seen.join(known, "partner_uid", "left").groupBy("account_id", "day").agg(
+        F.sum("n").alias("visits"), F.count("partner_uid").alias("visitors"),
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("identified_visits"), F.count("known").alias("identified_visitors"))
+    return counts.withColumn("match_rate", F.try_divide(F.col("identified_visitors").cast("double"), "visitors"))
+
+
+def run_visit_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    partner = read_table(spark, tables_dir, "partner_feed", ["partner_uid", "email_address_1", "sha256"])
+    people = read_table(spark, tables_dir, "people", ["up_id", "personal_emails", "sha256_personal_email"])
+    return match_rates(read_table(spark, tables_dir, "pixel_visits"), partner, people)
+
+
+def person_clusters(id_map: DataFrame, most: int = 3) -> DataFrame:
+    """The person behind each profile id: ids that share a hash belong together, directly or through other ids.
+
+    A hash with more than ``most`` ids is a shared address and links nobody. A person is named by the smallest id.
+    """
+    ids = id_map.select("sha256_lc_hem", F.explode("up_ids").alias("up_id")).where(F.col("up_id").isNotNull()).distinct()
+    hashes = ids.where(F.col("sha256_lc_hem").isNotNull()).groupBy("sha256_lc_hem").agg(F.count("*").alias("n"), F.min("up_id").alias("a")).where(F.col("n").between(2, most))
+    persons = smallest_reachable(ids.join(hashes, "sha256_lc_hem").select("a", F.col("up_id").alias("b")))
+    named = (ids.select("up_id").distinct().join(persons.withColumnRenamed("id", "up_id"), "up_id", "left")
+             .select("up_id", F.coalesce("smallest", "up_id").alias("person_id")))
+    return named.join(named.groupBy("person_id").agg(F.count("*").alias("profiles")), "person_id").select("up_id", "person_id", "profiles")
+
+
+def run_person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return person_clusters(read_table(spark, tables_dir, "id_map"))
+
+
 CONTACT_COLUMNS = ["first_name", "last_name", "business_email", "personal_state"]
 VISITOR_COLUMNS = ["pixel_id", "up_id", "first_visit", "last_visit", "last_url"]
 

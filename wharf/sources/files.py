@@ -67,9 +67,8 @@ def csv_scan(spark: SparkSession, path: str, fmt: CsvFormat, columns: int | Sequ
 def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """Lines of text files with their file and 1-based line number (file lineage).
 
-    Text sources have no row index, so lines are numbered per file by split
-    offset and then by read order within the split; this keeps file order
-    because rows are numbered before any shuffle.
+    Large files are read in several pieces. The lines of each piece are counted, and a line's number is its place in
+    its piece after the lines of the pieces before, so no task sees a whole file.
     """
     df = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
@@ -77,8 +76,12 @@ def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> Da
         F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("last_modified"))
     if pattern:
         df = df.where(F.col("file_path").rlike(anchored(pattern)))
-    w = Window.partitionBy("file_path").orderBy("_block", "_pos")
-    return df.withColumn("line_no", F.row_number().over(w).cast("bigint")).drop("_block", "_pos")
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = df.groupBy(F.col("file_path").alias("_file"), F.col("_block").alias("_start")).agg(F.min("_pos").alias("_first"), F.count("*").alias("_lines"))
+    pieces = pieces.select("_file", "_start", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    numbered = df.join(pieces, (F.col("file_path") == F.col("_file")) & (F.col("_block") == F.col("_start")))
+    line_no = F.col("_before") + F.col("_pos") - F.col("_first") + 1
+    return numbered.select("file_path", "file_name", "line", "last_modified", line_no.alias("line_no"))
 
 
 def anchored(pattern: str) -> str:
