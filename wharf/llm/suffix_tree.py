@@ -32,7 +32,7 @@ DEPTH = 5
 #: A context is kept if its log-likelihood gain is above this many nats for each different next byte.
 GAIN = 2.0
 #: Mean bytes of text in a block, and byte windows of it that are counted at a time.
-BLOCK_BYTES, BATCH = 24_000_000, 1 << 21
+BLOCK_BYTES, BATCH = 24_000_000, 1 << 20
 END = b"\n"
 ASKED = "block long, word binary, key long, n long"
 
@@ -112,7 +112,7 @@ def grow_tree(counts: DataFrame) -> DataFrame:
         pairs[row["pair"] >> 8, row["pair"] & 255] = row["n"]
     after_one = short_contexts(pairs)
     ending = F.shiftright("key", 8).bitwiseAND(0xFFFF)
-    return counts.groupBy(ending.alias("ending")).applyInPandas(lambda c: grow(c, after_one), "key long, value double")
+    return counts.groupBy(ending.alias("ending")).applyInPandas(lambda c: grow(c, after_one), "key long, value float")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         n = known["n"].to_numpy(np.int64)
         single = np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
         tree = answers.loc[answers["word"].isna(), ["key", "value"]].astype({"key": np.int64}).sort_values("key")
-        key, value = tree["key"].to_numpy(), tree["value"].to_numpy()
+        key, value = tree["key"].to_numpy(), tree["value"].to_numpy(np.float64)
         out = []
         for doc_id, held_out, text in zip(docs["doc_id"], docs["held_out"], docs["text"]):
             words = words_of(text)
