@@ -4,7 +4,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from helpers import d, rows, ts
+from wharf.functions.hashing import packed_text, unpacked_text
 from wharf.plans import audience as A
+from wharf.sources.workspace import new_area
 
 FEED = "file_name string, line_no bigint, sha256_lc_hem string, topic_id bigint, topic string, loaded_at timestamp_ntz"
 IDMAP = "sha256_lc_hem string, up_ids array<string>"
@@ -54,6 +56,33 @@ def test_segments_match_brute_force(spark):
     assert (d("2024-03-08"), " Auto / Shoppers ", "p2") in got
 
 
+def test_packed_text_is_short_and_reversible(spark):
+    texts = ["", "0a1b" * 16, "0A1B" * 16, "abc", "zz", "\x00", "é", " 0a", None]  # made-up hashes, whole and damaged
+    t = spark.createDataFrame([(x,) for x in texts], "t string").select("t", packed_text("t").alias("p"))
+    got = {r[0]: (r[1], r[2]) for r in t.select("t", unpacked_text("p"), F.octet_length("p")).collect()}
+    assert {k: v[0] for k, v in got.items()} == {x: x for x in texts}
+    assert got["0a1b" * 16][1] == 33 and t.select("p").distinct().count() == len(texts)
+
+
+def test_segments_are_written_with_one_shuffle_of_their_rows(spark):
+    """Rows linked by two hashes are dropped in the ranges that are written."""
+    feed, idmap = spark.createDataFrame(feed_rows(), FEED), spark.createDataFrame([*idmap_rows(), ("h2", ["p1"])], IDMAP)
+    path = new_area(spark, "segments_once")
+    A.write_segments(A.build_segments(feed, idmap, distinct=False).unionAll(A.build_segments(feed, idmap)), path)
+    assert rows(spark.read.parquet(path).select(*A.SEGMENT_COLUMNS)) == rows(A.build_segments(feed, idmap))
+    placed = A.build_segments(feed, idmap, distinct=False).repartitionByRange(*A.SEGMENT_COLUMNS)
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange ") for df in (placed, placed.distinct())]
+    assert shuffles[0] == shuffles[1]
+
+
+def test_questions_cost_the_same_whatever_ran_before(spark, scratch):
+    spark.createDataFrame(feed_rows(), FEED).write.parquet(f"{scratch}/intent_feed.parquet")
+    spark.createDataFrame(idmap_rows(), IDMAP).write.parquet(f"{scratch}/id_map.parquet")
+    first, second = (A.segment_table(spark, scratch) for _ in range(2))
+    assert rows(first) == rows(second) == brute_segments(feed_rows(), idmap_rows())
+    assert not set(first.inputFiles()) & set(second.inputFiles())
+
+
 def test_daily_counts_and_reach(spark):
     segs = A.build_segments(spark.createDataFrame(feed_rows(), FEED), spark.createDataFrame(idmap_rows(), IDMAP))
     assert rows(A.daily_counts(segs)) == [(" Auto / Shoppers ", d("2024-03-08"), 1),
