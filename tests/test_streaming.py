@@ -3,12 +3,13 @@ import random
 
 from pyspark.sql import functions as F
 
-from helpers import rows, srt, ts
+from helpers import d, rows, srt, ts
 from wharf.plans import audience as A
 from wharf.plans import contacts as C
 from wharf.sources.workspace import new_area
 from wharf.streaming import contacts as sc
 from wharf.streaming import feed as sf
+from wharf.streaming import incremental
 from wharf.streaming.incremental import AudienceProfileJoin, DomainCounts, SegmentCountChain, domain_counts_full
 
 FEED = sf.FEED_SCHEMA
@@ -155,6 +156,19 @@ def test_chain_refresh_equals_full_and_skips_when_idle(spark):
     assert rows(chain.table()) == rows(A.daily_counts(A.build_segments(ingest.table(), changed_map)))
 
 
+def test_chain_compares_new_rows_with_their_own_days_only(spark, monkeypatch):
+    idmap = spark.createDataFrame([("h1", ["p1"])], "sha256_lc_hem string, up_ids array<string>")
+    root = new_area(spark, "chain_days")
+    ingest, chain = sf.TopicIngest(spark, root), SegmentCountChain(spark, root)
+    asked = []
+    monkeypatch.setattr(incremental, "days_of", lambda batch: asked.append(sorted(r[0] for r in batch.select("feed_date").distinct().collect())) or sf.days_of(batch))
+    for i, day in enumerate((1, 2)):
+        ingest(spark.createDataFrame([(f"topics/d_2024030{day}-a.csv", 1, "h1", 1, "x", ts(f"2024-03-0{day} 05:00:00"))], FEED), i)
+        chain.refresh(i, ingest.table(), ingest.raw.only(i), idmap)
+    assert asked == [[d("2024-03-02")]]
+    assert rows(chain.table()) == [("x", d("2024-03-01"), 1), ("x", d("2024-03-02"), 1)]
+
+
 def test_growing_table_reads_base_and_later_increments(spark):
     from wharf.streaming.tables import GrowingTable
     schema = "k string, n int"

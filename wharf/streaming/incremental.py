@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wharf.operators.changes import last_change
 from wharf.plans.audience import SEGMENT_COLUMNS, build_segments, daily_counts, latest_profiles
 from wharf.sources.storage import file_marks
+from wharf.streaming.feed import days_of
 from wharf.streaming.tables import GrowingTable, VersionedTable
 
 CUSTOMER_DOMAIN_SCHEMA = ("customer_id bigint, domain string, present boolean, update_time timestamp_ntz, "
@@ -160,7 +161,7 @@ class SegmentCountChain:
     """raw topics -> segment table -> daily counts, refreshed downstream only when upstream changed.
 
     New feed rows add segment rows (the table only grows, so only the new
-    distinct rows are written and counts grow by them). A changed identity map has no incremental rule and
+    distinct rows are written and counts grow by them); they are compared with stored rows of their own days only. A changed identity map has no incremental rule and
     triggers a full refresh of both derived tables.
     """
 
@@ -194,7 +195,7 @@ class SegmentCountChain:
         elif new_raw is None or new_raw.isEmpty():
             kind = "none"
         else:
-            old = self.segments.read_before(version)
+            old = self.segments.read_before(version).where(days_of(new_raw))
             added = build_segments(new_raw, id_map).join(old, SEGMENT_COLUMNS, "left_anti").cache()
             self.segments.append(added, version)
             inc = daily_counts(added)
