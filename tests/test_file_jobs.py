@@ -1,9 +1,11 @@
 """Numbered records, exports of limited size, match rates and identity clusters on rows made up for the tests."""
 
+import json
 import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from wharf.plans import audience, exports, records
@@ -35,6 +37,18 @@ def test_records_keep_their_values_and_place(spark, scratch):
     assert sorted(map(tuple, records.numbered_records(spark, f"{scratch}/one", df.schema).collect())) == [(k + 1, k, t, x) for k, t, x in data]
 
 
+def test_single_file_is_sorted_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(records, "new_area", lambda spark, name: f"{scratch}/{name}")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        records.write_single_file(spark.range(5000).orderBy(F.rand(1)), ["id"], f"{scratch}/one")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([f for f in os.listdir(f"{scratch}/sorted_rows") if f.startswith("part")]) > 1
+    file, = [f for f in os.listdir(f"{scratch}/one") if f.startswith("part")]
+    assert [json.loads(line)["id"] for line in open(f"{scratch}/one/{file}")] == list(range(5000))
+
+
 @pytest.mark.parametrize("longest", [40, 700, 3000])
 def test_sized_export(spark, scratch, longest):
     rng = random.Random(longest)

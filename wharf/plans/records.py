@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wharf.sources.files import read_lines
+from wharf.sources.storage import child_files
 from wharf.sources.tables import read_table
 from wharf.sources.workspace import new_area
 
@@ -15,9 +18,17 @@ JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def write_single_file(rows: DataFrame, order: list[str], path: str) -> None:
-    """One text file with a JSON record per row, in order; receivers that want one file make its writing one task."""
+    """One text file with a JSON record per row, in order.
+
+    Receivers that want one file make its writing one task. Many tasks sort the rows into parts before, so that
+    task only strings the parts together and holds none of them.
+    """
     record = F.to_json(F.struct(*rows.columns), JSON_OPTIONS).alias("value")
-    rows.repartition(1).sortWithinPartitions(*order).select(record).write.text(path)
+    spark, parts = rows.sparkSession, new_area(rows.sparkSession, "sorted_rows")
+    rows.orderBy(*order).write.parquet(parts)
+    files = sorted(f for f in child_files(spark, parts) if f.startswith("part-"))
+    in_order = reduce(DataFrame.unionAll, [spark.read.schema(rows.schema).parquet(f"{parts}/{f}") for f in files])
+    in_order.select(record).coalesce(1).write.text(path)
 
 
 def numbered_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
