@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -106,6 +107,16 @@ def test_redelivery_check(spark):
     assert out == [("a", 2, True, 2, 0), ("b", 3, False, 1, 2)]
 
 
+def test_redelivery_check_compares_lines_of_repeated_files_only(spark):
+    plan = Y.redelivery_check(spark.createDataFrame([], FEED))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    found = [i for i, line in enumerate(plan) if "Aggregate [" in line and "line_no" in line]
+    for i in found:  # the files are joined below the aggregate, so before its shuffle
+        depth = plan[i].index("Aggregate")
+        below = itertools.takewhile(lambda line: len(line) - len(line.lstrip(" :+-")) > depth, plan[i + 1:])
+        assert any("Join" in line for line in below)
+    assert found
+
+
 def test_block_sample_keeps_whole_files(spark):
     df = spark.createDataFrame([(f"f{i}", j) for i in range(400) for j in range(3)], "file_name string, line_no bigint")
     s = Y.block_sample(df, "file_name", 0.1, 42)
