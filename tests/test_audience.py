@@ -187,3 +187,16 @@ def test_person_profile_and_latest(spark):
     segs = spark.createDataFrame([(d("2024-03-09"), "b", "p1"), (d("2024-03-01"), "a", "p1"), (d("2024-03-05"), "b", "p1")],
                                  "feed_date date, segment string, up_id string")
     assert rows(A.topic_profile(segs)) == [("p1", ["a", "b"], 2, d("2024-03-01"), d("2024-03-09"))]
+
+
+def test_feed_lines_are_shuffled_once(spark):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = A.build_segments(spark.createDataFrame(feed_rows(), FEED), spark.createDataFrame(idmap_rows(), IDMAP), distinct=False)
+        # one for the lines, two for the pairs of the identity map
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
