@@ -195,3 +195,16 @@ def test_batches_read_only_their_days(spark):
     assert "feed_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
     ingest(batch, 1)
     assert sorted((r.file_name[9:17], r.line_no) for r in ingest.table().collect()) == [("20240301", 1), ("20240302", 1), ("20240302", 2)]
+
+
+def test_replaced_profiles_rewrite_no_joined_rows(spark):
+    seg_schema, ppl_schema = "feed_date date, segment string, up_id string", "up_id string, personal_state string, age_range string, last_updated timestamp_ntz"
+    segs = spark.createDataFrame([(d("2024-03-01"), "T1", p) for p in ("p1", "p2", "p3")], seg_schema)
+    job = AudienceProfileJoin(spark, new_area(spark, "aj_append"))
+    job.refresh(0, segs.unionAll(segs), spark.createDataFrame([(p, "CA", "x", ts("2024-02-01 00:00:00")) for p in ("p1", "p2")], ppl_schema))
+    # p1 gets a later profile, p2 an older one
+    job.refresh(1, None, spark.createDataFrame([("p1", "TX", None, ts("2024-02-02 00:00:00")), ("p2", "NY", "y", ts("2024-01-01 00:00:00"))], ppl_schema))
+    assert rows(job.table()) == [(d("2024-03-01"), "T1", "p1", "TX", None), (d("2024-03-01"), "T1", "p2", "CA", "x")]
+    assert job.joined.base.versions() == [] and rows(job.joined.increments.only(1), "up_id") == [("p1",)]
+    job.refresh(2, removed_people=spark.createDataFrame([("p2",)], "up_id string"))
+    assert rows(job.table(), "up_id", "personal_state") == [("p1", "TX")]

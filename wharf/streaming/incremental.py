@@ -13,11 +13,12 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.functions.hashing import packed_text, unpacked_text
 from wharf.operators.changes import last_change
 from wharf.plans.audience import SEGMENT_COLUMNS, build_segments, daily_counts, latest_profiles
 from wharf.sources.storage import file_marks
 from wharf.streaming.feed import days_of
-from wharf.streaming.tables import GrowingTable, VersionedTable
+from wharf.streaming.tables import BatchTable, GrowingTable, VersionedTable
 
 CUSTOMER_DOMAIN_SCHEMA = ("customer_id bigint, domain string, present boolean, update_time timestamp_ntz, "
                           "change_id bigint")
@@ -93,22 +94,60 @@ class AudienceProfileJoin:
     """Segment rows joined to each person's current profile, kept current as both inputs grow.
 
     A refresh rejoins only up_ids touched by new segment rows or by a newer
-    profile; rows of removed segment keys or people are dropped. Without removals the
-    segment table only grows, so new segment rows are appended; likewise the
-    joined table takes only the new rows when no profile changed.
+    profile; rows of removed segment keys or people are dropped. Without removals
+    both tables take appended rows only: a person whose profile is replaced is noted, and
+    readers leave out what was joined for that person before. Removals write the joined table anew.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.segments = GrowingTable(spark, f"{root}/segments", SEGMENT_SCHEMA)
         self.profiles = VersionedTable(spark, f"{root}/profiles", PROFILE_SCHEMA)
         self.joined = GrowingTable(spark, f"{root}/joined", JOIN_SCHEMA)
+        self.replaced = BatchTable(spark, f"{root}/replaced_profiles", "up_id string")
+
+    def _joined_before(self, version: int) -> DataFrame:
+        """Joined rows whose profile was not replaced after they were written."""
+        rows = self.joined.stamped_before(version)
+        last = self.replaced.stamped_before(version).groupBy("up_id").agg(F.max("batch_id").alias("replaced_at"))
+        return (rows.join(last, "up_id", "left").where(F.col("replaced_at").isNull() | (F.col("batch_id") >= F.col("replaced_at")))
+                .select("feed_date", "segment", "up_id", "personal_state", "age_range"))
+
+    def _append(self, version: int, new_segments: DataFrame | None, new_people: DataFrame | None) -> None:
+        """A refresh that removes nothing. Segment rows are shuffled once, by person."""
+        people = self.profiles.read_before(version).withColumn("newer", F.lit(False))
+        if new_people is not None:
+            incoming = latest_profiles(new_people.select("up_id", "personal_state", "age_range", "last_updated"))
+            people = people.unionByName(incoming.withColumn("newer", F.lit(True)))
+        # of equally old profiles the stored one stays
+        people = (people.groupBy("up_id").agg(F.max_by(F.struct("personal_state", "age_range", "last_updated", "newer"),
+                                                       F.struct("last_updated", ~F.col("newer"))).alias("r"), (F.count("*") > 1).alias("known"))
+                  .select("up_id", "r.*", "known").cache())
+        rows = self.segments.read_before(version).withColumn("stored", F.lit(True))
+        if new_segments is not None:
+            rows = rows.unionByName(new_segments.select(*SEGMENT_COLUMNS).withColumn("stored", F.lit(False)))
+        rows = (rows.withColumn("up_id", packed_text("up_id")).repartition("up_id")
+                .groupBy("up_id", "feed_date", "segment").agg(F.max("stored").alias("stored")))
+        profiles = people.select(packed_text("up_id").alias("up_id"), "personal_state", "age_range", "newer")
+        # lying by person, rows take little room on disk and in the next shuffle
+        touched = (rows.join(profiles, "up_id", "left").where(~F.col("stored") | F.col("newer"))
+                   .sortWithinPartitions("up_id", "feed_date", "segment").withColumn("up_id", unpacked_text("up_id")).cache())
+        # a write drops cached rows that were read from the same table, so each such table is written last
+        self.joined.append(touched.where(F.col("newer").isNotNull()).select("feed_date", "segment", "up_id", "personal_state", "age_range"), version)
+        self.segments.append(touched.where(~F.col("stored")).select(*SEGMENT_COLUMNS), version)
+        touched.unpersist()
+        if new_people is not None:
+            self.replaced.write(people.where("newer AND known").select("up_id"), version)
+            self.profiles.write(people.select("up_id", "personal_state", "age_range", "last_updated"), version)
+        people.unpersist()
 
     def refresh(self, version: int, new_segments: DataFrame | None = None, new_people: DataFrame | None = None,
                 removed_segments: DataFrame | None = None, removed_people: DataFrame | None = None) -> None:
+        if removed_segments is None and removed_people is None:
+            return self._append(version, new_segments, new_people)
         spark = self.segments.spark
         segs = self.segments.read_before(version)
         profs = self.profiles.read_before(version)
-        joined = self.joined.read_before(version)
+        joined = self._joined_before(version)
         empty_seg = spark.createDataFrame([], SEGMENT_SCHEMA)
         added = (new_segments if new_segments is not None else empty_seg).select(*SEGMENT_COLUMNS).distinct()
         removed = (removed_segments if removed_segments is not None else empty_seg).select(*SEGMENT_COLUMNS)
@@ -143,15 +182,12 @@ class AudienceProfileJoin:
             self.segments.write_base(segs_new, version)
         if new_people is not None or removed_people is not None:
             self.profiles.write(profs_new, version)
-        if grows and new_people is None and removed_people is None:
-            self.joined.append(redo, version)
-        else:
-            self.joined.write_base(keep.unionByName(redo), version)
+        self.joined.write_base(keep.unionByName(redo), version)
         for df in (added, changed, profs_new):
             df.unpersist()
 
     def table(self) -> DataFrame:
-        return self.joined.latest()
+        return self._joined_before(1 << 62)
 
 
 COUNT_SCHEMA = "segment string, feed_date date, people bigint"

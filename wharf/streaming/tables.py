@@ -47,6 +47,9 @@ class BatchTable:
     def before(self, batch_id: int) -> DataFrame:
         return self._read().where(F.col("batch_id") < batch_id).drop("batch_id")
 
+    def stamped_before(self, batch_id: int) -> DataFrame:
+        return self._read().where(F.col("batch_id") < batch_id)
+
     def only(self, batch_id: int) -> DataFrame:
         return self._read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
@@ -109,11 +112,14 @@ class GrowingTable:
         self.increments = BatchTable(spark, f"{path}/increments", schema)
 
     def read_before(self, version: int) -> DataFrame:
+        return self.stamped_before(version).drop("batch_id")
+
+    def stamped_before(self, version: int) -> DataFrame:
+        """Rows as of a version, each with the version that wrote it as ``batch_id``."""
         prior = [v for v in self.base.versions() if v < version]
         since = prior[-1] if prior else -1
-        added = (self.increments._read()
-                 .where((F.col("batch_id") > since) & (F.col("batch_id") < version)).drop("batch_id"))
-        return self.base.read_before(version).unionByName(added)
+        added = self.increments._read().where((F.col("batch_id") > since) & (F.col("batch_id") < version))
+        return self.base.read_before(version).withColumn("batch_id", F.lit(since).cast("bigint")).unionByName(added)
 
     def latest(self) -> DataFrame:
         return self.read_before(1 << 62)
