@@ -208,3 +208,17 @@ def test_replaced_profiles_rewrite_no_joined_rows(spark):
     assert job.joined.base.versions() == [] and rows(job.joined.increments.only(1), "up_id") == [("p1",)]
     job.refresh(2, removed_people=spark.createDataFrame([("p2",)], "up_id string"))
     assert rows(job.table(), "up_id", "personal_state") == [("p1", "TX")]
+
+
+def test_lines_of_one_large_file_are_spread(spark):
+    t = ts("2024-03-01 05:00:00")
+    batch = spark.createDataFrame([("topics/d_20240301-a.csv", i, "h", 1, "x", t) for i in range(200)], FEED)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        accepted = sf.TopicIngest(spark, new_area(spark, "spread")).accept(batch, 0)
+        assert accepted.groupBy(F.spark_partition_id()).count().count() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

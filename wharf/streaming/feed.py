@@ -42,6 +42,8 @@ class TopicIngest:
     A ledger records the accepted delivery (file, loaded_at) of every file, so a
     later delivery under the same name adds nothing, while a delivery split
     across batches still completes. Lines repeated in a delivery count once.
+
+    A batch's list of files is sent to every task, so that the lines of a large file spread over many.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -56,10 +58,10 @@ class TopicIngest:
         acc = (first.join(known, "file_name", "left")
                .select("file_name", F.coalesce("accepted_at", "first_at").alias("accepted_at"),
                        F.col("accepted_at").isNull().alias("is_new")))
-        rows = (batch.join(acc, "file_name").where(F.col("loaded_at") == F.col("accepted_at"))
+        rows = (batch.join(F.broadcast(acc), "file_name").where(F.col("loaded_at") == F.col("accepted_at"))
                 .dropDuplicates(["file_name", "line_no"]))
         continuing = acc.where(~F.col("is_new")).select("file_name")
-        stored = self.raw.before(batch_id).where(days_of(batch)).join(continuing, "file_name", "left_semi").select("file_name", "line_no")
+        stored = self.raw.before(batch_id).where(days_of(batch)).join(F.broadcast(continuing), "file_name", "left_semi").select("file_name", "line_no")
         rows = rows.join(stored, ["file_name", "line_no"], "left_anti")
         self._new_files = acc.where(F.col("is_new")).select("file_name", "accepted_at")
         return rows.select("file_name", "line_no", "sha256_lc_hem", "topic",
