@@ -60,3 +60,18 @@ def test_history_batches_in_any_order_equal_one_run(spark, scratch):
         for some in (changes[20:], changes[:12], changes[:25]):
             contacts.merge_into_history(spark.createDataFrame(some, contacts.CHANGE_SCHEMA), path, derive)
         assert rows(PartTable(spark, f"{path}/table", derive(whole).schema, "customer_id").read()) == rows(derive(whole))
+
+
+def test_merge_by_keys_changes_only_rows_of_the_batch(spark, scratch):
+    table = PartTable(spark, scratch, SCHEMA, "k", 4)
+    table.merge_keys(spark.createDataFrame([(k, "old") for k in range(40)] + [(None, "n")], SCHEMA), replace_keys)
+    seen = []
+
+    def change(old, new):
+        seen.extend(rows(old))
+        return replace_keys(old, new)
+
+    for version in (1, 1):
+        assert table.merge_keys(spark.createDataFrame([(3, "new"), (100, "new")], SCHEMA), change, version) <= 2
+    assert seen == [(3, "old")]
+    assert rows(table.read()) == rows(spark.createDataFrame([(k, "old") for k in range(40) if k != 3] + [(3, "new"), (100, "new"), (None, "n")], SCHEMA))

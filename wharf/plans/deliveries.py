@@ -21,7 +21,7 @@ def merge_delivery(table: PartTable, delivery: DataFrame, version: int | None =
     """
     version = table.next_version() if version is None else version
     delivered = delivery.select("up_id").distinct().count()
-    rewritten = table.merge(delivery, lambda old, new: latest_profiles(old.unionByName(new)), version)
+    rewritten = table.merge_keys(delivery, lambda old, new: latest_profiles(old.unionByName(new)), version)
     before, after = (table.read(before=v).count() for v in (version, version + 1))
     return after - before, delivered - (after - before), after, rewritten
 

@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wharf.sources.storage import child_files, partition_values, read_text, write_text
+from wharf.sources.storage import child_files, folder_bytes, partition_values, read_text, write_text
+
+
+#: The keys of a batch with up to so many rows are sent to every task that reads stored rows, so that these needn't be shuffled.
+SENT_ROWS = 4_000_000
+#: Stored bytes that one task copies.
+COPIED_BYTES = 128 << 20
 
 
 class PartTable:
@@ -65,10 +71,13 @@ class PartTable:
         paths = [f"{self.path}/data/{version}/part={p}" for p in written]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def _store(self, rows: DataFrame, version: int, replaced: Iterable[int]) -> None:
+    def _store(self, rows: DataFrame, version: int, replaced: Iterable[int], kept: DataFrame | None = None) -> None:
+        """Write rows, and beside them those ``kept`` from stored parts, which stay in the tasks that read them."""
         target = f"{self.path}/data/{version}"
-        (rows.select(*self.schema.names, self.part().alias("part")).hint("rebalance", "part")
-         .write.mode("overwrite").partitionBy("part").parquet(target))
+        placed = rows.select(*self.schema.names, self.part().alias("part")).hint("rebalance", "part")
+        if kept is not None:
+            placed = placed.unionByName(kept.select(*self.schema.names, self.part().alias("part")))
+        placed.write.mode("overwrite").partitionBy("part").parquet(target)
         files = self.files(version)
         for part in replaced:
             files.pop(part, None)
@@ -96,3 +105,26 @@ class PartTable:
         if touched:
             self.replace(change(self.read(touched, version), batch), touched, version)
         return len(touched)
+
+    def merge_keys(self, batch: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None) -> int:
+        """Like :meth:`merge`, for changes that each key's rows take by themselves and that leave keys outside the batch alone.
+
+        ``change`` sees few stored rows of other keys. The rest of the touched parts is copied without a shuffle.
+        """
+        if version is not None and version in self.versions():
+            return self._manifest(version)["replaced"]
+        version = self.next_version() if version is None else version
+        touched = self.parts_of(batch)
+        if touched:
+            # other keys may share a mark; their rows just go through the change
+            mark = F.xxhash64(F.col(self.key).cast(self.schema[self.key].dataType)).alias("_mark")
+            marks = batch.select(mark).distinct()
+            if batch.count() <= SENT_ROWS:
+                marks = F.broadcast(marks)
+            stored = self.read(touched, version).select("*", mark)
+            known, kept = (stored.join(marks, "_mark", how).drop("_mark") for how in ("left_semi", "left_anti"))
+            files = self.files(version)
+            size = sum(folder_bytes(self.spark, f"{self.path}/data/{v}/part={p}") for p in touched for v in files.get(p, []))
+            kept = kept.coalesce(1 + size // COPIED_BYTES)  # each task writes a file for every part that it meets
+            self._store(change(known, batch), version, touched, kept)
+        return len(touched)

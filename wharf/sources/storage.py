@@ -26,6 +26,12 @@ def file_marks(spark: SparkSession, *paths: str) -> str:
     return "\n".join(sorted(out))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under a folder."""
+    fs, root = _fs(spark, path)
+    return fs.getContentSummary(root).getLength()
+
+
 def child_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in a folder; none if it doesn't exist."""
     fs, root = _fs(spark, path)
