@@ -75,6 +75,16 @@ def test_segments_are_written_with_one_shuffle_of_their_rows(spark):
     assert shuffles[0] == shuffles[1]
 
 
+def test_repeated_segment_rows_are_dropped_without_a_hash_table(spark):
+    """Nearly all rows differ, so a hash table of them would spill; one sort per range serves to drop repeats and to write."""
+    segs = spark.createDataFrame([(d("2024-03-02"), "b", "p1"), (None, "a", "0a"), (d("2024-03-01"), "b", "p2"), (d("2024-03-02"), "b", "p1")],
+                                 "feed_date date, segment string, up_id string")
+    ranged = A.ranged_segments(segs)
+    assert [tuple(r) for r in ranged.collect()] == [(None, "a", "0a"), (d("2024-03-01"), "b", "p2"), (d("2024-03-02"), "b", "p1")]
+    plan = ranged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "HashAggregate" not in plan and plan.count(" Sort [") == 1
+
+
 def test_questions_cost_the_same_whatever_ran_before(spark, scratch):
     spark.createDataFrame(feed_rows(), FEED).write.parquet(f"{scratch}/intent_feed.parquet")
     spark.createDataFrame(idmap_rows(), IDMAP).write.parquet(f"{scratch}/id_map.parquet")
