@@ -210,3 +210,12 @@ def test_feed_lines_are_shuffled_once(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_profile_rows_are_shuffled_before_they_are_gathered(spark):
+    """Gathering them in every file first would sort and spill all rows for few repeats."""
+    segs = spark.createDataFrame([(d("2024-03-09"), "b", "0a"), (d("2024-03-01"), "a", "0A")], "feed_date date, segment string, up_id string")
+    profile = A.topic_profile(segs)
+    assert rows(profile) == [("0A", ["a"], 1, d("2024-03-01"), d("2024-03-01")), ("0a", ["b"], 1, d("2024-03-09"), d("2024-03-09"))]
+    plan = profile._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.rindex("Aggregate") < plan.index("Exchange") and plan.count("Exchange") == 1
