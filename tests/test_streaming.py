@@ -63,6 +63,16 @@ def test_segment_enrich_stream(spark):
                    ("topics/d_20240303-c.csv", 2, "T3", "p1")]
 
 
+def test_enriched_rows_are_not_searched_for_repeats(spark):
+    """Lines and the persons of a hash are distinct before the join, so joined rows aren't shuffled again."""
+    idmap = spark.createDataFrame([("h1", ["p1", "p1"]), ("h1", ["p1"])], "sha256_lc_hem string, up_ids array<string>")
+    line = ("topics/d_20240301-a.csv", 1, "h1", 1, "T1", ts("2024-03-01 10:00:00"))  # made-up line, delivered twice
+    found, _ = sf.SegmentEnrich(spark, new_area(spark, "enrich_plan"), idmap).enrich(spark.createDataFrame([line, line], FEED), 0)
+    assert rows(found, "line_no", "up_id") == [(1, "p1")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def change_feed(seed=11, n=240):
     from test_contacts import random_feed
     return random_feed(seed, n, 12)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.dates import file_date
+from wharf.functions.hashing import packed_text
 from wharf.plans.audience import hash_persons
 from wharf.streaming.tables import FILES_PER_TRIGGER, BatchTable, run_available
 
@@ -93,28 +94,34 @@ SEEN_SCHEMA = "file_name string, line_no bigint, feed_date date"
 class SegmentEnrich:
     """Appends segment rows for new feed lines: each (file, line) once, from its earliest delivery.
 
-    The identity map is a static table joined to every batch.
+    The identity map is a static table joined to every batch, on packed hashes. A line comes once
+    and a hash has each person once, so the joined rows need no search for repeats.
     """
 
     def __init__(self, spark: SparkSession, root: str, id_map: DataFrame):
         self.spark = spark
         self.out = BatchTable(spark, f"{root}/segments", SEGMENT_STREAM_SCHEMA)
         self.seen = BatchTable(spark, f"{root}/seen_lines", SEEN_SCHEMA, by="feed_date")
-        self.persons = hash_persons(id_map)
+        self.persons = hash_persons(id_map.withColumn("sha256_lc_hem", packed_text("sha256_lc_hem")))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        first = (batch.groupBy("file_name", "line_no")
+        rows, fresh = self.enrich(batch, batch_id)
+        self.out.write(rows, batch_id)
+        self.seen.write(fresh.select("file_name", "line_no", file_date("file_name").alias("feed_date")), batch_id)
+
+    def enrich(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The segment rows of this batch and the new feed lines that they come from (not yet written)."""
+        first = (batch.withColumn("sha256_lc_hem", packed_text("sha256_lc_hem")).groupBy("file_name", "line_no")
                  .agg(F.min_by(F.struct("sha256_lc_hem", "topic"), "loaded_at").alias("r"))
                  .select("file_name", "line_no", "r.*"))
         fresh = first.join(self.seen.before(batch_id).where(days_of(batch)), ["file_name", "line_no"], "left_anti")
         rows = (fresh.where(F.col("topic").isNotNull() & F.col("sha256_lc_hem").isNotNull())
                 .join(self.persons, "sha256_lc_hem")
                 .select("file_name", "line_no", file_date("file_name").alias("feed_date"),
-                        F.col("topic").alias("segment"), "up_id").distinct())
-        self.out.write(rows, batch_id)
-        self.seen.write(fresh.select("file_name", "line_no", file_date("file_name").alias("feed_date")), batch_id)
+                        F.col("topic").alias("segment"), "up_id"))
+        return rows, fresh
 
     def table(self) -> DataFrame:
         return self.out.all()
