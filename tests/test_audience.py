@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from helpers import d, rows, ts
 from wharf.functions.hashing import packed_text, unpacked_text
 from wharf.plans import audience as A
-from wharf.sources.workspace import new_area
+from wharf.sources.storage import child_files, child_folders, partition_values
+from wharf.sources.workspace import new_area, shared_root
 
 FEED = "file_name string, line_no bigint, sha256_lc_hem string, topic_id bigint, topic string, loaded_at timestamp_ntz"
 IDMAP = "sha256_lc_hem string, up_ids array<string>"
@@ -193,6 +194,20 @@ def test_retention_and_backfill(spark, scratch):
     assert rows(again) == rows(kept)
 
 
+def test_repaired_days_are_written_once(spark):
+    """Straight into the table, without a copy elsewhere; a day without rows goes, other days keep their files."""
+    feed, idmap = spark.createDataFrame(feed_rows(), FEED), spark.createDataFrame(idmap_rows(), IDMAP)
+    path = new_area(spark, "seg_repair")
+    later = ("topics/d_20240310-p000-00000.csv", 1, "h1", 1, "Pets", ts("2024-03-10 10:00:00"))  # made-up line of a third day
+    A.write_segments(A.build_segments(spark.createDataFrame([*feed_rows(), later], FEED), idmap), path)
+    kept, areas = child_files(spark, f"{path}/feed_date=2024-03-08"), child_folders(spark, f"{shared_root(spark)}/wharf")
+    repaired = A.backfill_dates(spark, feed, idmap, path, [d("2024-03-09"), d("2024-03-10"), d("2024-03-11")])
+    assert rows(repaired) == [r for r in brute_segments(feed_rows(), idmap_rows()) if r[0] == d("2024-03-09")]
+    assert partition_values(spark, path, "feed_date") == ["2024-03-08", "2024-03-09"]
+    assert child_files(spark, f"{path}/feed_date=2024-03-08") == kept
+    assert child_folders(spark, f"{shared_root(spark)}/wharf") == areas
+
+
 def test_person_profile_and_latest(spark):
     segs = spark.createDataFrame([(d("2024-03-09"), "b", "p1"), (d("2024-03-01"), "a", "p1"), (d("2024-03-05"), "b", "p1")],
                                  "feed_date date, segment string, up_id string")
