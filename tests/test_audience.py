@@ -137,6 +137,19 @@ def test_audience_page_positions(spark):
     assert got == [("p011", 11), ("p012", 12), ("p013", 13), ("p014", 14), ("p015", 15)]
 
 
+def test_audience_page_reads_profiles_of_its_people_only(spark):
+    """Ids are paged first; a person's latest profile is then sought among the rows of the page, in page order."""
+    segs = spark.createDataFrame([(d("2024-03-09"), "A", f"p{i}") for i in (4, 2, 1, 3, 2)], "feed_date date, segment string, up_id string")
+    # made-up profiles: two deliveries each, none of p1
+    people = spark.createDataFrame([(f"p{i}", ts(f"2024-0{m}-01 00:00:00"), f"f{m}", None, "e", "CA", "25-34") for i in (2, 3, 4, 5) for m in (2, 1)],
+                                   "up_id string, last_updated timestamp_ntz, first_name string, last_name string, "
+                                   "personal_emails string, personal_state string, age_range string")
+    page = A.audience_page(segs, people, "A", d("2024-03-08"), d("2024-03-14"), page=1, page_size=2)
+    assert [tuple(r) for r in page.collect()] == [("p2", "f2", None, "e", "CA", "25-34", 1), ("p3", "f2", None, "e", "CA", "25-34", 2)]
+    plan = page._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("max_by") < plan.index("Join")
+
+
 def test_email_match_whole_tokens(spark):
     # made-up addresses
     uploaded = spark.createDataFrame([(" A@X.TEST ",), ("b@x.test",), ("c@x",), (None,)], "email string")
